@@ -76,7 +76,7 @@ WITH l AS (SELECT path, line, {_FIELDS} AS f FROM feed_lines WHERE starts_with(p
 SELECT f[1] AS word, f[2] AS similar_words FROM l WHERE len(f) >= 2
 """
 
-_RELATION_LINES = f"""
+RELATION_LINES_SQL = f"""
 rel AS (
   SELECT path, line, {_FIELDS} AS f,
          regexp_extract(split_part(path, '/', 2), '^[^=]*=(.*)$', 1) AS product_version,
@@ -92,12 +92,12 @@ good AS (
 """
 
 LOWER_WORDS_SQL = f"""
-WITH {_RELATION_LINES}
+WITH {RELATION_LINES_SQL}
 SELECT product_version, category, word, 'lower' AS relation, array_to_string(items, ',') AS word_list FROM good
 """
 
 UPPER_WORDS_SQL = f"""
-WITH {_RELATION_LINES},
+WITH {RELATION_LINES_SQL},
 pairs AS (SELECT product_version, category, word, unnest(items) AS item FROM good)
 SELECT product_version, category, item AS word, 'upper' AS relation,
        array_to_string(list_sort(list(word)), ',') AS word_list
@@ -105,7 +105,7 @@ FROM pairs WHERE item <> '' GROUP BY product_version, category, item
 """
 
 WORD_RELATIONS_SQL = f"""
-WITH {_RELATION_LINES},
+WITH {RELATION_LINES_SQL},
 pairs AS (SELECT product_version, category, word, unnest(items) AS item FROM good)
 SELECT product_version, category, word, 'lower' AS relation, array_to_string(items, ',') AS word_list FROM good
 UNION ALL

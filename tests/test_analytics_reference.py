@@ -1,0 +1,55 @@
+"""Analytics jobs agree with their reference SQL on the sf0.01 sample and the odd rows."""
+
+from __future__ import annotations
+
+import pytest
+
+from prodgraph.plans import analytics_jobs as aj
+from prodgraph.plans import params as P
+from tests.compare import assert_same
+
+CASES = {
+    "vertex_degrees": (aj.vertex_degrees, aj.VERTEX_DEGREES_SQL, {"dt": P.DT}),
+    "edge_family_summary": (aj.edge_family_summary, aj.EDGE_FAMILY_SUMMARY_SQL, {"dt": P.DT}),
+    "top_concepts_per_entity": (aj.top_concepts_per_entity, aj.TOP_CONCEPTS_PER_ENTITY_SQL, {"dt": P.DT}),
+    "top_entities_per_concept": (aj.top_entities_per_concept, aj.TOP_ENTITIES_PER_CONCEPT_SQL, {"dt": P.DT}),
+    "sku_concept_scores": (aj.sku_concept_scores, aj.SKU_CONCEPT_SCORES_SQL, {"dt": P.DT}),
+    "concept_cooccurrence": (aj.concept_cooccurrence, aj.CONCEPT_COOCCURRENCE_SQL, {"dt": P.DT}),
+    "concept_similarity": (aj.concept_similarity, aj.CONCEPT_SIMILARITY_SQL, {"dt": P.DT}),
+    "sku_words_resolved": (aj.sku_words_resolved, aj.SKU_WORDS_RESOLVED_SQL, {"dt": P.DT}),
+    "category_rollup": (aj.category_rollup, aj.CATEGORY_ROLLUP_SQL, {"dt": P.DT}),
+    "snapshot_diff_vertices": (
+        aj.snapshot_diff_vertices, aj.SNAPSHOT_DIFF_VERTICES_SQL, {"old_dt": P.PREVIOUS_DT, "new_dt": P.DT}
+    ),
+    "snapshot_diff_edges": (
+        aj.snapshot_diff_edges, aj.SNAPSHOT_DIFF_EDGES_SQL, {"old_dt": P.PREVIOUS_DT, "new_dt": P.DT}
+    ),
+    "dedup_source_rows": (aj.dedup_source_rows, aj.DEDUP_SOURCE_ROWS_SQL, {"dt": P.DT}),
+    "latest_sku_attributes": (aj.latest_sku_attributes, aj.LATEST_SKU_ATTRIBUTES_SQL, {"as_of": P.DT}),
+    "sku_attribute_history": (aj.sku_attribute_history, aj.SKU_ATTRIBUTE_HISTORY_SQL, {}),
+    "dangling_edges": (aj.dangling_edges, aj.DANGLING_EDGES_SQL, {"dt": P.DT}),
+    "duplicate_vertex_ids": (aj.duplicate_vertex_ids, aj.DUPLICATE_VERTEX_IDS_SQL, {"dt": P.DT}),
+    "word_id_conflicts": (aj.word_id_conflicts, aj.WORD_ID_CONFLICTS_SQL, {"date": P.DT}),
+    "sku_word_unknown_ids": (aj.sku_word_unknown_ids, aj.SKU_WORD_UNKNOWN_IDS_SQL, {"dt": P.DT}),
+    "snapshot_row_counts": (aj.snapshot_row_counts, aj.SNAPSHOT_ROW_COUNTS_SQL, {}),
+    "source_freshness": (aj.source_freshness, aj.SOURCE_FRESHNESS_SQL, {"as_of": P.AS_OF}),
+    "similar_word_pairs": (aj.similar_word_pairs, aj.SIMILAR_WORD_PAIRS_SQL, {"date": P.WEEK}),
+    "incremental_feed_files": (
+        aj.incremental_feed_files, aj.INCREMENTAL_FEED_FILES_SQL, {"watermark": P.WATERMARK}
+    ),
+    "heavy_hitter_narrower_words": (
+        aj.heavy_hitter_narrower_words, aj.HEAVY_HITTER_NARROWER_WORDS_SQL, {"version": P.VERSION}
+    ),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_analytics_match_reference(spark, sf001, name):
+    job, sql, params = CASES[name]
+    assert_same(job(spark, sf001, **params), sf001, sql, **params)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_analytics_on_odd_rows(spark, odd, name):
+    job, sql, params = CASES[name]
+    assert_same(job(spark, odd, **params), odd, sql, **params)
