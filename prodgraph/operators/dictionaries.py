@@ -44,15 +44,18 @@ def _parse_word_ids(lines: DataFrame) -> DataFrame:
     )
 
 
-def word_ids(lines: DataFrame, date: str | None = None) -> tuple[DataFrame, DataFrame]:
+def word_ids(
+    lines: DataFrame, date: str | None = None, carry: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
     """``word<TAB>id`` lines as ``(id, product_word)``; the id must be a strict signed 64-bit integer.
 
-    With ``date`` the lines are first narrowed to ``wordfeed/<date>/word2id/``.
+    With ``date`` the lines are first narrowed to ``wordfeed/<date>/word2id/``;
+    ``carry`` names input columns kept in front of the good rows.
     """
     src = word_id_lines(lines, date) if date is not None else lines
     p = _parse_word_ids(src)
     good = p.where(F.col("_reason").isNull()).select(
-        F.col("_id").alias("id"), F.get(F.col("_fields"), 0).alias("product_word")
+        *carry, F.col("_id").alias("id"), F.get(F.col("_fields"), 0).alias("product_word")
     )
     return good, _rejects(p, "word_ids")
 
