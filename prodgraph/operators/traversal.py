@@ -132,22 +132,39 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return ids.join(parent, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
+def _aitken(older: F.Column, old: F.Column, new: F.Column) -> F.Column:
+    """Aitken's delta-squared estimate of a sequence's limit from three equally spaced terms."""
+    d2 = new - F.lit(2.0) * old + older
+    guess = new - (new - old) * (new - old) / d2
+    usable = older.isNotNull() & (F.abs(d2) > F.lit(1e-300)) & (guess > 0) & ~F.isnan(guess)
+    return F.when(usable, guess).otherwise(new)
+
+
 def pagerank(
     nodes: DataFrame,
     links: DataFrame,
     damping: float = 0.85,
     tolerance: float = 3e-6,
     max_rounds: int = 500,
+    extrapolate_every: int = 10,
 ) -> DataFrame:
     """PageRank of every node by power iteration; dangling nodes spread their rank evenly.
 
     ``links`` holds distinct ``(src, dst)`` pairs.  Ranks and links are
     hash-partitioned on the node id the same way, so a round shuffles only the
     partially aggregated contributions.  Iterates until the largest relative
-    change of any rank is below ``tolerance`` (the remaining error is then a few
-    times ``tolerance``); ranks sum to 1.  Each round's ranks are checkpointed
-    (keeping their partitioning), and its convergence statistics are observed
-    while that checkpoint is written, so a round is a single pass.
+    change of any rank in a plain round is below ``tolerance`` (the remaining
+    error is then a few times ``tolerance``); ranks sum to 1.
+
+    Every ``extrapolate_every`` rounds each rank is replaced by Aitken's
+    extrapolation from the iterates two and four rounds back (even spacing,
+    because the graph's mirrored links make it nearly bipartite, with error modes
+    of both signs); the vector is renormalised in the next round.  Plain rounds
+    follow, so the stopping test always measures the power iteration itself.
+
+    Each round's ranks are checkpointed (keeping their partitioning), and its
+    statistics are observed while that checkpoint is written, so a round is a
+    single pass.
     """
     spark = nodes.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -157,31 +174,52 @@ def pagerank(
     state = ids.join(out_deg.select(F.col("src").alias("id"), F.lit(False).alias("_has_out")), "id", "left")
     state = _materialize(state.select("id", F.col("_has_out").isNull().alias("dangling")).repartition(parts, "id"))
     n = state.count()
-    state = _materialize(state.withColumn("rank", F.lit(1.0 / n)))
+    none = F.lit(None).cast("double")
+    state = _materialize(
+        state.select("id", "dangling", F.lit(1.0 / n).alias("rank"), none.alias("h1"), none.alias("h2"), none.alias("h3"))
+    )
     dangling_mass = state.where("dangling").count() / n
+    scale = 1.0
     base = (1.0 - damping) / n
+    since = 0
     for _ in range(max_rounds):
+        since += 1
+        current = F.col("rank") * F.lit(scale)
         contrib = (
-            weighted.join(state.select(F.col("id").alias("src"), "rank"), "src")
+            weighted.join(state.select(F.col("id").alias("src"), current.alias("r")), "src")
             .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("c"))
-        )
-        new = state.join(contrib, state["id"] == contrib["dst"], "left").select(
-            "id",
-            "dangling",
-            (F.lit(base + damping * dangling_mass / n) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
-            state["rank"].alias("_old"),
+            .agg(F.sum(F.col("r") * F.col("share")).alias("c"))
         )
+        fresh = F.lit(base + damping * dangling_mass / n) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))
+        stepped = state.join(contrib, state["id"] == contrib["dst"], "left").select(
+            "id", "dangling", fresh.alias("rank"), current.alias("h1"), "h1", "h2", "h3"
+        ).toDF("id", "dangling", "rank", "h1", "_p2", "_p3", "_p4")
+        jump = since >= extrapolate_every
+        if jump:
+            new = stepped.select(
+                "id", "dangling", _aitken(F.col("_p4"), F.col("_p2"), F.col("rank")).alias("rank"),
+                F.col("h1").alias("_old"), none.alias("h1"), none.alias("h2"), none.alias("h3"),
+            )
+        else:
+            new = stepped.select(
+                "id", "dangling", "rank", F.col("h1").alias("_old"), "h1",
+                F.col("_p2").alias("h2"), F.col("_p3").alias("h3"),
+            )
         obs = Observation(f"pagerank_{uuid.uuid4().hex[:8]}")
         new = new.observe(
             obs,
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
+            F.sum("rank").alias("total"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dangling_mass"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        state = _materialize(new.select("id", "dangling", "rank"))
+        state = _materialize(new.drop("_old"))
         new.unpersist()
         stats = obs.get
-        dangling_mass = stats["dangling_mass"] or 0.0
-        if stats["change"] is None or stats["change"] < tolerance:
+        total = stats["total"] or 1.0
+        scale = 1.0 / total
+        dangling_mass = (stats["dangling_mass"] or 0.0) * scale
+        if jump:
+            since = 0
+        elif stats["change"] is None or stats["change"] < tolerance:
             break
-    return state.select("id", "rank")
+    return state.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
