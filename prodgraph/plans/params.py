@@ -21,6 +21,6 @@ VERSION = "2026-12-14"
 # Day a freshness report is made for.
 AS_OF = "2026-12-22"
 # Feed files modified after this instant are new to an incremental run.
-WATERMARK = _dt.datetime(2026, 12, 15, 0, 0, 0)
+WATERMARK = _dt.datetime(2026, 12, 15, 0, 0, 0, tzinfo=_dt.timezone.utc)
 # Load time used for defaulted Date and DateTime target columns.
-LOAD_TIME = _dt.datetime(2026, 12, 21, 6, 30, 15)
+LOAD_TIME = _dt.datetime(2026, 12, 21, 6, 30, 15, tzinfo=_dt.timezone.utc)

@@ -25,8 +25,14 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _text(v) -> str:
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return str(v)
+
+
 def render(sql: str, **params) -> str:
-    return string.Template(sql).safe_substitute({k: str(v) for k, v in params.items()})
+    return string.Template(sql).safe_substitute({k: _text(v) for k, v in params.items()})
 
 
 def _norm(v):
