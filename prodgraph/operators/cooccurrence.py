@@ -12,6 +12,7 @@ pairs of a group one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -27,17 +28,16 @@ PAIR_COUNT_SCHEMA = StructType(
     ]
 )
 
-# Concepts per dense block of the partial product and entity rows per chunk;
-# a block product then needs at most BLOCK * BLOCK * 8 bytes.
+# Concepts per dense block of a partial product, entity rows per dense chunk, and
+# incidence rows gathered before a partial product is taken.  A block product
+# needs at most BLOCK * BLOCK * 8 bytes; a task holds at most about CHUNK_ROWS rows.
 BLOCK = 2048
 ROWS_PER_CHUNK = 4096
+CHUNK_ROWS = 500_000
 
 
-def _partial_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
+def _gram(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Non-zero upper-triangle entries of ``XᵀX`` for one chunk of whole entities."""
     ent_code, _ = pd.factorize(pdf["entity"], sort=False)
     con_code, concepts = pd.factorize(pdf["concept"], sort=True)
     concepts = np.asarray(concepts, dtype=np.int64)
@@ -59,11 +59,11 @@ def _partial_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 in_j = (cols >= bj) & (cols < bj + wj)
                 if not in_i.any() or not in_j.any():
                     continue
-                xi = np.zeros((ROWS_PER_CHUNK, wi), dtype=np.float32)
-                xj = np.zeros((ROWS_PER_CHUNK, wj), dtype=np.float32)
+                xi = np.zeros((ROWS_PER_CHUNK, wi), dtype=np.float64)
+                xj = np.zeros((ROWS_PER_CHUNK, wj), dtype=np.float64)
                 xi[rows[in_i], cols[in_i] - bi] = 1.0
                 xj[rows[in_j], cols[in_j] - bj] = 1.0
-                gram += xi.T.astype(np.float64) @ xj.astype(np.float64)
+                gram += xi.T @ xj
             a, b = np.nonzero(gram)
             ga, gb = a + bi, b + bj
             keep = ga < gb
@@ -77,14 +77,45 @@ def _partial_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 )
 
 
-def concept_pair_counts(links: DataFrame) -> DataFrame:
+def _partial_products(batches: Iterator[pd.DataFrame], chunk_rows: int = CHUNK_ROWS) -> Iterator[pd.DataFrame]:
+    """Partial products over a partition sorted by entity, in chunks of whole entities.
+
+    Rows arrive sorted by entity, so a chunk is closed before the first row of a
+    new entity once it holds ``chunk_rows`` rows; the open entity's rows carry over.
+    """
+    pending: list[pd.DataFrame] = []
+    size = 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        pending.append(batch)
+        size += len(batch)
+        if size < chunk_rows:
+            continue
+        chunk = pd.concat(pending, ignore_index=True)
+        last = chunk["entity"].iloc[-1]
+        tail = chunk["entity"] == last
+        head = chunk[~tail]
+        if len(head):
+            yield from _gram(head)
+            pending, size = [chunk[tail]], int(tail.sum())
+    if pending:
+        chunk = pd.concat(pending, ignore_index=True)
+        if len(chunk):
+            yield from _gram(chunk)
+
+
+def concept_pair_counts(links: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """``(concept_a, concept_b, shared)`` for every pair ``a < b`` sharing an entity.
 
-    ``links`` holds ``(entity, concept)`` rows; repeats are removed first.
+    ``links`` holds ``(entity, concept)`` rows; repeats are removed first.  The
+    distinct step already partitions by ``(entity, concept)``; the rows are then
+    hash-partitioned by entity and sorted so each task can take whole entities.
     """
     distinct = links.select("entity", "concept").distinct()
-    partial = distinct.repartition("entity").mapInPandas(_partial_products, PAIR_COUNT_SCHEMA)
-    return partial.groupBy("concept_a", "concept_b").agg(F.sum("shared").cast("long").alias("shared"))
+    by_entity = distinct.repartition("entity").sortWithinPartitions("entity")
+    products = by_entity.mapInPandas(partial(_partial_products, chunk_rows=chunk_rows), PAIR_COUNT_SCHEMA)
+    return products.groupBy("concept_a", "concept_b").agg(F.sum("shared").cast("long").alias("shared"))
 
 
 def concept_cooccurrence(concept_weight: DataFrame, min_shared: int = 2) -> DataFrame:
