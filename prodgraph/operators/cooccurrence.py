@@ -14,12 +14,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+# The per-partition product runs in Python workers; shipping this module's code
+# with the task means executors need numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAIR_COUNT_SCHEMA = StructType(
     [
         StructField("concept_a", LongType(), False),

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 # Upper bound on the Naive Bayes model (labels x hashed features x 8 bytes), which
 # every task holds while predicting.
-MAX_MODEL_BYTES = 256 * 1024 * 1024
+MAX_MODEL_BYTES = 32 * 1024 * 1024
 
 
-def _feature_count(labels: int, wanted: int = 1 << 18) -> int:
+def _feature_count(labels: int, wanted: int = 1 << 16) -> int:
     n = wanted
     while n > 1024 and labels * n * 8 > MAX_MODEL_BYTES:
         n //= 2

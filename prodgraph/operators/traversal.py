@@ -132,6 +132,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return ids.join(parent, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
+LINKS_PER_PARTITION = 250_000
+
+
 def _aitken(older: F.Column, old: F.Column, new: F.Column) -> F.Column:
     """Aitken's delta-squared estimate of a sequence's limit from three equally spaced terms."""
     d2 = new - F.lit(2.0) * old + older
@@ -167,10 +170,14 @@ def pagerank(
     single pass.
     """
     spark = nodes.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = nodes.select("id").distinct()
     out_deg = links.groupBy("src").agg((F.lit(1.0) / F.count(F.lit(1))).alias("share"))
-    weighted = _materialize(links.join(out_deg, "src").repartition(parts, "src"))
+    weighted = _materialize(links.join(out_deg, "src"))
+    # Partitions sized from the link count (at most the session's shuffle
+    # partitions), shared by links and ranks so each round joins them in place.
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(limit, -(-weighted.count() // LINKS_PER_PARTITION)))
+    weighted = _materialize(weighted.repartition(parts, "src"))
     state = ids.join(out_deg.select(F.col("src").alias("id"), F.lit(False).alias("_has_out")), "id", "left")
     state = _materialize(state.select("id", F.col("_has_out").isNull().alias("dangling")).repartition(parts, "id"))
     n = state.count()

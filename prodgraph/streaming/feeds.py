@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -24,7 +25,7 @@ TEXT_SCHEMA = StructType([StructField("value", StringType(), True)])
 
 
 def feed_file_stream(
-    spark: SparkSession, root: str, pattern: str, files_per_batch: int = 1
+    spark: SparkSession, root: str, pattern: str, files_per_batch: int = 4
 ) -> DataFrame:
     """Stream ``(path, modified_ts, line)`` rows of the files matching ``root/pattern``."""
     base = root.rstrip("/")
@@ -82,15 +83,21 @@ def run_to_completion(
     if max_batches is None:
         q = query.trigger(availableNow=True).start()
         q.awaitTermination()
-    else:
-        q = query.trigger(processingTime="0 seconds").start()
-        try:
-            while len(seen) < max_batches and q.isActive:
+        if q.exception() is not None:
+            raise RuntimeError(str(q.exception()))
+        return len(seen)
+    # Stop early (as a lost driver would): the batch in flight when the query is
+    # stopped may be interrupted; a restart replays it from the checkpoint.
+    q = query.trigger(processingTime="0 seconds").start()
+    try:
+        while len(seen) < max_batches and q.isActive:
+            try:
                 q.awaitTermination(0.2)
-        finally:
-            q.stop()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+            except StreamingQueryException:
+                if len(seen) < max_batches:
+                    raise
+    finally:
+        q.stop()
     return len(seen)
 
 
@@ -131,16 +138,18 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 def ingest_word_ids(
     spark: SparkSession, feed_root: str, output: str, quarantine: str, checkpoint: str,
     max_batches: int | None = None,
+    files_per_batch: int = 4,
 ) -> int:
     """Stream the word-id feed files into dated ``(dt, id, product_word)`` rows."""
-    stream = feed_file_stream(spark, feed_root, "wordfeed/*/word2id/*")
+    stream = feed_file_stream(spark, feed_root, "wordfeed/*/word2id/*", files_per_batch)
     return run_to_completion(spark, stream, word_id_batch(output, quarantine), checkpoint, max_batches)
 
 
 def ingest_lower_words(
     spark: SparkSession, feed_root: str, output: str, quarantine: str, checkpoint: str,
     max_batches: int | None = None,
+    files_per_batch: int = 4,
 ) -> int:
     """Stream the relation feed files into narrower-word rows labelled by version and category."""
-    stream = feed_file_stream(spark, feed_root, "relation/*/*/*")
+    stream = feed_file_stream(spark, feed_root, "relation/*/*/*", files_per_batch)
     return run_to_completion(spark, stream, lower_word_batch(output, quarantine), checkpoint, max_batches)

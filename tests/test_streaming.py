@@ -48,7 +48,7 @@ def test_word_id_stream_restarts_without_loss_or_repeats(spark):
     run = tempfile.mkdtemp(prefix="stream-")
     _write_files(f"{run}/feeds")
     args = (spark, f"{run}/feeds", f"{run}/out", f"{run}/bad", f"{run}/ck")
-    first = SF.ingest_word_ids(*args, max_batches=1)
+    first = SF.ingest_word_ids(*args, max_batches=1, files_per_batch=1)
     assert first >= 1
     SF.ingest_word_ids(*args)
     assert _rows(spark, f"{run}/out") == _expected()
