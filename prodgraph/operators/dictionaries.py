@@ -21,6 +21,35 @@ from prodgraph.sources.feeds import relation_lines, similar_lines, split_fields,
 REJECT_COLUMNS = ["feed", "path", "line", "reason"]
 
 
+def split_malformed(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
+    """Split a frame by a reason expression: rows where it is NULL are good, the rest rejected.
+
+    Both outputs come from the same expression, so good plus rejected always
+    equals the input; the rejects carry the reason in ``reason``.
+    """
+    tagged = df.withColumn("_reason", reason)
+    good = tagged.where(F.col("_reason").isNull()).drop("_reason")
+    bad = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    return good, bad
+
+
+def explode_scored_list(df: DataFrame, keys: list[str], items: str, out: str = "item") -> DataFrame:
+    """One row per listed item with its score suffix removed; empty items are skipped.
+
+    ``items`` is an array column of ``word:score`` texts (already split).
+    """
+    return df.select(*keys, F.explode(strip_scores(F.col(items))).alias(out)).where(F.col(out) != "")
+
+
+def group_concat(df: DataFrame, keys: list[str], value: str, out: str = "word_list") -> DataFrame:
+    """Comma-join each group's values in code-point order, repeats kept.
+
+    ``collect_list`` is combined on the map side, so the shuffle carries one
+    partial list per map task and key.
+    """
+    return df.groupBy(*keys).agg(F.array_join(F.array_sort(F.collect_list(value)), ",").alias(out))
+
+
 def _split(lines: DataFrame) -> DataFrame:
     fields = split_fields(F.col("line"))
     return lines.withColumn("_fields", fields).withColumn("_n", F.size(F.col("_fields")))
@@ -138,9 +167,7 @@ def lower_words(lines: DataFrame, version: str | None = None) -> tuple[DataFrame
 
 def relation_pairs(good: DataFrame) -> DataFrame:
     """``(product_version, category, word, item)`` per non-empty listed item, every occurrence kept."""
-    return good.select(
-        "product_version", "category", "word", F.explode(F.col("items")).alias("item")
-    ).where(F.col("item") != "")
+    return explode_scored_list(good, ["product_version", "category", "word"], "items")
 
 
 def upper_words(lines: DataFrame, version: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -152,9 +179,7 @@ def upper_words(lines: DataFrame, version: str | None = None) -> tuple[DataFrame
     """
     good, rejects = relation_good_lines(lines, version)
     upper = (
-        relation_pairs(good)
-        .groupBy("product_version", "category", "item")
-        .agg(F.array_join(F.array_sort(F.collect_list("word")), ",").alias("word_list"))
+        group_concat(relation_pairs(good), ["product_version", "category", "item"], "word")
         .select(
             "product_version",
             "category",

@@ -146,6 +146,22 @@ def refresh(
     return True
 
 
+def load_incremental(
+    spark: SparkSession,
+    db: str,
+    dataset: str,
+    ready: str,
+    load: Callable[[str], object],
+    tables: Sequence[str],
+    keep_days: int,
+) -> bool:
+    """Load the ready date only if it is newer than the last loaded one (dates in between are skipped).
+
+    The same cycle as :func:`refresh`: load, log after success, then expire.
+    """
+    return refresh(spark, db, dataset, ready, load, tables, keep_days)
+
+
 def remaining_snapshots(
     spark: SparkSession, db: str, dataset: str, tables: Sequence[str], keep_days: int
 ) -> DataFrame:

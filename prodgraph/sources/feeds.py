@@ -58,6 +58,33 @@ def relative_path(file_path: Column, base: str) -> Column:
     return F.regexp_replace(F.regexp_replace(no_scheme, r"\A/+", ""), r"\A\Q" + base_plain + r"\E/", "")
 
 
+def scan_delimited(
+    spark: SparkSession, glob: str, fields: list[str], sep: str = "\t", root: str | None = None
+) -> DataFrame:
+    """Read text files by glob and take named fields by position.
+
+    No header, quoting or trimming; trailing separators are removed first and
+    extra fields are ignored.  A field beyond the end of a line is NULL, and
+    ``_n`` holds the number of fields so callers can reject short lines.  With
+    ``root``, ``path`` is the file path relative to it.
+    """
+    raw = spark.read.text(glob).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("value").alias("line")
+    )
+    parts = F.split(strip_trailing(F.col("line"), sep), _quote_sep(sep), -1)
+    path = relative_path(F.col("_file"), root) if root is not None else F.col("_file")
+    return raw.select(
+        path.alias("path"),
+        "line",
+        *[F.get(parts, i).alias(name) for i, name in enumerate(fields)],
+        F.size(parts).alias("_n"),
+    )
+
+
+def _quote_sep(sep: str) -> str:
+    return "".join("\\" + ch if ch in r"\^$.|?*+()[]{}" else ch for ch in sep)
+
+
 def split_fields(line: Column | str) -> Column:
     """Tab-separated fields of a line after its trailing tabs are removed; extra fields kept."""
     c = F.col(line) if isinstance(line, str) else line

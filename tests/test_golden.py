@@ -142,3 +142,22 @@ def test_null_graph_key_fails(spark):
     src = spark.createDataFrame([(None, 1)], "son bigint, father bigint")
     with pytest.raises(Exception, match="NULL"):
         G.edge_concept_concept(src).collect()
+
+
+def test_scan_delimited_takes_fields_by_position(spark, tmp_path):
+    from prodgraph.sources.feeds import scan_delimited
+
+    feed = tmp_path / "wordfeed" / "2026-12-20" / "word2id"
+    feed.mkdir(parents=True)
+    (feed / "part-0").write_text('tea\t12\textra\nmug\t\t\n"q\n', encoding="utf-8")
+    df = scan_delimited(spark, f"{tmp_path}/wordfeed/*/word2id/*", ["word", "id"], root=str(tmp_path))
+    rows = sorted((r["word"], r["id"], r["_n"]) for r in df.collect())
+    assert rows == [('"q', None, 1), ("mug", None, 1), ("tea", "12", 3)]
+    assert {r["path"] for r in df.collect()} == {"wordfeed/2026-12-20/word2id/part-0"}
+
+
+def test_split_malformed_keeps_every_row(spark):
+    df = spark.createDataFrame([(1,), (2,), (3,)], "x int")
+    good, bad = D.split_malformed(df, F.when(F.col("x") == 2, F.lit("two")))
+    assert [r["x"] for r in good.collect()] == [1, 3]
+    assert [(r["x"], r["reason"]) for r in bad.collect()] == [(2, "two")]
