@@ -332,3 +332,53 @@ def approx_weight_quantiles(edges: DataFrame, accuracy: int = 10000) -> DataFram
             F.col("q")[2].cast("float").alias("p99"),
         )
     )
+
+
+def relation_pair_diff(old_pairs: DataFrame, new_pairs: DataFrame) -> DataFrame:
+    """Narrower-word links ``(category, word, narrower)`` present in only one of two versions."""
+    keys = ["category", "word", "narrower"]
+    tagged = old_pairs.select(*keys, F.lit(1).alias("o"), F.lit(0).alias("n")).unionByName(
+        new_pairs.select(*keys, F.lit(0).alias("o"), F.lit(1).alias("n"))
+    )
+    flags = tagged.groupBy(*keys).agg(F.max("o").alias("o"), F.max("n").alias("n"))
+    return flags.where(F.col("o") != F.col("n")).select(
+        *keys, F.when(F.col("n") == 1, "added").otherwise("removed").alias("status")
+    )
+
+
+def bag_key_changes(old: DataFrame, new: DataFrame, bags: tuple[str, ...] = ("is_attr", "ss_attr")) -> DataFrame:
+    """Per vertex id present on both dates, the bag keys whose set of values changed.
+
+    Each bag is read as a map of text values; an id's value set for a key is the
+    distinct values over its rows of that date.  ``status`` is ``added`` (key only
+    on the new date), ``removed`` or ``changed``; value sets are sorted arrays.
+    """
+    def entries(df: DataFrame, tag: str) -> DataFrame:
+        parts = [
+            df.select(
+                "id", F.lit(bag).alias("bag"),
+                F.explode(F.from_json(F.col(bag), "map<string,string>")).alias("key", "value"),
+            )
+            for bag in bags
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.withColumn("side", F.lit(tag))
+
+    both_ids = old.select("id").distinct().join(new.select("id").distinct(), "id")
+    values = (
+        entries(old, "old").unionByName(entries(new, "new"))
+        .join(both_ids, "id")
+        .groupBy("id", "bag", "key")
+        .agg(
+            F.array_sort(F.collect_set(F.when(F.col("side") == "old", F.col("value")))).alias("old_values"),
+            F.array_sort(F.collect_set(F.when(F.col("side") == "new", F.col("value")))).alias("new_values"),
+        )
+    )
+    status = (
+        F.when(F.size("old_values") == 0, "added").when(F.size("new_values") == 0, "removed").otherwise("changed")
+    )
+    return values.where(F.col("old_values") != F.col("new_values")).select(
+        "id", "bag", "key", status.alias("status"), "old_values", "new_values"
+    )

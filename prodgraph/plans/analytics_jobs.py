@@ -387,3 +387,62 @@ it AS (SELECT unnest(items) AS word FROM good),
 c AS (SELECT word, count(*) AS approx_count FROM it WHERE word <> '' GROUP BY 1)
 SELECT word, approx_count FROM c WHERE approx_count >= 0.01 * (SELECT sum(approx_count) FROM c)
 """
+
+
+def word_relation_diff(
+    spark: SparkSession, root: str, old_version: str = "2026-12-07", new_version: str = VERSION
+) -> DataFrame:
+    """Narrower-word links added or removed between two relation versions, per category."""
+    lines = read_table(spark, root, "feed_lines")
+
+    def pairs(version: str) -> DataFrame:
+        good, _ = D.relation_good_lines(lines, version)
+        return D.relation_pairs(good).where(F.col("word") != "").select(
+            "category", "word", F.col("item").alias("narrower")
+        )
+
+    return A.relation_pair_diff(pairs(old_version), pairs(new_version))
+
+
+def vertex_attribute_changes(
+    spark: SparkSession, root: str, old_dt: str = PREVIOUS_DT, new_dt: str = DT
+) -> DataFrame:
+    """Attribute-bag keys of SKU vertices whose values changed between two dates."""
+    return A.bag_key_changes(
+        G.vertex_sku(scan_snapshot(spark, root, "sku_attribute", old_dt)),
+        G.vertex_sku(scan_snapshot(spark, root, "sku_attribute", new_dt)),
+    )
+
+
+WORD_RELATION_DIFF_SQL = f"""
+WITH o AS (WITH {RELATION_LINES_SQL.replace("${version}", "${old_version}")}
+           SELECT DISTINCT category, word, unnest(items) AS narrower FROM good),
+n AS (WITH {RELATION_LINES_SQL.replace("${version}", "${new_version}")}
+      SELECT DISTINCT category, word, unnest(items) AS narrower FROM good),
+o2 AS (SELECT DISTINCT * FROM o WHERE narrower <> '' AND word <> ''),
+n2 AS (SELECT DISTINCT * FROM n WHERE narrower <> '' AND word <> '')
+SELECT *, 'added' AS status FROM (SELECT * FROM n2 EXCEPT SELECT * FROM o2)
+UNION ALL
+SELECT *, 'removed' FROM (SELECT * FROM o2 EXCEPT SELECT * FROM n2)
+"""
+
+VERTEX_ATTRIBUTE_CHANGES_SQL = f"""
+WITH o AS ({GRAPH_VERTICES_SQL.split(" UNION ALL ")[0].replace("${dt}", "${old_dt}")}),
+n AS ({GRAPH_VERTICES_SQL.split(" UNION ALL ")[0].replace("${dt}", "${new_dt}")}),
+ids AS (SELECT DISTINCT id FROM o INTERSECT SELECT DISTINCT id FROM n),
+e AS (
+  SELECT 'old' AS side, id, 'is_attr' AS bag, unnest(json_keys(is_attr)) AS key, is_attr AS j FROM o
+  UNION ALL SELECT 'old', id, 'ss_attr', unnest(json_keys(ss_attr)), ss_attr FROM o
+  UNION ALL SELECT 'new', id, 'is_attr', unnest(json_keys(is_attr)), is_attr FROM n
+  UNION ALL SELECT 'new', id, 'ss_attr', unnest(json_keys(ss_attr)), ss_attr FROM n),
+v AS (SELECT side, id, bag, key, json_extract_string(j, '$."' || key || '"') AS value FROM e WHERE id IN (SELECT id FROM ids)),
+g AS (SELECT id, bag, key,
+             list_sort(list(DISTINCT value) FILTER (WHERE side = 'old')) AS old_values,
+             list_sort(list(DISTINCT value) FILTER (WHERE side = 'new')) AS new_values
+      FROM v GROUP BY 1, 2, 3)
+SELECT id, bag, key,
+       CASE WHEN len(coalesce(old_values, [])) = 0 THEN 'added'
+            WHEN len(coalesce(new_values, [])) = 0 THEN 'removed' ELSE 'changed' END AS status,
+       coalesce(old_values, []) AS old_values, coalesce(new_values, []) AS new_values
+FROM g WHERE coalesce(old_values, []) <> coalesce(new_values, [])
+"""

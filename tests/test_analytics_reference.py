@@ -53,3 +53,21 @@ def test_analytics_match_reference(spark, sf001, name):
 def test_analytics_on_odd_rows(spark, odd, name):
     job, sql, params = CASES[name]
     assert_same(job(spark, odd, **params), odd, sql, **params)
+
+
+OWN_CASES = {
+    "word_relation_diff": (
+        aj.word_relation_diff, aj.WORD_RELATION_DIFF_SQL, {"old_version": "2026-12-07", "new_version": P.VERSION}
+    ),
+    "vertex_attribute_changes": (
+        aj.vertex_attribute_changes, aj.VERTEX_ATTRIBUTE_CHANGES_SQL, {"old_dt": P.PREVIOUS_DT, "new_dt": P.DT}
+    ),
+}
+
+
+@pytest.mark.parametrize("name", sorted(OWN_CASES))
+@pytest.mark.parametrize("root_name", ["sf001", "odd"])
+def test_change_reports_match_reference(spark, request, name, root_name):
+    root = request.getfixturevalue(root_name)
+    job, sql, params = OWN_CASES[name]
+    assert_same(job(spark, root), root, sql, **params)
