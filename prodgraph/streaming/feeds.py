@@ -3,16 +3,15 @@
 Files under a feed root are read as a file stream with a fixed schema (never
 inferred).  The file source takes new files oldest first by modification time,
 so files that arrive late for an older date are still picked up.  Each
-micro-batch is parsed with the batch parsers and written by ``foreachBatch``
-into one folder per batch id: a batch that already completed is skipped when a
-restarted query replays it, so every file's rows are committed exactly once.
-Progress (which files were taken) lives in the query's checkpoint folder.
+micro-batch is parsed with the batch parsers; good rows and rejected lines
+(with their reason) go to one Parquet output through Spark's file sink,
+partitioned by ``outcome``.  The sink's commit log makes every file's rows
+visible exactly once, also across restarts, and progress (which files were
+taken) lives in the query's checkpoint folder.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,113 +42,98 @@ def feed_file_stream(
     )
 
 
-def _done(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
-
+def completed_batches(query) -> int:
+    """Micro-batches of a running or finished query that read input."""
+    return sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
 
-def write_batch_once(spark: SparkSession, df: DataFrame, folder: str) -> None:
-    """Write one micro-batch's output unless a previous attempt already completed it."""
-    if not _done(spark, folder):
-        df.write.mode("overwrite").parquet(folder)
 
+def run_query(writer, max_batches: int | None = None) -> int:
+    """Start a streaming write and run it over all available input, or stop after ``max_batches``.
 
-def run_to_completion(
-    spark: SparkSession,
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    max_batches: int | None = None,
-    output_mode: str = "append",
-) -> int:
-    """Run a ``foreachBatch`` query over all available input (or stop after ``max_batches``).
-
-    Returns the number of micro-batches processed in this run.  Restarting with
-    the same ``checkpoint`` resumes after the last committed batch.
+    Stopping early behaves like a lost driver: the batch in flight may be cut
+    off, and a restart from the same checkpoint replays it.  Returns the number
+    of micro-batches that read input in this run.
     """
-    seen = []
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        handle(df, batch_id)
-        seen.append(batch_id)
-
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-    )
     if max_batches is None:
-        q = query.trigger(availableNow=True).start()
+        q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
-        return len(seen)
-    # Stop early (as a lost driver would): the batch in flight when the query is
-    # stopped may be interrupted; a restart replays it from the checkpoint.
-    q = query.trigger(processingTime="0 seconds").start()
+        return completed_batches(q)
+    q = writer.trigger(processingTime="0 seconds").start()
     try:
-        while len(seen) < max_batches and q.isActive:
+        while completed_batches(q) < max_batches and q.isActive:
             try:
                 q.awaitTermination(0.2)
             except StreamingQueryException:
-                if len(seen) < max_batches:
+                if completed_batches(q) < max_batches:
                     raise
     finally:
         q.stop()
-    return len(seen)
+    return completed_batches(q)
 
 
 def _date_from_path(path: F.Column, index: int) -> F.Column:
     return F.try_to_timestamp(F.get(F.split(path, "/", -1), index), F.lit("yyyy-MM-dd")).cast("date")
 
 
-def word_id_batch(output: str, quarantine: str) -> Callable[[DataFrame, int], None]:
-    """Batch handler: parse word-id lines into ``(dt, id, product_word)``; quarantine the rest."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        dated = batch.withColumn("dt", _date_from_path(F.col("path"), 1))
-        good, rejects = D.word_ids(dated, carry=("dt",))
-        write_batch_once(spark, good, f"{output}/batch_id={batch_id}")
-        write_batch_once(spark, rejects, f"{quarantine}/batch_id={batch_id}")
-
-    return handle
-
-
-def lower_word_batch(output: str, quarantine: str) -> Callable[[DataFrame, int], None]:
-    """Batch handler: parse relation lines into narrower-word rows; quarantine the rest."""
+def _file_sink(frame: DataFrame, output: str, checkpoint: str):
+    return (
+        frame.writeStream.format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+        .partitionBy("outcome")
+        .outputMode("append")
+    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lower, rejects = D.lower_words(batch)
-        write_batch_once(spark, lower, f"{output}/batch_id={batch_id}")
-        write_batch_once(spark, rejects, f"{quarantine}/batch_id={batch_id}")
 
-    return handle
+def word_id_outcomes(lines: DataFrame) -> DataFrame:
+    """Parse word-id lines into one frame of good rows and rejects, told apart by ``outcome``."""
+    dated = lines.withColumn("dt", _date_from_path(F.col("path"), 1))
+    good, rejects = D.word_ids(dated, carry=("dt",))
+    return good.select(
+        F.lit("good").alias("outcome"), "dt", "id", "product_word",
+        *[F.lit(None).cast("string").alias(c) for c in ("feed", "path", "line", "reason")],
+    ).unionByName(
+        rejects.select(
+            F.lit("rejected").alias("outcome"), F.lit(None).cast("date").alias("dt"),
+            F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("product_word"),
+            "feed", "path", "line", "reason",
+        )
+    )
 
 
-def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Everything a streaming job committed into ``folder`` (all batch folders)."""
-    return spark.read.schema(schema).parquet(f"{folder}/batch_id=*")
+def lower_word_outcomes(lines: DataFrame) -> DataFrame:
+    """Parse relation lines into narrower-word rows and rejects, told apart by ``outcome``."""
+    lower, rejects = D.lower_words(lines)
+    blank = [F.lit(None).cast("string").alias(c) for c in ("feed", "path", "line", "reason")]
+    return lower.select(F.lit("good").alias("outcome"), *lower.columns, *blank).unionByName(
+        rejects.select(
+            F.lit("rejected").alias("outcome"),
+            *[F.lit(None).cast("string").alias(c) for c in lower.columns],
+            "feed", "path", "line", "reason",
+        )
+    )
 
 
 def ingest_word_ids(
-    spark: SparkSession, feed_root: str, output: str, quarantine: str, checkpoint: str,
-    max_batches: int | None = None,
-    files_per_batch: int = 4,
+    spark: SparkSession, feed_root: str, output: str, checkpoint: str,
+    max_batches: int | None = None, files_per_batch: int = 4,
 ) -> int:
-    """Stream the word-id feed files into dated ``(dt, id, product_word)`` rows."""
+    """Stream the word-id feed files into dated ``(dt, id, product_word)`` rows plus rejects."""
     stream = feed_file_stream(spark, feed_root, "wordfeed/*/word2id/*", files_per_batch)
-    return run_to_completion(spark, stream, word_id_batch(output, quarantine), checkpoint, max_batches)
+    return run_query(_file_sink(word_id_outcomes(stream), output, checkpoint), max_batches)
 
 
 def ingest_lower_words(
-    spark: SparkSession, feed_root: str, output: str, quarantine: str, checkpoint: str,
-    max_batches: int | None = None,
-    files_per_batch: int = 4,
+    spark: SparkSession, feed_root: str, output: str, checkpoint: str,
+    max_batches: int | None = None, files_per_batch: int = 4,
 ) -> int:
     """Stream the relation feed files into narrower-word rows labelled by version and category."""
     stream = feed_file_stream(spark, feed_root, "relation/*/*/*", files_per_batch)
-    return run_to_completion(spark, stream, lower_word_batch(output, quarantine), checkpoint, max_batches)
+    return run_query(_file_sink(lower_word_outcomes(stream), output, checkpoint), max_batches)
+
+
+def committed(spark: SparkSession, output: str, outcome: str = "good") -> DataFrame:
+    """Rows the file sink committed for one outcome (its commit log hides unfinished files)."""
+    return spark.read.parquet(output).where(F.col("outcome") == outcome).drop("outcome")

@@ -3,19 +3,22 @@
 The stream is aggregated with a stateful ``groupBy`` whose state store keeps,
 per pair, the greatest ``(dt, weight)`` seen so far; ``update`` mode emits only
 the pairs a micro-batch changed.  Each batch's changes are upserted into the
-output table as one version folder per batch id (written once, skipped when a
-restart replays the batch), and the current table is each pair's row from its
-newest version.  Because the kept value is a maximum, arrival order does not
-change the result.
+output as a new version: ``foreachBatch`` writes them into a fresh attempt
+folder of that batch id, and a batch that already has a completed attempt is
+skipped when a restarted query replays it.  Nothing is overwritten or deleted.
+The current table is each pair's row from its newest version.  Because the
+kept value is a maximum, arrival order does not change the result.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from prodgraph.streaming.feeds import run_to_completion, write_batch_once
+from prodgraph.streaming.feeds import run_query
 
 WEIGHT_ROW_SCHEMA = StructType(
     [
@@ -37,6 +40,21 @@ def latest_weight_updates(rows: DataFrame) -> DataFrame:
     )
 
 
+def _completed_attempts(spark: SparkSession, output: str) -> dict[int, str]:
+    """One completed attempt folder per batch id (the first by name if a batch ran twice)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{output}/batch_id=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[int, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        folder = status.getPath().getParent()
+        batch = int(folder.getParent().getName().split("=", 1)[1])
+        name = folder.toString()
+        if batch not in found or name < found[batch]:
+            found[batch] = name
+    return found
+
+
 def maintain_latest_weights(
     spark: SparkSession,
     source: str,
@@ -51,17 +69,30 @@ def maintain_latest_weights(
         .option("maxFilesPerTrigger", str(files_per_batch))
         .parquet(source)
     )
-    updates = latest_weight_updates(rows)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch.sparkSession, batch, f"{output}/batch_id={batch_id}")
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if batch_id in _completed_attempts(session, output):
+            return
+        batch.write.parquet(f"{output}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
-    return run_to_completion(spark, updates, handle, checkpoint, max_batches, output_mode="update")
+    writer = (
+        latest_weight_updates(rows)
+        .writeStream.outputMode("update")
+        .foreachBatch(upsert)
+        .option("checkpointLocation", checkpoint)
+    )
+    return run_query(writer, max_batches)
 
 
 def current_weights(spark: SparkSession, output: str) -> DataFrame:
     """One row per pair from its newest committed version."""
-    versions = spark.read.parquet(f"{output}/batch_id=*").withColumn(
+    attempts = _completed_attempts(spark, output)
+    if not attempts:
+        return spark.createDataFrame([], "entity string, concept bigint, dt string, weight double")
+    versions = spark.read.schema(
+        "entity string, concept bigint, dt string, weight double"
+    ).parquet(*attempts.values()).withColumn(
         "_v", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)", 1).cast("long")
     )
     best = versions.groupBy("entity", "concept").agg(F.max(F.struct("_v", "dt", "weight")).alias("r"))

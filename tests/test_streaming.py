@@ -40,22 +40,22 @@ def _expected():
 
 
 def _rows(spark, out):
-    df = SF.read_batches(spark, out, "dt date, id bigint, product_word string")
+    df = SF.committed(spark, out).select("dt", "id", "product_word")
     return sorted((str(r[0]), r[1], r[2]) for r in df.collect())
 
 
 def test_word_id_stream_restarts_without_loss_or_repeats(spark):
     run = tempfile.mkdtemp(prefix="stream-")
     _write_files(f"{run}/feeds")
-    args = (spark, f"{run}/feeds", f"{run}/out", f"{run}/bad", f"{run}/ck")
+    args = (spark, f"{run}/feeds", f"{run}/out", f"{run}/ck")
     first = SF.ingest_word_ids(*args, max_batches=1, files_per_batch=1)
     assert first >= 1
-    SF.ingest_word_ids(*args)
+    SF.ingest_word_ids(*args, files_per_batch=1)
     assert _rows(spark, f"{run}/out") == _expected()
-    rejects = SF.read_batches(spark, f"{run}/bad", "feed string, path string, line string, reason string")
+    rejects = SF.committed(spark, f"{run}/out", "rejected")
     assert sorted(r["reason"] for r in rejects.collect()) == ["fields", "id", "id"]
     # A third run finds nothing new and changes nothing.
-    assert SF.ingest_word_ids(*args) == 0
+    assert SF.ingest_word_ids(*args, files_per_batch=1) == 0
     assert _rows(spark, f"{run}/out") == _expected()
 
 
