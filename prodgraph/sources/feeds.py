@@ -30,17 +30,18 @@ FEED_LINE_SCHEMA = StructType(
 )
 
 
-def read_text_feed(spark: SparkSession, root: str, pattern: str = "*/**") -> DataFrame:
-    """Read feed files under ``root`` into ``(path, modified_ts, line)`` rows.
+def read_text_feed(spark: SparkSession, root: str, pattern: str = "*/*/*/*") -> DataFrame:
+    """Read feed files under ``root`` matching ``pattern`` into ``(path, modified_ts, line)`` rows.
 
     ``path`` is the file path relative to ``root`` (percent-decoding undone, a
-    literal ``+`` kept); ``modified_ts`` is the file's modification time.
+    literal ``+`` kept); ``modified_ts`` is the file's modification time.  The
+    default pattern covers all three feeds, whose files sit four folders deep.
+    Folder names are never parsed as partition values (``category=007`` stays text).
     """
     base = root.rstrip("/")
     raw = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*")
-        .text(base)
+        .text(f"{base}/{pattern}")
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").alias("modified_ts"),

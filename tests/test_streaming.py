@@ -67,9 +67,15 @@ def test_read_text_feed_gives_relative_paths(spark):
     os.makedirs(os.path.dirname(path))
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("a\tb:1\n")
+    other = os.path.join(run, "wordfeed", "2026-12-20", "word2id", "part-0")
+    os.makedirs(os.path.dirname(other))
+    with open(other, "w", encoding="utf-8") as fh:
+        fh.write("tea\t1\n")
     df = read_text_feed(spark, run)
-    rows = df.collect()
-    assert [r["path"] for r in rows] == ["relation/version=2026-12-14/category=tea+coffee & 家/part-0"]
+    assert sorted(r["path"] for r in df.collect()) == [
+        "relation/version=2026-12-14/category=tea+coffee & 家/part-0",
+        "wordfeed/2026-12-20/word2id/part-0",
+    ]
     lower, _ = D.lower_words(df, "2026-12-14")
     assert [r["category"] for r in lower.collect()] == ["tea+coffee & 家"]
 
