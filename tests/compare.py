@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference query as multisets."""
+"""Helpers that compare a Spark result with a DuckDB query over the same tables, as multisets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Analytics jobs agree with their reference SQL on the sf0.01 sample and the odd rows."""
+"""Analytics jobs agree with their DuckDB SQL on the sf0.01 sample and the odd rows."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ OWN_CASES = {
 
 @pytest.mark.parametrize("name", sorted(OWN_CASES))
 @pytest.mark.parametrize("root_name", ["sf001", "odd"])
-def test_change_reports_match_reference(spark, request, name, root_name):
+def test_change_reports_match_sql(spark, request, name, root_name):
     root = request.getfixturevalue(root_name)
     job, sql, params = OWN_CASES[name]
     assert_same(job(spark, root), root, sql, **params)

@@ -1,4 +1,4 @@
-"""Graph and dictionary builders agree with their reference SQL on the sf0.01 sample."""
+"""Graph and dictionary builders agree with their DuckDB SQL on the sf0.01 sample."""
 
 from __future__ import annotations
 
@@ -45,24 +45,24 @@ FEED_CASES = {
 
 @pytest.mark.parametrize("name", sorted(GRAPH_CASES))
 @pytest.mark.parametrize("dt", [P.DT, P.PREVIOUS_DT])
-def test_graph_builder_matches_reference(spark, sf001, name, dt):
+def test_graph_builder_matches_sql(spark, sf001, name, dt):
     job, sql = GRAPH_CASES[name]
     assert_same(job(spark, sf001, dt=dt), sf001, sql, dt=dt)
 
 
 @pytest.mark.parametrize("name", sorted(FEED_CASES))
-def test_feed_parser_matches_reference(spark, sf001, name):
+def test_feed_parser_matches_sql(spark, sf001, name):
     job, sql, params = FEED_CASES[name]
     assert_same(job(spark, sf001, **params), sf001, sql, **params)
 
 
 @pytest.mark.parametrize("name", ["graph_vertices", "graph_edges", "entity_sku_rejects"])
-def test_odd_rows_match_reference(spark, odd, name):
+def test_odd_rows_match_sql(spark, odd, name):
     job, sql = GRAPH_CASES[name]
     assert_same(job(spark, odd, dt=P.DT), odd, sql, dt=P.DT)
 
 
 @pytest.mark.parametrize("name", ["word_ids", "lower_words", "upper_words", "feed_rejects"])
-def test_odd_feed_lines_match_reference(spark, odd, name):
+def test_odd_feed_lines_match_sql(spark, odd, name):
     job, sql, params = FEED_CASES[name]
     assert_same(job(spark, odd, **params), odd, sql, **params)

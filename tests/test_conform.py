@@ -21,7 +21,7 @@ LOAD = P.LOAD_TIME
     "job,sql",
     [(cj.conform_events, cj.CONFORM_EVENTS_SQL), (cj.conform_embeddings, cj.CONFORM_EMBEDDINGS_SQL)],
 )
-def test_conform_matches_reference(spark, request, root_name, job, sql):
+def test_conform_matches_sql(spark, request, root_name, job, sql):
     root = request.getfixturevalue(root_name)
     assert_same(job(spark, root), root, sql, load_time=LOAD)
 

@@ -32,7 +32,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_publishing_matches_reference(spark, sf0001, name):
+def test_publishing_matches_sql(spark, sf0001, name):
     job, sql, params = CASES[name]
     assert_same(job(spark, sf0001), sf0001, sql, **params)
 

@@ -1,4 +1,4 @@
-"""Graph traversal jobs against recursive SQL and brute-force versions."""
+"""Graph traversal jobs against recursive DuckDB SQL and brute-force versions."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ SQL_CASES = {
 
 @pytest.mark.parametrize("name", sorted(SQL_CASES))
 @pytest.mark.parametrize("root_name", ["sf001", "odd"])
-def test_traversal_matches_reference(spark, request, name, root_name):
+def test_traversal_matches_sql(spark, request, name, root_name):
     root = request.getfixturevalue(root_name)
     job, sql, params = SQL_CASES[name]
     assert_same(job(spark, root), root, sql, **params)
