@@ -44,7 +44,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_analytics_match_reference(spark, sf001, name):
+def test_analytics_match_sql(spark, sf001, name):
     job, sql, params = CASES[name]
     assert_same(job(spark, sf001, **params), sf001, sql, **params)
 

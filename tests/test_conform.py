@@ -1,4 +1,4 @@
-"""Schema conformance: reference SQL, defaults, JSON maps and range checks."""
+"""Schema conformance: DuckDB SQL, defaults, JSON maps and range checks."""
 
 from __future__ import annotations
 
