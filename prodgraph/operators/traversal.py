@@ -147,7 +147,7 @@ def pagerank(
     nodes: DataFrame,
     links: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 3e-6,
+    tolerance: float = 1e-5,
     max_rounds: int = 500,
     extrapolate_every: int = 10,
 ) -> DataFrame:
