@@ -4,6 +4,7 @@ from prodgraph.sources.feeds import (
     FEED_LINE_SCHEMA,
     read_text_feed,
     relation_lines,
+    scan_delimited,
     similar_lines,
     split_fields,
     with_path_labels,
@@ -16,6 +17,7 @@ __all__ = [
     "read_table",
     "read_text_feed",
     "relation_lines",
+    "scan_delimited",
     "scan_snapshot",
     "similar_lines",
     "split_fields",
