@@ -150,6 +150,7 @@ def pagerank(
     tolerance: float = 1e-5,
     max_rounds: int = 500,
     extrapolate_every: int = 10,
+    checkpoint_every: int = 2,
 ) -> DataFrame:
     """PageRank of every node by power iteration; dangling nodes spread their rank evenly.
 
@@ -165,9 +166,11 @@ def pagerank(
     of both signs); the vector is renormalised in the next round.  Plain rounds
     follow, so the stopping test always measures the power iteration itself.
 
-    Each round's ranks are checkpointed (keeping their partitioning), and its
-    statistics are observed while that checkpoint is written, so a round is a
-    single pass.
+    A round's statistics are observed while its ranks are computed, so a round
+    is a single pass.  Ranks are cached, and checkpointed (keeping their
+    partitioning) every ``checkpoint_every`` rounds, which bounds both the plan
+    (each round reads the previous ranks twice) and the work a lost executor
+    causes to a few rounds.
     """
     spark = nodes.sparkSession
     ids = nodes.select("id").distinct()
@@ -189,7 +192,8 @@ def pagerank(
     scale = 1.0
     base = (1.0 - damping) / n
     since = 0
-    for _ in range(max_rounds):
+    cached: list[DataFrame] = []
+    for round_no in range(1, max_rounds + 1):
         since += 1
         current = F.col("rank") * F.lit(scale)
         contrib = (
@@ -219,8 +223,15 @@ def pagerank(
             F.sum("rank").alias("total"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dangling_mass"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
-        state = _materialize(new.drop("_old"))
-        new.unpersist()
+        cached.append(new)
+        if round_no % checkpoint_every == 0:
+            state = _materialize(new.drop("_old"))
+            for frame in cached:
+                frame.unpersist()
+            cached = []
+        else:
+            new.count()
+            state = new.drop("_old")
         stats = obs.get
         total = stats["total"] or 1.0
         scale = 1.0 / total
@@ -229,4 +240,7 @@ def pagerank(
             since = 0
         elif stats["change"] is None or stats["change"] < tolerance:
             break
-    return state.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
+    result = _materialize(state.select("id", (F.col("rank") * F.lit(scale)).alias("rank")))
+    for frame in cached:
+        frame.unpersist()
+    return result
