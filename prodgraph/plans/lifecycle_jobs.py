@@ -118,7 +118,7 @@ def write_clustered(spark: SparkSession, root: str, dt: str = DT) -> DataFrame:
     table = f"{db}.edges_by_family"
     edges = G.graph_edges(G.GraphSources.scan(spark, root, dt))
     family = F.concat(F.substring_index("v1", "_", 1), F.lit("_"), F.substring_index("v2", "_", 1))
-    clustered(spark, edges, table, {"family": family}, ("v1",))
+    clustered(spark, edges, table, {"family": family}, ("v1", "v2"))
     return spark.table(table).select(*EDGE_COLUMNS, "family")
 
 

@@ -50,8 +50,9 @@ class Layout:
 LAYOUTS: dict[str, Layout] = {
     "vertices": Layout(("type",), ("id",)),
     # Edges are partitioned by endpoint family, never by ``type``: an empty
-    # partition value would read back as NULL.
-    "edges": Layout(("family",), ("v1",)),
+    # partition value would read back as NULL.  Files are sorted by v1; v2 breaks
+    # ties so the range partitioner can split a very common v1 over many tasks.
+    "edges": Layout(("family",), ("v1", "v2")),
     "sku_concepts": Layout((), ("id",)),
     "sku_pos_tags": Layout((), ("id",)),
     "sku_segments": Layout((), ("id",)),
