@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,17 @@ def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), COUNTS_SCHEMA)
 
 
+def _publish_all(spark: SparkSession, db: str, frames: dict[str, DataFrame], dt: str) -> dict[str, int]:
+    """Write several targets of one date as concurrent Spark jobs; raise if any write failed.
+
+    The tables are independent, so their jobs share the cluster instead of
+    queueing behind each other.  All writes finish (or fail) before this returns.
+    """
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {name: pool.submit(_publish, spark, db, name, df, dt) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def load_graph(spark: SparkSession, sources: G.GraphSources, db: str, dt: str) -> DataFrame:
     """Publish one date's vertices, edges and three SKU attribute tables as snapshot ``dt``."""
     frames = {
@@ -65,7 +77,7 @@ def load_graph(spark: SparkSession, sources: G.GraphSources, db: str, dt: str) -
         "sku_pos_tags": G.sku_pos_tags(sources["sku_pos_tag"]),
         "sku_segments": G.sku_segments(sources["sku_segment"]),
     }
-    return _counts(spark, {name: _publish(spark, db, name, df, dt) for name, df in frames.items()})
+    return _counts(spark, _publish_all(spark, db, frames, dt))
 
 
 def _quarantine(spark: SparkSession, db: str, table: str, rejects: DataFrame, dt: str) -> int:
