@@ -93,3 +93,14 @@ def test_upsert_reapply_changes_nothing(spark, sf0001):
     first = lj.upsert_current_vertices(spark, sf0001)
     again = lj.upsert_current_vertices(spark, sf0001, (P.OLDEST_DT, P.PREVIOUS_DT, P.DT, P.PREVIOUS_DT))
     assert sorted(first.collect()) == sorted(again.collect())
+
+
+def test_failed_table_write_fails_the_load_and_logs_nothing(spark, sf0001):
+    db = L.create_target_database(spark, "broken")
+    sources = G.GraphSources.scan(spark, sf0001, P.DT)
+    # A parent link with a NULL child, made up for the test, makes the edge build fail.
+    bad_links = spark.createDataFrame([(None, 1, P.DT)], "son bigint, father bigint, dt string")
+    broken = G.GraphSources({**sources.frames, "concept_parent": bad_links})
+    with pytest.raises(Exception, match="NULL"):
+        L.refresh(spark, db, "graph", P.DT, lambda d: L.load_graph(spark, broken, db, d), L.GRAPH_TABLES, 14)
+    assert loadlog.last_loaded(spark, f"{db}.load_log", "graph") is None
