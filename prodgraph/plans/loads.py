@@ -89,10 +89,7 @@ def load_daily_dictionaries(
 ) -> DataFrame:
     """Publish one date's SKU word lists and word-id dictionary; bad word-id lines are quarantined."""
     words, rejects = D.word_ids(lines, dt)
-    counts = {
-        "sku_words": _publish(spark, db, "sku_words", D.sku_words(sku_word), dt),
-        "word_ids": _publish(spark, db, "word_ids", words, dt),
-    }
+    counts = _publish_all(spark, db, {"sku_words": D.sku_words(sku_word), "word_ids": words}, dt)
     _quarantine(spark, db, "word_id_rejects", rejects, dt)
     return _counts(spark, counts)
 
