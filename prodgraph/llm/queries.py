@@ -12,8 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prodgraph.llm import chat
+from prodgraph.llm import contamination as C
 from prodgraph.llm import packing as P
 from prodgraph.llm import quality as Q
+from prodgraph.llm import secret_scan as S
 from prodgraph.llm import token_files as TF
 from prodgraph.session import work_dir
 
@@ -44,3 +47,49 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     TF.write_token_files(documents(spark, root, "doc_id", "text"), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     found = TF.scan_token_files(spark, path)
     return found.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document by kind and place, and how many look live."""
+    docs = documents(spark, root, "doc_id", "source", "text")
+    found = S.secrets(docs)
+    place = lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])
+    base = F.filter("spans", lambda s: s["kind"].isin(*S.BASE_KINDS))
+    counts = [(F.size("spans") - F.size(F.array_remove("spans.kind", k))).cast("long").alias(f"n_{k}") for k in S.BASE_KINDS]
+    keyed = docs.select("doc_id", S.text_key(F.col("text")).alias("key")).join(found, "key", "left")
+    keyed = keyed.select("doc_id", F.coalesce("spans", F.array().cast(found.schema["spans"].dataType)).alias("spans"))
+    return keyed.select(
+        "doc_id",
+        *counts,
+        F.sha2(F.array_join(F.transform(base, place), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", place), ",").alias("spans"),
+        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document lie in passages of which benchmark items."""
+    docs, benchmark = documents(spark, root, "doc_id", "text"), spark.read.parquet(f"{root}/benchmark.parquet")
+    return C.overlap(docs, benchmark).select(
+        "doc_id",
+        "overlap.n_words",
+        "overlap.n_hit",
+        F.size("overlap.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("overlap.items", ","), 256).alias("items_sha256"),
+        (F.col("overlap.n_hit") > 0).alias("contaminated"),
+    )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Formats conversations, reads the examples back, and digests their turns and trained replies."""
+    read = chat.read_examples(chat.chat_examples(turns))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    trained = F.array_join("replies", "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(trained).cast("long").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
