@@ -18,6 +18,7 @@ from prodgraph.llm import packing as P
 from prodgraph.llm import quality as Q
 from prodgraph.llm import secret_scan as S
 from prodgraph.llm import token_files as TF
+from prodgraph.llm import toxicity as TX
 from prodgraph.session import work_dir
 
 
@@ -93,3 +94,15 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.sha2(trained, 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores every document for toxicity; a third of all ids is held out from learning."""
+    docs = documents(spark, root, "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("toxic").cast("int").alias("label"))
+    usable = labels.where(~held_out & F.col("label").isin(0, 1))
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(TX.MAX_FIT_DOCS)
+    model = TX.fit(docs.join(F.broadcast(chosen), "doc_id"))
+    found = TX.score(docs, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "toxicity.*")
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "sentences")
