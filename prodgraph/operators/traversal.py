@@ -14,7 +14,7 @@ from collections.abc import Sequence
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from prodgraph.session import checkpoint_dir
@@ -85,47 +85,39 @@ def depth_from_roots(nodes: DataFrame, links: DataFrame, child: str, parent: str
     return ids.join(seen, "id", "left")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its undirected connected component.
 
-    Alternating large-star and small-star rounds (Kiveris et al., "Connected
+    Alternating large-star and small-star steps (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014) contract the graph into stars
-    centred on each component's minimum in O(log^2 n) rounds.  Every step is a
-    per-node ``min`` aggregate joined back to the node's edges, so a node with
-    millions of neighbours is one partially aggregated group, never a list of
-    neighbour pairs.
+    centred on each component's minimum in O(log^2 n) rounds, and run until they
+    have.  Every step is a per-node ``min`` aggregate joined back to the node's
+    edges, so a node with millions of neighbours is one partially aggregated
+    group, never a list of neighbour pairs.
     """
-    e = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).where(F.col("u") != F.col("v"))
-    e = _materialize(e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
+
+    def ordered(a: str, b: str) -> list[Column]:
+        return [F.least(a, b).alias("u"), F.greatest(a, b).alias("v")]
 
     def both_ways(x: DataFrame) -> DataFrame:
-        return x.unionByName(x.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        return x.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))).alias("e")).select("e.*")
 
-    for _ in range(max_rounds):
+    e = _materialize(edges.where(F.col("a") != F.col("b")).select(*ordered("a", "b")).distinct())
+    while not e.isEmpty():
         # Large star: every strictly larger neighbour of u is linked to the min of u's neighbourhood.
         sym = both_ways(e)
         mins = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = (
-            sym.join(mins, "u")
-            .where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        )
-        large = _materialize(large.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
+        large = sym.where(F.col("v") > F.col("u")).join(mins, "u").select(*ordered("v", "m")).distinct()
         # Small star: u and its smaller neighbours are linked to the smallest of them.
-        sym = both_ways(large)
-        lower = sym.where(F.col("v") < F.col("u"))
-        mins = lower.groupBy("u").agg(F.min("v").alias("m"))
-        small = lower.join(mins, "u").select(F.col("v").alias("x"), "m").unionByName(
-            mins.select(F.col("u").alias("x"), "m")
-        ).where(F.col("x") != F.col("m"))
-        small = _materialize(small.select(F.least("x", "m").alias("u"), F.greatest("x", "m").alias("v")).distinct())
-        # Converged once the edges form stars: each larger end has one centre and no centre is a leaf.
-        stats = small.agg(
-            F.count(F.lit(1)).alias("edges"), F.countDistinct("v").alias("leaves")
-        ).collect()[0]
-        centres_as_leaves = small.select(F.col("u").alias("v")).distinct().join(small.select("v").distinct(), "v")
-        e = small
-        if stats["edges"] == stats["leaves"] and centres_as_leaves.isEmpty():
+        mins = large.groupBy("v").agg(F.min("u").alias("m"))
+        lower = large.join(mins, "v").select(F.col("u").alias("x"), "m")
+        linked = lower.unionByName(mins.select(F.col("v").alias("x"), "m")).where(F.col("x") != F.col("m"))
+        e = _materialize(linked.select(*ordered("x", "m")).distinct())
+        # Done once the edges form stars: no node has two centres, or both a centre and leaves.
+        ends = both_ways(e).groupBy("u").agg(
+            F.count_if(F.col("v") < F.col("u")).alias("centres"), F.count_if(F.col("v") > F.col("u")).alias("leaves")
+        )
+        if ends.where((F.col("centres") > 1) | ((F.col("centres") == 1) & (F.col("leaves") > 0))).isEmpty():
             break
     parent = e.select(F.col("v").alias("id"), F.col("u").alias("component"))
     ids = nodes.select("id").distinct()
