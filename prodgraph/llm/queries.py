@@ -17,6 +17,7 @@ from prodgraph.llm import contamination as C
 from prodgraph.llm import packing as P
 from prodgraph.llm import quality as Q
 from prodgraph.llm import secret_scan as S
+from prodgraph.llm import shingle_join as J
 from prodgraph.llm import token_files as TF
 from prodgraph.llm import toxicity as TX
 from prodgraph.session import work_dir
@@ -106,3 +107,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = TX.fit(docs.join(F.broadcast(chosen), "doc_id"))
     found = TX.score(docs, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "toxicity.*")
     return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "sentences")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's number of shingles and the smallest id among its near duplicates."""
+    return J.components(documents(spark, root, "doc_id", "text"))
