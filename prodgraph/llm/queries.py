@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from prodgraph.llm import chat
 from prodgraph.llm import contamination as C
+from prodgraph.llm import licences as L
 from prodgraph.llm import packing as P
 from prodgraph.llm import quality as Q
 from prodgraph.llm import secret_scan as S
@@ -112,3 +113,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's number of shingles and the smallest id among its near duplicates."""
     return J.components(documents(spark, root, "doc_id", "text"))
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The licence family of every paragraph of the documents that states one."""
+    return L.licences(documents(spark, root, "doc_id", "text"))
