@@ -18,6 +18,7 @@ from prodgraph.llm import licences as L
 from prodgraph.llm import packing as P
 from prodgraph.llm import quality as Q
 from prodgraph.llm import secret_scan as S
+from prodgraph.llm import repeats as R
 from prodgraph.llm import shingle_join as J
 from prodgraph.llm import token_files as TF
 from prodgraph.llm import toxicity as TX
@@ -118,3 +119,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """The licence family of every paragraph of the documents that states one."""
     return L.licences(documents(spark, root, "doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, by document."""
+    return R.repeated_passages(documents(spark, root, "doc_id", "text"))
