@@ -154,9 +154,13 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> tuple[np.nd
     Each different unit of the texts is encoded once and its ids are copied to
     wherever it stands, which gives the ids of encoding the whole text.
     """
-    offsets, data = text_buffers(texts)
-    data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
-    cuts, first = text_units(offsets, data)
+    bounds, data = text_buffers(texts)
+    cuts, first = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+    for low, offsets, part in chunks(texts):
+        at, owner = text_units(offsets, part)
+        first.append(owner[1:] + first[-1][-1])
+        cuts.append(at[:-1] + bounds[low])
+    cuts, first = np.append(np.concatenate(cuts), bounds[-1]), np.concatenate(first)
     units = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
     distinct = units.dictionary.to_pylist()
     encoded = [unit_ids(distinct[i : i + GROUP_UNITS], tokenizer) for i in range(0, len(distinct), GROUP_UNITS)]
