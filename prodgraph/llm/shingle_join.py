@@ -169,7 +169,9 @@ def classes(texts: DataFrame) -> DataFrame:
     rarest = F.slice("shared", F.lit(1), F.size("shared") - least + 1)
     keys = sets.where(F.size("shared") >= least).select("id", F.explode(rarest).alias("key")).select("id", "key.shingle")
     edges = keys.withColumn("first", F.min("id").over(by_shingle)).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    edges = edges.distinct()
+    path = work_dir(texts.sparkSession, "candidates")
+    edges.distinct().write.parquet(path)
+    edges = texts.sparkSession.read.parquet(path)
     nodes = edges.select(F.explode(F.array("a", "b")).alias("id"))
     return connected_components(nodes, edges).withColumnRenamed("component", "class")
 
