@@ -59,7 +59,8 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             values = np.concatenate([values, more[np.isin(ends_at, first[short])]])
             text = np.concatenate([text, short])
         values = (values >> np.uint64(1)).view(np.int64)
-        order = np.lexsort((values, text))
+        order = np.argsort(values)
+        order = order[np.argsort(text[order].astype(np.min_scalar_type(len(first))), kind="stable")]
         text, values = text[order], values[order]
         new = np.ones(len(text), bool)
         new[1:] = (text[1:] != text[:-1]) | (values[1:] != values[:-1])
