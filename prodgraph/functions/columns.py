@@ -78,11 +78,13 @@ def string_bag(fields: Mapping[str, Column | str]) -> Column:
 def map_to_json(m: Column | str, empty: str = "NULL") -> Column:
     """A map as compact JSON with keys in code-point order; ``empty`` for a NULL or empty map.
 
-    Keys are sorted by sorting the map's entries (keys are unique, so the order is
-    the key order); ``to_json`` escapes strings and writes numbers unquoted.
+    Values may be of any type.  Of a key that a parsed text repeats, the last value
+    counts.  ``to_json`` escapes strings and writes numbers unquoted.
     """
     mc = _col(m)
-    ordered = F.map_from_entries(F.array_sort(F.map_entries(mc)))
+    keys = F.array_sort(F.array_distinct(F.map_keys(mc)))
+    last = lambda k: F.element_at(F.filter(F.map_entries(mc), lambda e: e["key"] == k), -1)["value"]
+    ordered = F.map_from_arrays(keys, F.transform(keys, last))
     return F.when(F.coalesce(F.size(mc), F.lit(-1)) > 0, F.to_json(ordered)).otherwise(F.lit(empty))
 
 

@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on the Naive Bayes model (labels x hashed features x 8 bytes), which
-# every task holds while predicting.
-MAX_MODEL_BYTES = 32 * 1024 * 1024
-
-
-def _feature_count(labels: int, wanted: int = 1 << 16) -> int:
-    n = wanted
-    while n > 1024 and labels * n * 8 > MAX_MODEL_BYTES:
-        n //= 2
-    return n
+# Hashed features of the Naive Bayes model, which takes 8 bytes for each of them and label.
+FEATURES = 1 << 15
 
 
 def train_main_product_classifier(train: DataFrame, text: str = "sku_name", label: str = "main_product_name"):
@@ -27,23 +19,22 @@ def train_main_product_classifier(train: DataFrame, text: str = "sku_name", labe
     which keeps a very common label from absorbing the predictions.
 
     Training is two distributed aggregations (label indexing and per-label
-    feature sums).  The hashed feature space shrinks with the number of labels
-    so the model stays under ``MAX_MODEL_BYTES``.
+    feature sums).  Rows to predict need no ``label``: the returned model leaves
+    the label indexing out.
     """
-    labels = train.select(label).distinct().count()
     stages = [
         StringIndexer(inputCol=label, outputCol="_label", handleInvalid="skip"),
         RegexTokenizer(inputCol=text, outputCol="_words", pattern=r"\s+", toLowercase=True),
         NGram(n=2, inputCol="_words", outputCol="_pairs"),
         SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
-        HashingTF(inputCol="_terms", outputCol="_features", numFeatures=_feature_count(labels)),
+        HashingTF(inputCol="_terms", outputCol="_features", numFeatures=FEATURES),
         NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=1.0, modelType="complement"),
     ]
     model = Pipeline(stages=stages).fit(train)
     to_label = IndexToString(
         inputCol="prediction", outputCol="predicted", labels=model.stages[0].labelsArray[0]
     )
-    return model, to_label
+    return PipelineModel(model.stages[1:]), to_label
 
 
 def predict_main_product(model, to_label, rows: DataFrame, key: str = "item_sku_id") -> DataFrame:
@@ -60,15 +51,17 @@ def main_product_classifier(sku_concept: DataFrame) -> DataFrame:
 
 
 def suggest_entity_concepts(
-    sku_entity: DataFrame, sku_attribute: DataFrame, concept_weight: DataFrame, per_category: int = 20, k: int = 5
+    sku_entity: DataFrame, sku_attribute: DataFrame, concept_weight: DataFrame, k: int = 5
 ) -> DataFrame:
     """Concepts an entity lacks but that entities of the same product categories carry.
 
-    An entity's categories are the third-level categories of its SKUs.  Per
-    category, the ``per_category`` concepts carried by the most of its entities
-    are candidates; an entity's candidate score is the best share of entities in
-    one of its categories carrying the concept.  Existing links are excluded and
-    the ``k`` best suggestions per entity are kept (ties to the smaller concept).
+    An entity's categories are the third-level categories of its SKUs.  A
+    concept's score for an entity is the best share of entities in one of its
+    categories carrying the concept.  Existing links are excluded and the ``k``
+    best suggestions per entity are kept (ties to the smaller concept).
+
+    An entity with m links needs only the m + k most carried concepts of each
+    category: at most m of them are links, so k new ones are among them.
     """
     entity_cat = (
         sku_entity.select("item_sku_id", "entity_id")
@@ -87,9 +80,12 @@ def suggest_entity_concepts(
         .withColumn("share", F.col("carriers") / F.col("members"))
     )
     by_support = Window.partitionBy("cid3").orderBy(F.col("share").desc(), F.col("concept").asc())
-    top = support.withColumn("_r", F.row_number().over(by_support)).where(F.col("_r") <= per_category)
+    ranked = support.select("cid3", "concept", "share", F.row_number().over(by_support).alias("_r"))
+    known = links.groupBy("entity").agg(F.count(F.lit(1)).alias("_m"))
+    needed = entity_cat.join(known, "entity", "left").withColumn("_m", F.coalesce("_m", F.lit(0)) + k)
     candidates = (
-        entity_cat.join(top.select("cid3", "concept", "share"), "cid3")
+        needed.join(ranked, "cid3")
+        .where(F.col("_r") <= F.col("_m"))
         .join(links, ["entity", "concept"], "left_anti")
         .groupBy("entity", "concept")
         .agg(F.max("share").alias("score"))

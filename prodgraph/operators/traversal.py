@@ -9,9 +9,9 @@ query plans from growing with the number of rounds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+import itertools
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
@@ -26,7 +26,7 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 
 def reachability(
-    links: DataFrame, src: str, dst: str, groups: Sequence[str] = (), max_rounds: int = 10_000
+    links: DataFrame, src: str, dst: str, groups: Sequence[str] = ()
 ) -> DataFrame:
     """All ``(groups, start, end, distance)`` with a path of one or more links, shortest distance.
 
@@ -43,7 +43,7 @@ def reachability(
     frontier = reach
     # Edge columns renamed so that joins with the frontier never resolve ambiguously.
     hop = edges.select(*[F.col(c).alias(f"_e_{c}") for c in g], "_a", "_b")
-    for depth in range(2, max_rounds + 1):
+    for depth in itertools.count(2):
         cond = F.col("end") == F.col("_a")
         for c in g:
             cond = cond & (F.col(c) == F.col(f"_e_{c}"))
@@ -140,7 +140,6 @@ def pagerank(
     links: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-5,
-    max_rounds: int = 500,
     extrapolate_every: int = 10,
     checkpoint_every: int = 2,
 ) -> DataFrame:
@@ -164,14 +163,12 @@ def pagerank(
     (each round reads the previous ranks twice) and the work a lost executor
     causes to a few rounds.
     """
-    spark = nodes.sparkSession
     ids = nodes.select("id").distinct()
     out_deg = links.groupBy("src").agg((F.lit(1.0) / F.count(F.lit(1))).alias("share"))
     weighted = _materialize(links.join(out_deg, "src"))
-    # Partitions sized from the link count (at most the session's shuffle
-    # partitions), shared by links and ranks so each round joins them in place.
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, min(limit, -(-weighted.count() // LINKS_PER_PARTITION)))
+    # Partitions sized from the link count, shared by links and ranks so each
+    # round joins them in place.
+    parts = max(1, -(-weighted.count() // LINKS_PER_PARTITION))
     weighted = _materialize(weighted.repartition(parts, "src"))
     state = ids.join(out_deg.select(F.col("src").alias("id"), F.lit(False).alias("_has_out")), "id", "left")
     state = _materialize(state.select("id", F.col("_has_out").isNull().alias("dangling")).repartition(parts, "id"))
@@ -185,7 +182,7 @@ def pagerank(
     base = (1.0 - damping) / n
     since = 0
     cached: list[DataFrame] = []
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         since += 1
         current = F.col("rank") * F.lit(scale)
         contrib = (

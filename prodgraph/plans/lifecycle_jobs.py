@@ -34,53 +34,61 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_lines")
 
 
-def load_graph(spark: SparkSession, root: str, dt: str = DT) -> DataFrame:
+def _database(spark: SparkSession, name: str, target: str | None) -> str:
+    """The named target database, created if missing, or a fresh one when none is named."""
+    if target is None:
+        return L.create_target_database(spark, name)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {target}")
+    return target
+
+
+def load_graph(spark: SparkSession, root: str, dt: str = DT, target: str | None = None) -> DataFrame:
     """Publish one date's graph; one row per target table with the rows written."""
-    db = L.create_target_database(spark, "graph")
+    db = _database(spark, "graph", target)
     return L.load_graph(spark, G.GraphSources.scan(spark, root, dt), db, dt)
 
 
-def load_daily_dictionaries(spark: SparkSession, root: str, dt: str = DT) -> DataFrame:
+def load_daily_dictionaries(spark: SparkSession, root: str, dt: str = DT, target: str | None = None) -> DataFrame:
     """Publish one date's SKU word lists and word ids."""
-    db = L.create_target_database(spark, "daily")
+    db = _database(spark, "daily", target)
     return L.load_daily_dictionaries(spark, scan_snapshot(spark, root, "sku_word", dt), _lines(spark, root), db, dt)
 
 
-def load_weekly_dictionaries(spark: SparkSession, root: str, date: str = WEEK) -> DataFrame:
+def load_weekly_dictionaries(spark: SparkSession, root: str, date: str = WEEK, target: str | None = None) -> DataFrame:
     """Publish one week's similar words."""
-    db = L.create_target_database(spark, "weekly")
+    db = _database(spark, "weekly", target)
     return L.load_weekly_dictionaries(spark, _lines(spark, root), db, date)
 
 
-def load_word_relations(spark: SparkSession, root: str, version: str = VERSION) -> DataFrame:
+def load_word_relations(spark: SparkSession, root: str, version: str = VERSION, target: str | None = None) -> DataFrame:
     """Publish one version's word relations; one row per relation with the rows written."""
-    db = L.create_target_database(spark, "relations")
+    db = _database(spark, "relations", target)
     return L.load_word_relations(spark, _lines(spark, root), db, version)
 
 
 def refresh_graph_snapshot(
-    spark: SparkSession, root: str, ready_dates: Sequence[str] = GRAPH_READY_DATES
+    spark: SparkSession, root: str, ready_dates: Sequence[str] = GRAPH_READY_DATES, target: str | None = None
 ) -> DataFrame:
     """The graph refresh cycle over a list of ready dates, from empty targets and log."""
-    db = L.create_target_database(spark, "graph_refresh")
+    db = _database(spark, "graph_refresh", target)
     return L.refresh_graph_snapshots(spark, root, db, ready_dates, keep_days=14)
 
 
 def refresh_daily_dictionaries(
-    spark: SparkSession, root: str, run_dates: Sequence[str] = DAILY_RUN_DATES
+    spark: SparkSession, root: str, run_dates: Sequence[str] = DAILY_RUN_DATES, target: str | None = None
 ) -> DataFrame:
     """The daily dictionary track over a list of run dates."""
-    db = L.create_target_database(spark, "daily_refresh")
+    db = _database(spark, "daily_refresh", target)
     return L.refresh_daily(
         spark, lambda d: scan_snapshot(spark, root, "sku_word", d), _lines(spark, root), db, run_dates
     )
 
 
 def refresh_weekly_dictionaries(
-    spark: SparkSession, root: str, marker_dates: Sequence[str] = WEEKLY_MARKER_DATES
+    spark: SparkSession, root: str, marker_dates: Sequence[str] = WEEKLY_MARKER_DATES, target: str | None = None
 ) -> DataFrame:
     """The weekly dictionary track over a list of marker dates."""
-    db = L.create_target_database(spark, "weekly_refresh")
+    db = _database(spark, "weekly_refresh", target)
     return L.refresh_weekly(spark, _lines(spark, root), db, marker_dates)
 
 

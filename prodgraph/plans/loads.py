@@ -174,19 +174,19 @@ def load_incremental(
 def remaining_snapshots(
     spark: SparkSession, db: str, dataset: str, tables: Sequence[str], keep_days: int
 ) -> DataFrame:
-    """Rows per table and live snapshot date; a logged date with no rows reports 0."""
+    """Rows per table and snapshot date that any table holds; a live logged date with no rows reports 0."""
     log = f"{db}.load_log"
     dates = loadlog.logged_dates(spark, log, dataset)
     if not dates:
         return spark.createDataFrame([], SNAPSHOT_COUNTS_SCHEMA)
     cutoff = _dt.date.fromisoformat(expiry_cutoff(dates[-1], keep_days))
-    live = [d for d in dates if d > cutoff]
     found: dict[tuple[str, _dt.date], int] = {}
     for t in tables:
         if not spark.catalog.tableExists(f"{db}.{t}"):
             continue
         for r in spark.table(f"{db}.{t}").groupBy("snapshot_date").count().collect():
             found[(t, r[0])] = int(r[1])
+    live = sorted({d for d in dates if d > cutoff} | {d for _, d in found})
     rows = [(t, d, found.get((t, d), 0)) for t in tables for d in live]
     return spark.createDataFrame(rows, SNAPSHOT_COUNTS_SCHEMA)
 

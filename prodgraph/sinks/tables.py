@@ -32,12 +32,16 @@ def table_exists(spark: SparkSession, table: str) -> bool:
 def create_table(
     spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str]
 ) -> None:
-    """``CREATE TABLE IF NOT EXISTS`` for a Parquet table partitioned by the given columns (last)."""
+    """``CREATE TABLE IF NOT EXISTS`` for a Parquet table partitioned by the given columns (last).
+
+    Overwriting is static whatever the session says, so replacing a date also drops
+    the sub-partitions that its new rows lack.
+    """
     data = [f for f in schema.fields if f.name not in partition_by]
     parts = [schema[p] for p in partition_by]
     cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in data + parts)
     spec = f" PARTITIONED BY ({', '.join(_quote(p) for p in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet{spec}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet OPTIONS ('partitionOverwriteMode' = 'static'){spec}")
 
 
 def cluster(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:

@@ -15,6 +15,8 @@ Field splitting uses ``split`` on a tab, never the CSV reader, which would treat
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -51,11 +53,17 @@ def read_text_feed(spark: SparkSession, root: str, pattern: str = "*/*/*/*") ->
     return raw.select(relative_path(F.col("file_path"), base).alias("path"), "modified_ts", "line")
 
 
+STORE = r"\A[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+
+
 def relative_path(file_path: Column, base: str) -> Column:
-    """A file URI made relative to ``base`` and percent-decoded (``+`` protected first)."""
+    """A file URI made relative to ``base`` and percent-decoded (``+`` protected first).
+
+    Scheme and authority are left out of both, so ``base`` may name them or not.
+    """
     decoded = F.url_decode(F.regexp_replace(file_path, r"\+", "%2B"))
-    no_scheme = F.regexp_replace(decoded, r"\A[a-zA-Z]+:(//)?", "")
-    base_plain = base.split(":", 1)[1].lstrip("/") if ":" in base.split("/", 1)[0] else base.lstrip("/")
+    no_scheme = F.regexp_replace(decoded, STORE, "")
+    base_plain = re.sub(STORE, "", base).strip("/")
     return F.regexp_replace(F.regexp_replace(no_scheme, r"\A/+", ""), r"\A\Q" + base_plain + r"\E/", "")
 
 
@@ -121,7 +129,5 @@ def with_path_labels(lines: DataFrame) -> DataFrame:
 
 def relation_lines(lines: DataFrame, version: str | None = None) -> DataFrame:
     """Relation feed lines labelled with version and category, for one version or all."""
-    rel = with_path_labels(lines.where(F.col("path").startswith("relation/")))
-    if version is not None:
-        rel = rel.where(F.col("product_version") == F.lit(version))
-    return rel
+    prefix = "relation/" if version is None else f"relation/version={version}/"
+    return with_path_labels(lines.where(F.col("path").startswith(prefix)))
