@@ -7,7 +7,7 @@ empty ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 CHUNK_BYTES = 1 << 20
 GROUP_UNITS = 2000
+SLICE_BYTES = 8 << 20
 MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)  # the splitmix64 constants
 
 
@@ -55,6 +56,13 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.n
         low = high
 
 
+def slices(batches: Iterable[pa.RecordBatch], column: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``size`` bytes of text each."""
+    for batch in batches:
+        for low, offsets, _ in chunks(batch.column(column), size):
+            yield batch.slice(low, len(offsets) - 1)
+
+
 def runs(member: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of true bytes inside each text: ``(starts, ends, first run of each text)``."""
     starts, ends = member.copy(), member.copy()

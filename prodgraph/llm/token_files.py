@@ -152,7 +152,7 @@ def write_token_files(
             held.clear()
             return pa.RecordBatch.from_pydict({"shard": [number], "n_ids": [len(ids)], "content": [write_shard(keys, sizes, ids)]})
 
-        for batch in batches:
+        for batch in T.slices(batches, 1):
             keys = batch.column(0).fill_null(NO_KEY).to_numpy(zero_copy_only=False)
             bounds, ids = T.token_ids(batch.column(1), tokens, end_id)
             low = 0
