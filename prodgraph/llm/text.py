@@ -7,14 +7,20 @@ empty ones.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+
 CHUNK_BYTES = 1 << 20
 GROUP_UNITS = 2000
+PLAIN_LETTERS = "".join(chr(c) for c in range(0x41, 0x100) if chr(c).isalpha() and c not in (0xAA, 0xB5, 0xBA))
+IDS = pa.large_list(pa.uint32())
 SLICE_BYTES = 8 << 20
 MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)  # the splitmix64 constants
 
@@ -146,14 +152,27 @@ def text_units(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.append(cuts, n), np.searchsorted(cuts, offsets)
 
 
-def unit_ids(units: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """``(number of ids of each unit, all ids)``."""
-    (found,) = tokenizer.encode_batch_fast([units], is_pretokenized=True, add_special_tokens=False)
-    owners, ids = found.word_ids, found.ids
-    if None in owners:  # special tokens written out in a text have no owner
-        each = [x.ids for x in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-        owners, ids = [i for i, x in enumerate(each) for _ in x], [i for x in each for i in x]
-    return np.bincount(np.asarray(owners, np.int64), minlength=len(units)), np.asarray(ids, np.uint32)
+def spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model behind a byte-level ``tokenizer`` spells a space and each plain letter."""
+    table = {}
+    for letter in PLAIN_LETTERS + " ":
+        plain = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        table[ord(letter)] = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(plain))
+    return table
+
+
+def unit_ids(units: pa.Array, tokenizer: Tokenizer, spelt: dict[int, str]) -> list[list[int]]:
+    """The ids of each unit.  Words of plain letters go straight to the model, others through every step."""
+    plain = pc.match_substring_regex(units, f"^ ?[{PLAIN_LETTERS}]+$")
+    words = "\n".join(units.filter(plain).to_pylist()).translate(spelt).split("\n")
+    found, model = [[]] * len(units), tokenizer.model
+    plain = plain.to_numpy(zero_copy_only=False)
+    for i, word in zip(np.flatnonzero(plain).tolist(), words):
+        found[i] = [token.id for token in model.tokenize(word)]
+    others = np.flatnonzero(~plain)
+    for i, unit in zip(others.tolist(), tokenizer.encode_batch_fast(units.take(pa.array(others)).to_pylist(), add_special_tokens=False)):
+        found[i] = unit.ids
+    return found
 
 
 def token_ids(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -170,11 +189,10 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> tuple[np.nd
         cuts.append(at[:-1] + bounds[low])
     cuts, first = np.append(np.concatenate(cuts), bounds[-1]), np.concatenate(first)
     units = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-    distinct = units.dictionary.to_pylist()
-    encoded = [unit_ids(distinct[i : i + GROUP_UNITS], tokenizer) for i in range(0, len(distinct), GROUP_UNITS)]
-    sizes = np.concatenate([np.zeros(0, np.int64), *(sizes for sizes, _ in encoded)])
-    ids = np.concatenate([np.zeros(0, np.uint32), *(ids for _, ids in encoded)])
-    known = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), pa.array(ids))
+    distinct, spelt = units.dictionary, spelling(tokenizer)
+    groups = (unit_ids(distinct[i : i + GROUP_UNITS], tokenizer, spelt) for i in range(0, len(distinct), GROUP_UNITS))
+    known = pa.concat_arrays([pa.array([], IDS), *(pa.array(group, IDS) for group in groups)])
+    sizes = known.value_lengths().to_numpy()
     codes = units.indices
     ids = known.take(codes).flatten().to_numpy()
     ends = np.concatenate([[0], np.cumsum(sizes[codes.to_numpy()])])[first]
