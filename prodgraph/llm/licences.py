@@ -8,6 +8,11 @@ counts once the paragraph also shares enough words with a notice of its family.
 
 from __future__ import annotations
 
+import functools
+import itertools
+import math
+import re
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
@@ -79,23 +84,51 @@ def paragraphs(docs: DataFrame, text: str) -> DataFrame:
     return lines.where(F.trim("line") != "")
 
 
+def anchors() -> list[str]:
+    """Words of which a paragraph holds at least one if it is similar enough to any notice.
+
+    A paragraph may lack so many of a notice's words and no more, so it can't lack
+    one word more than that.  Long words are taken, as few other texts hold them.
+    """
+    chosen = set()
+    for notice in itertools.chain(*NOTICES.values()):
+        distinct = sorted(set(re.findall("[a-z]+", notice.lower())), key=lambda w: (-len(w), w))
+        chosen.update(distinct[: len(distinct) - math.ceil(LEAST_SIMILARITY * len(distinct)) + 1])
+    return sorted(w for w in chosen if not any(other in w for other in chosen - {w}))
+
+
+def computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``rows`` with more columns, each worked out once for a row however often it is used later."""
+    for name, column in columns.items():
+        rows = rows.select("*", F.explode(F.array(column)).alias(name))
+    return rows
+
+
+def mentioning(rows: DataFrame, text: str) -> DataFrame:
+    """The rows whose ``text`` holds any of the anchors."""
+    found = functools.reduce(Column.__or__, (F.contains(F.col("lowered"), F.lit(w)) for w in anchors()))
+    return computed(rows, lowered=F.lower(text)).where(found).drop("lowered")
+
+
 def train(docs: DataFrame, text: str = "text") -> tuple[dict[str, list[float]], list[float], list[str], float]:
     """``(weights by n-gram, biases, families, least probability)``.
 
-    The unknown class comes from at most ``MAX_UNKNOWN`` paragraphs, those with
-    the lowest hashes, that share few words with any notice.  Half of them set the
-    least probability: above what any of these reaches for a family.
+    The unknown class comes from the ``MAX_UNKNOWN`` paragraphs with the lowest
+    hashes of text and place, without those that hold a long word of any notice.
+    Half of them set the least probability: above what any of these reaches for a
+    family.
     """
     spark = docs.sparkSession
     families = [*sorted(NOTICES), UNKNOWN]
     notices = [(float(families.index(f)), n, True) for f, texts in NOTICES.items() for n in texts]
     legal = {w for _, n, _ in notices for w in n.lower().replace(",", "").split() if len(w) > 6}
-    lines = paragraphs(docs.select(F.col(f"`{text}`").alias("text")), "text").select(F.substring("line", 1, 2_000).alias("line"))
-    plain = lines.where(~F.arrays_overlap(words(F.col("line")), F.array(*map(F.lit, sorted(legal)))))
-    sample = plain.orderBy(F.xxhash64("line"), "line").limit(MAX_UNKNOWN).withColumn("fit", F.xxhash64("line", F.lit(1)) % 2 == 0)
+    hashed = docs.select(F.col(f"`{text}`").alias("text"), F.xxhash64(F.col(f"`{text}`")).alias("hash"))
+    lines = paragraphs(hashed, "text").select(F.xxhash64("hash", "paragraph").alias("hash"), F.substring("line", 1, 2_000).alias("line"))
+    lowest = lines.orderBy("hash", "line").limit(MAX_UNKNOWN).select("line", (F.col("hash") % 2 == 0).alias("fit"))
+    sample = lowest.where(~F.arrays_overlap(words(F.col("line")), F.array(*map(F.lit, sorted(legal)))))
     known = spark.createDataFrame(notices, "label double, line string, fit boolean")
     rows = known.unionByName(sample.select(F.lit(float(len(families) - 1)).alias("label"), "line", "fit"))
-    rows = rows.select("label", "fit", ngrams(words(F.col("line"))).alias("ngrams")).cache()
+    rows = rows.select("label", "fit", ngrams(words(F.col("line"))).alias("ngrams")).coalesce(1).cache()
     vocabulary = CountVectorizer(inputCol="ngrams", outputCol="features", binary=True, vocabSize=1 << 16).fit(known.select(ngrams(words(F.col("line"))).alias("ngrams")))
     weighed = rows.withColumn("weight", F.when(F.col("label") < len(families) - 1, 20.0).otherwise(1.0))
     model = LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-4, elasticNetParam=0.5, maxIter=40).fit(
@@ -116,10 +149,11 @@ def train(docs: DataFrame, text: str = "text") -> tuple[dict[str, list[float]],
 
 def probabilities(grams: Column, weights: dict[str, list[float]], biases: list[float]) -> Column:
     """The probability of each class."""
-    table = F.create_map(*(F.lit(x) if isinstance(x, str) else F.array(*map(F.lit, x)) for item in weights.items() for x in item))
-    picked = F.filter(grams, lambda g: g.isin(list(weights)))
-    add = lambda done, g: F.zip_with(done, F.element_at(table, g), lambda a, b: a + b)
-    odds = F.transform(F.aggregate(picked, F.array(*map(F.lit, biases)), add), F.exp)
+    vector = lambda numbers: f"array({', '.join(f'double({x!r})' for x in numbers)})"
+    table = F.expr(f"map({', '.join(f'{gram!r}, {vector(x)}' for gram, x in weights.items())})")
+    found = F.filter(F.transform(grams, lambda g: F.element_at(table, g)), F.isnotnull)
+    add = lambda done, x: F.zip_with(done, x, lambda a, b: a + b)
+    odds = F.transform(F.aggregate(found, F.expr(vector(biases)), add), F.exp)
     return F.aggregate(odds, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(odds, lambda o: o / total))
 
 
@@ -133,12 +167,12 @@ def licences(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     weights, biases, families, least = train(docs, text)
     renamed = docs.select(F.struct(*(f"`{c}`" for c in docs.columns if c != text)).alias("rest"), F.col(f"`{text}`").alias("text"))
-    cues = [g for g, w in weights.items() if " " not in g and max(w[:-1]) > w[-1]]
-    lines = paragraphs(renamed, "text").withColumn("words", words(F.col("line")))
-    scored = lines.where(F.exists("words", lambda w: w.isin(cues))).withColumn("p", probabilities(ngrams(F.col("words")), weights, biases))
+    lines = computed(mentioning(paragraphs(renamed, "text"), "line"), words=words(F.col("line")))
+    share = lambda notice: F.size(F.array_intersect("words", words(F.lit(notice)))) / F.size(F.array_distinct(words(F.lit(notice))))
+    similar = computed(lines, shares=F.create_map(*(x for f, n in NOTICES.items() for x in (F.lit(f), F.array_max(F.array(*map(share, n)))))))
+    similar = similar.where(F.array_max(F.map_values("shares")) >= LEAST_SIMILARITY)
+    scored = computed(similar, p=probabilities(ngrams(F.col("words")), weights, biases))
     best = scored.withColumn("probability", F.array_max(F.slice("p", 1, len(families) - 1)))
     named = best.where(F.col("probability") > least).withColumn("family", F.element_at(F.array(*map(F.lit, families)), F.array_position("p", F.col("probability")).cast("int")))
-    share = lambda notice: F.size(F.array_intersect("words", words(F.lit(notice)))) / F.size(F.array_distinct(words(F.lit(notice))))
-    similarity = F.coalesce(*(F.when(F.col("family") == f, F.array_max(F.array(*map(share, n)))) for f, n in NOTICES.items()))
-    confirmed = named.withColumn("similarity", similarity).where(F.col("similarity") >= LEAST_SIMILARITY)
+    confirmed = named.withColumn("similarity", F.element_at("shares", F.col("family"))).where(F.col("similarity") >= LEAST_SIMILARITY)
     return confirmed.select("rest.*", "paragraph", "family", "probability", "similarity")
