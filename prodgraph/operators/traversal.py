@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from prodgraph.session import checkpoint_dir
 
 
+MERGE_ROUNDS = 16
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -51,11 +54,32 @@ def reachability(
         fresh = _materialize(step.join(reach, [*g, "start", "end"], "left_anti").withColumn("distance", F.lit(depth)))
         if fresh.isEmpty():
             break
-        reach = _materialize(reach.unionByName(fresh))
+        reach = reach.unionByName(fresh)
+        if depth % MERGE_ROUNDS == 0:  # keeps plans short on long chains
+            reach = _materialize(reach)
         frontier = fresh
     return reach
 
 
+def cycle_links(links: DataFrame, src: str, dst: str) -> DataFrame:
+    """The distinct ``(src, dst)`` links that may lie on a cycle.
+
+    Links from a node that none leads to, and links to a node that none leaves,
+    go round by round until all that remain lie on cycles or between them.
+    """
+    kept = _materialize(links.select(src, dst).distinct())
+    before = kept.count()
+    while before:
+        entered = kept.select(F.col(dst).alias(src)).distinct()
+        left = kept.select(F.col(src).alias(dst)).distinct()
+        kept = _materialize(kept.join(entered, src, "left_semi").join(left, dst, "left_semi").select(src, dst))
+        after = kept.count()
+        if after == before:
+            break
+        before = after
+    return kept
+
+
 def depth_from_roots(nodes: DataFrame, links: DataFrame, child: str, parent: str) -> DataFrame:
     """Fewest links from each node up to a root, and that root (ties to the smaller root id).
 

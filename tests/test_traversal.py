@@ -36,6 +36,18 @@ def test_reachability_on_cycles_and_self_links(spark):
     assert got[(1, 1)] == 3 and got[(4, 4)] == 1 and got[(5, 3)] == 3 and (4, 1) not in got
 
 
+def test_cycle_links_drop_what_leads_in_or_out(spark):
+    links = [(0, 1), (1, 2), (2, 3), (3, 2), (3, 4), (4, 5), (6, 6), (7, 8), (2, 3), (None, 2)]
+    got = T.cycle_links(spark.createDataFrame(links, "a int, b int"), "a", "b")
+    assert sorted(map(tuple, got.collect())) == [(2, 3), (3, 2), (6, 6)]
+
+
+def test_reachability_on_a_long_chain(spark):
+    links = spark.range(20).selectExpr("id AS a", "id + 1 AS b")
+    got = T.reachability(links, "a", "b").collect()
+    assert len(got) == 210 and all(r["distance"] == r["end"] - r["start"] for r in got)
+
+
 def _union_find(nodes, edges):
     parent = {n: n for n in nodes}
 
