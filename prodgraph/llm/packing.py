@@ -37,10 +37,10 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     fields = [*docs.schema.fields[:-1], *StructType.fromDDL(PLACE).fields]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, place = Tokenizer.from_str(model), 0
+        encode_texts, place = T.encoder(model), 0
         part = TaskContext.get().partitionId()
         for batch in T.slices(batches, -1):
-            bounds, ids = T.token_ids(batch.columns[-1], tokens, end_id)
+            bounds, ids = encode_texts(batch.columns[-1], end_id)
             parts = pa.array(np.full(len(batch), part, np.int32))
             columns = [*batch.columns[:-1], parts, pa.array(place + bounds[:-1]), T.binaries(bounds * 4, ids)]
             yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])

@@ -7,6 +7,7 @@ empty ones.
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterable, Iterator
 
@@ -20,6 +21,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
 CHUNK_BYTES = 1 << 20
 GROUP_UNITS = 2000
 PLAIN_LETTERS = "".join(chr(c) for c in range(0x41, 0x100) if chr(c).isalpha() and c not in (0xAA, 0xB5, 0xBA))
+KNOWN_UNITS = 1 << 20
 IDS = pa.large_list(pa.uint32())
 SLICE_BYTES = 8 << 20
 MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)  # the splitmix64 constants
@@ -175,33 +177,59 @@ def unit_ids(units: pa.Array, tokenizer: Tokenizer, spelt: dict[int, str]) -> li
     return found
 
 
-def token_ids(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of whole texts, each followed by ``end_id``: ``(offsets, uint32 ids)``.
+class Encoder:
+    """Token ids of whole texts.
 
     Each different unit of the texts is encoded once and its ids are copied to
-    wherever it stands, which gives the ids of encoding the whole text.
+    wherever it stands, which gives the ids of encoding the whole text.  Up to
+    ``KNOWN_UNITS`` units are remembered from one call to the next.
     """
-    bounds, data = text_buffers(texts)
-    cuts, first = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
-    for low, offsets, part in chunks(texts):
-        at, owner = text_units(offsets, part)
-        first.append(owner[1:] + first[-1][-1])
-        cuts.append(at[:-1] + bounds[low])
-    cuts, first = np.append(np.concatenate(cuts), bounds[-1]), np.concatenate(first)
-    units = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-    distinct, spelt = units.dictionary, spelling(tokenizer)
-    groups = (unit_ids(distinct[i : i + GROUP_UNITS], tokenizer, spelt) for i in range(0, len(distinct), GROUP_UNITS))
-    known = pa.concat_arrays([pa.array([], IDS), *(pa.array(group, IDS) for group in groups)])
-    sizes = known.value_lengths().to_numpy()
-    codes = units.indices
-    ids = known.take(codes).flatten().to_numpy()
-    ends = np.concatenate([[0], np.cumsum(sizes[codes.to_numpy()])])[first]
-    out = np.full(len(ids) + len(texts), end_id, np.uint32)
-    inner = np.ones(len(out), bool)
-    bounds = ends + np.arange(len(ends))
-    inner[bounds[1:] - 1] = False
-    out[inner] = ids
-    return bounds, out
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.spelt = tokenizer, spelling(tokenizer)
+        self.units, self.ids = pa.array([], pa.large_string()), pa.array([], IDS)
+
+    def _look_up(self, units: pa.Array) -> pa.Array:
+        """The ids of different ``units``."""
+        at = pc.index_in(units, value_set=self.units)
+        new = units.filter(at.is_null())
+        groups = (unit_ids(new[i : i + GROUP_UNITS], self.tokenizer, self.spelt) for i in range(0, len(new), GROUP_UNITS))
+        ids = pa.concat_arrays([self.ids, *(pa.array(group, IDS) for group in groups)])
+        places = at.fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        places[places < 0] = np.arange(len(self.units), len(ids))
+        found = ids.take(pa.array(places))
+        if len(ids) <= KNOWN_UNITS:
+            self.units, self.ids = pa.concat_arrays([self.units, new]), ids
+        else:
+            self.units, self.ids = units[:KNOWN_UNITS], found[:KNOWN_UNITS]
+        return found
+
+    def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """``(offsets, uint32 ids)`` of the texts, each followed by ``end_id``."""
+        bounds, data = text_buffers(texts)
+        cuts, first = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+        for low, offsets, part in chunks(texts):
+            at, owner = text_units(offsets, part)
+            first.append(owner[1:] + first[-1][-1])
+            cuts.append(at[:-1] + bounds[low])
+        cuts, first = np.append(np.concatenate(cuts), bounds[-1]), np.concatenate(first)
+        units = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        known, codes = self._look_up(units.dictionary), units.indices
+        sizes = known.value_lengths().to_numpy()
+        ids = known.take(codes).flatten().to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[codes.to_numpy()])])[first]
+        out = np.full(len(ids) + len(texts), end_id, np.uint32)
+        inner = np.ones(len(out), bool)
+        bounds = ends + np.arange(len(ends))
+        inner[bounds[1:] - 1] = False
+        out[inner] = ids
+        return bounds, out
+
+
+@functools.lru_cache(maxsize=1)
+def encoder(model: str) -> Encoder:
+    """The encoder of a tokenizer given as JSON, kept for the next tasks of the same Python worker."""
+    return Encoder(Tokenizer.from_str(model))
 
 
 def binaries(bounds: np.ndarray, values: np.ndarray) -> pa.Array:

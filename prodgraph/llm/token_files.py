@@ -144,7 +144,7 @@ def write_token_files(
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, number = Tokenizer.from_str(model), TaskContext.get().partitionId() << 32
+        encode_texts, number = T.encoder(model), TaskContext.get().partitionId() << 32
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def close() -> pa.RecordBatch:
@@ -154,7 +154,7 @@ def write_token_files(
 
         for batch in T.slices(batches, 1):
             keys = batch.column(0).fill_null(NO_KEY).to_numpy(zero_copy_only=False)
-            bounds, ids = T.token_ids(batch.column(1), tokens, end_id)
+            bounds, ids = encode_texts(batch.column(1), end_id)
             low = 0
             while low < len(keys):
                 room = shard_ids - sum(len(x[2]) for x in held)

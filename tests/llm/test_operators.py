@@ -25,10 +25,20 @@ def unpack(ids: bytes) -> list[int]:
 
 
 def test_units_give_the_ids_of_whole_texts(byte_tokenizer):
-    bounds, ids = T.token_ids(pa.array(ODD), Tokenizer.from_file(byte_tokenizer), 2)
+    bounds, ids = T.Encoder(Tokenizer.from_file(byte_tokenizer))(pa.array(ODD), 2)
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [ids_of(byte_tokenizer, t, 2) for t in ODD]
 
 
+@pytest.mark.parametrize("known_units", [0, 3, 1000])
+def test_remembered_units_keep_their_ids(byte_tokenizer, monkeypatch, known_units):
+    monkeypatch.setattr(T, "KNOWN_UNITS", known_units)
+    encode = T.Encoder(Tokenizer.from_file(byte_tokenizer))
+    for texts in (ODD[:5], ODD[3:], ["one it's new"], [], ODD):
+        bounds, ids = encode(pa.array(texts, pa.string()), 2)
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [ids_of(byte_tokenizer, t, 2) for t in texts]
+        assert len(encode.units) == len(encode.ids) <= known_units
+
+
 def test_packing_round_trip(make_docs, byte_tokenizer):
     docs = make_docs(*ODD).withColumn("piece", F.lit("clash")).withColumn("part", F.lit(1))
     packed = packing.pack(docs, byte_tokenizer, end_id=1, window=16)
