@@ -3,7 +3,8 @@
 A logistic regression over word n-grams learns the families from their usual
 notices, and an unknown class from paragraphs of the corpus.  Its few weights
 ship with the plan, so scoring takes Spark's own expressions alone.  A prediction
-counts once the paragraph also shares enough words with a notice of its family.
+counts once the paragraph also shares enough words with a notice of its family, or
+states a short name of it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ UNKNOWN = "unknown"
 MAX_UNKNOWN = 4_000
 LEAST_PROBABILITY = 0.5
 LEAST_SIMILARITY = 0.6
+LEAST_PART = 4  # letters of an anchor that is sought inside words too
 
 # Usual notices of each licence family; digits stand for any number.
 NOTICES = {
@@ -65,6 +67,35 @@ NOTICES = {
     "proprietary": ["All rights reserved", "Copyright 2020 the authors. All rights reserved", "Unauthorized copying of this file is strictly prohibited"],
 }
 
+# Short names that state a licence without a sentence around them.
+NAMES = {
+    "apache": ["Apache License"],
+    "bsd": ["BSD License", "BSD 3-Clause"],
+    "cc-by": ["CC BY 4.0", "Creative Commons Attribution"],
+    "cc-by-nc": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial"],
+    "cc-by-sa": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike"],
+    "gpl": ["GNU General Public License", "GNU GPL", "GPL License", "GPL version 3", "GPL v3", "GPLv3", "GPL-3.0"],
+    "mit": ["MIT License"],
+    "mpl": ["Mozilla Public License", "MPL-2.0"],
+    "proprietary": ["Proprietary License"],
+}
+
+# What follows "License:" and "SPDX-License-Identifier:".
+IDENTIFIERS = {
+    "apache": "Apache-2.0",
+    "bsd": "BSD",
+    "cc-by": "CC-BY-4.0",
+    "cc-by-nc": "CC-BY-NC-4.0",
+    "cc-by-sa": "CC-BY-SA-4.0",
+    "gpl": "GPL-3.0",
+    "mit": "MIT",
+    "mpl": "MPL-2.0",
+    "proprietary": "Proprietary",
+}
+
+# Other licences whose names begin like one of the above.
+OTHERS = ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"]
+
 
 def words(text: Column) -> Column:
     """Lower-cased words without digits."""
@@ -84,17 +115,43 @@ def paragraphs(docs: DataFrame, text: str) -> DataFrame:
     return lines.where(F.trim("line") != "")
 
 
+def short_forms(family: str) -> list[str]:
+    """Short texts that state a licence of ``family``."""
+    return [*NAMES[family], f"License: {IDENTIFIERS[family]}", f"SPDX-License-Identifier: {IDENTIFIERS[family]}"]
+
+
+def phrase(text: str) -> str:
+    """The words of ``text`` between blanks."""
+    return f" {' '.join(re.findall('[a-z]+', text.lower()))} "
+
+
+def spoken(tokens: Column) -> Column:
+    """The words between blanks, without the names of other licences."""
+    text = F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
+    return functools.reduce(lambda t, other: F.replace(t, F.lit(phrase(other)), F.lit(" ")), OTHERS, text)
+
+
+def states(text: Column, family: str) -> Column:
+    """Whether the ``spoken`` text holds a short name of ``family``, its words in a row.
+
+    An SPDX line may join several identifiers, so there the family's may stand anywhere.
+    """
+    holds = lambda name: F.contains(text, F.lit(phrase(name)))
+    *names, _ = short_forms(family)
+    return functools.reduce(Column.__or__, map(holds, names), holds("SPDX-License-Identifier") & holds(IDENTIFIERS[family]))
+
+
 def anchors() -> list[str]:
-    """Words of which a paragraph holds at least one if it is similar enough to any notice.
+    """Words of which a paragraph holds at least one if it is similar enough to any notice or states a short name.
 
     A paragraph may lack so many of a notice's words and no more, so it can't lack
     one word more than that.  Long words are taken, as few other texts hold them.
     """
-    chosen = set()
+    chosen = {max(re.findall("[a-z]+", name.lower()), key=len) for name in itertools.chain(*map(short_forms, NAMES))}
     for notice in itertools.chain(*NOTICES.values()):
         distinct = sorted(set(re.findall("[a-z]+", notice.lower())), key=lambda w: (-len(w), w))
         chosen.update(distinct[: len(distinct) - math.ceil(LEAST_SIMILARITY * len(distinct)) + 1])
-    return sorted(w for w in chosen if not any(other in w for other in chosen - {w}))
+    return sorted(w for w in chosen if not any(other in w for other in chosen - {w} if len(other) >= LEAST_PART))
 
 
 def computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -105,8 +162,10 @@ def computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def mentioning(rows: DataFrame, text: str) -> DataFrame:
-    """The rows whose ``text`` holds any of the anchors."""
-    found = functools.reduce(Column.__or__, (F.contains(F.col("lowered"), F.lit(w)) for w in anchors()))
+    """The rows whose ``text`` holds any of the anchors, short ones as whole words."""
+    holds = lambda w: F.contains(F.col("lowered"), F.lit(w))
+    whole = lambda w: holds(w) & F.col("lowered").rlike(rf"(?<!\p{{L}}){w}(?!\p{{L}})")
+    found = functools.reduce(Column.__or__, (holds(w) if len(w) >= LEAST_PART else whole(w) for w in sorted(anchors(), key=len, reverse=True)))
     return computed(rows, lowered=F.lower(text)).where(found).drop("lowered")
 
 
@@ -114,25 +173,28 @@ def train(docs: DataFrame, text: str = "text") -> tuple[dict[str, list[float]],
     """``(weights by n-gram, biases, families, least probability)``.
 
     The unknown class comes from the ``MAX_UNKNOWN`` paragraphs with the lowest
-    hashes of text and place, without those that hold a long word of any notice.
+    hashes of text and place, without those that hold a long word of any notice or
+    state a short name, and from the names of other licences.
     Half of them set the least probability: above what any of these reaches for a
     family.
     """
     spark = docs.sparkSession
     families = [*sorted(NOTICES), UNKNOWN]
-    notices = [(float(families.index(f)), n, True) for f, texts in NOTICES.items() for n in texts]
-    legal = {w for _, n, _ in notices for w in n.lower().replace(",", "").split() if len(w) > 6}
+    texts = {f: [*notices, *short_forms(f)] for f, notices in NOTICES.items()} | {UNKNOWN: OTHERS}
+    notices = [(float(families.index(f)), n, True, 20.0) for f in texts for n in texts[f]]
+    legal = {w for n in itertools.chain(*NOTICES.values()) for w in n.lower().replace(",", "").split() if len(w) > 6}
     hashed = docs.select(F.col(f"`{text}`").alias("text"), F.xxhash64(F.col(f"`{text}`")).alias("hash"))
     lines = paragraphs(hashed, "text").select(F.xxhash64("hash", "paragraph").alias("hash"), F.substring("line", 1, 2_000).alias("line"))
     lowest = lines.orderBy("hash", "line").limit(MAX_UNKNOWN).select("line", (F.col("hash") % 2 == 0).alias("fit"))
-    sample = lowest.where(~F.arrays_overlap(words(F.col("line")), F.array(*map(F.lit, sorted(legal)))))
-    known = spark.createDataFrame(notices, "label double, line string, fit boolean")
-    rows = known.unionByName(sample.select(F.lit(float(len(families) - 1)).alias("label"), "line", "fit"))
-    rows = rows.select("label", "fit", ngrams(words(F.col("line"))).alias("ngrams")).coalesce(1).cache()
+    tokens = computed(lowest, words=words(F.col("line")))
+    named = functools.reduce(Column.__or__, (states(F.col("spoken"), f) for f in NAMES))
+    sample = computed(tokens, spoken=spoken(F.col("words"))).where(~F.arrays_overlap("words", F.array(*map(F.lit, sorted(legal)))) & ~named)
+    known = spark.createDataFrame(notices, "label double, line string, fit boolean, weight double")
+    rows = known.unionByName(sample.select(F.lit(float(len(families) - 1)).alias("label"), "line", "fit", F.lit(1.0).alias("weight")))
+    rows = rows.select("label", "fit", "weight", ngrams(words(F.col("line"))).alias("ngrams")).coalesce(1).cache()
     vocabulary = CountVectorizer(inputCol="ngrams", outputCol="features", binary=True, vocabSize=1 << 16).fit(known.select(ngrams(words(F.col("line"))).alias("ngrams")))
-    weighed = rows.withColumn("weight", F.when(F.col("label") < len(families) - 1, 20.0).otherwise(1.0))
     model = LogisticRegression(weightCol="weight", family="multinomial", regParam=1e-4, elasticNetParam=0.5, maxIter=40).fit(
-        vocabulary.transform(weighed.where("fit"))
+        vocabulary.transform(rows.where("fit"))
     )
     matrix = model.coefficientMatrix.toArray()
     biases = [0.0] * len(families)
@@ -161,18 +223,23 @@ def licences(docs: DataFrame, text: str = "text") -> DataFrame:
     """The licence notices in ``docs``: its other columns, ``paragraph``, ``family``, ``probability``, ``similarity``.
 
     One row for each paragraph (line, numbered from 0) that states a known
-    licence.  ``similarity`` is the share of a notice's words, of the best notice
-    of the family, that the paragraph holds.  Null and empty texts give no rows;
-    repeated rows are reported one by one.
+    licence; of several, the likeliest.  ``similarity`` is the share of a notice's
+    words, of the best notice of the family, that the paragraph holds, and 1 for a
+    short name.  Null and empty texts give no rows; repeated rows are reported one
+    by one.
     """
     weights, biases, families, least = train(docs, text)
     renamed = docs.select(F.struct(*(f"`{c}`" for c in docs.columns if c != text)).alias("rest"), F.col(f"`{text}`").alias("text"))
     lines = computed(mentioning(paragraphs(renamed, "text"), "line"), words=words(F.col("line")))
     share = lambda notice: F.size(F.array_intersect("words", words(F.lit(notice)))) / F.size(F.array_distinct(words(F.lit(notice))))
-    similar = computed(lines, shares=F.create_map(*(x for f, n in NOTICES.items() for x in (F.lit(f), F.array_max(F.array(*map(share, n)))))))
-    similar = similar.where(F.array_max(F.map_values("shares")) >= LEAST_SIMILARITY)
+    known = families[:-1]
+    named = computed(lines, spoken=spoken(F.col("words")), named=F.array(*(states(F.col("spoken"), f) for f in known)))
+    similar = computed(named, shares=F.array(*(F.when(F.get("named", F.lit(i)), 1.0).otherwise(F.array_max(F.array(*map(share, NOTICES[f])))) for i, f in enumerate(known))))
+    similar = similar.where(F.array_max("shares") >= LEAST_SIMILARITY)
     scored = computed(similar, p=probabilities(ngrams(F.col("words")), weights, biases))
-    best = scored.withColumn("probability", F.array_max(F.slice("p", 1, len(families) - 1)))
-    named = best.where(F.col("probability") > least).withColumn("family", F.element_at(F.array(*map(F.lit, families)), F.array_position("p", F.col("probability")).cast("int")))
-    confirmed = named.withColumn("similarity", F.element_at("shares", F.col("family"))).where(F.col("similarity") >= LEAST_SIMILARITY)
-    return confirmed.select("rest.*", "paragraph", "family", "probability", "similarity")
+    # Several names on a line share the probability, so a short name counts whatever it is.
+    counts = lambda p, i: F.get("named", i) | (F.get("shares", i) >= LEAST_SIMILARITY) & (p > least)
+    counted = computed(scored, counted=F.transform(F.slice("p", 1, len(known)), lambda p, i: F.when(counts(p, i), p)))
+    best = counted.withColumn("probability", F.array_max("counted")).where("probability IS NOT NULL")
+    place = F.array_position("counted", F.col("probability")).cast("int")
+    return best.select("rest.*", "paragraph", F.element_at(F.array(*map(F.lit, known)), place).alias("family"), "probability", F.element_at("shares", place).alias("similarity"))

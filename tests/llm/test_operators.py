@@ -183,6 +183,26 @@ def test_licences(make_docs, prose):
     assert found == {(len(ODD) + 1, 1, "mit"), (len(ODD) + 2, 0, "apache")}
 
 
+def test_short_licence_names(make_docs, prose):
+    # Licence lines made up for the test.
+    stated = {
+        "apache": ["# SPDX-License-Identifier: Apache-2.0", "Apache License 2.0"],
+        "bsd": ["SPDX-License-Identifier: BSD-3-Clause", "BSD 3-Clause License"],
+        "cc-by": ["SPDX-License-Identifier: CC-BY-4.0", "CC BY 4.0"],
+        "cc-by-nc": ["SPDX-License-Identifier: CC-BY-NC-4.0", "CC BY-NC 4.0"],
+        "cc-by-sa": ["SPDX-License-Identifier: CC-BY-SA-4.0", "CC BY-SA 4.0"],
+        "gpl": ["SPDX-License-Identifier: GPL-2.0-only", "GNU General Public License v3.0", "GPLv3"],
+        "mit": ["SPDX-License-Identifier: MIT", "SPDX-License-Identifier: ISC OR MIT", "MIT License", "License: MIT"],
+        "mpl": ["SPDX-License-Identifier: MPL-2.0", "Mozilla Public License 2.0"],
+        "proprietary": ["SPDX-License-Identifier: LicenseRef-Proprietary", "Proprietary License"],
+    }
+    others = ["Zlib", "ISC", "EPL-2.0", "LGPL-2.1-only", "CC-BY-ND-4.0"]
+    unlisted = [*(f"SPDX-License-Identifier: {i}" for i in others), "ISC License", "Eclipse Public License 2.0", "Die License kommt mit dem Programm"]
+    lines = [line for texts in stated.values() for line in texts]
+    found = [(r.paragraph, r.family) for r in licences.licences(make_docs("\n".join([*lines, *unlisted]), prose)).orderBy("paragraph").collect()]
+    assert found == list(enumerate(f for f, texts in stated.items() for _ in texts))
+
+
 @pytest.mark.parametrize("run", [quality.keep_good, shingle_join.components, shingle_join.drop_near_duplicates, repeats.repeated_passages, secret_scan.redact, licences.licences])
 def test_empty_tables(make_docs, run):
     assert run(make_docs("x").limit(0)).count() == 0
