@@ -169,12 +169,24 @@ def mentioning(rows: DataFrame, text: str) -> DataFrame:
     return computed(rows, lowered=F.lower(text)).where(found).drop("lowered")
 
 
+def usual_lines(docs: DataFrame, text: str) -> DataFrame:
+    """``(hash, line)`` of the ``MAX_UNKNOWN`` different paragraphs with the lowest hashes.
+
+    An estimate of how many there are tells which hashes are low enough, so that
+    only a few paragraphs have to be freed of repeats.
+    """
+    lines = paragraphs(docs.select(F.col(f"`{text}`").alias("text")), "text").select(F.xxhash64("line").alias("hash"), "line")
+    count = lines.agg(F.approx_count_distinct("hash")).first()[0]
+    highest = min(2**63 - 1, 2 * MAX_UNKNOWN * 2**64 // max(count, 1) - 2**63)
+    return lines.where(F.col("hash") <= highest).dropDuplicates(["hash"]).orderBy("hash").limit(MAX_UNKNOWN)
+
+
 def train(docs: DataFrame, text: str = "text") -> tuple[dict[str, list[float]], list[float], list[str], float]:
     """``(weights by n-gram, biases, families, least probability)``.
 
-    The unknown class comes from the ``MAX_UNKNOWN`` paragraphs with the lowest
-    hashes of text and place, without those that hold a long word of any notice or
-    state a short name, and from the names of other licences.
+    The unknown class comes from the ``usual_lines`` of ``docs``, without those that
+    hold a long word of any notice or state a short name, and from the names of other
+    licences.
     Half of them set the least probability: above what any of these reaches for a
     family.
     """
@@ -183,9 +195,7 @@ def train(docs: DataFrame, text: str = "text") -> tuple[dict[str, list[float]],
     texts = {f: [*notices, *short_forms(f)] for f, notices in NOTICES.items()} | {UNKNOWN: OTHERS}
     notices = [(float(families.index(f)), n, True, 20.0) for f in texts for n in texts[f]]
     legal = {w for n in itertools.chain(*NOTICES.values()) for w in n.lower().replace(",", "").split() if len(w) > 6}
-    hashed = docs.select(F.col(f"`{text}`").alias("text"), F.xxhash64(F.col(f"`{text}`")).alias("hash"))
-    lines = paragraphs(hashed, "text").select(F.xxhash64("hash", "paragraph").alias("hash"), F.substring("line", 1, 2_000).alias("line"))
-    lowest = lines.orderBy("hash", "line").limit(MAX_UNKNOWN).select("line", (F.col("hash") % 2 == 0).alias("fit"))
+    lowest = usual_lines(docs, text).select("line", (F.col("hash") % 2 == 0).alias("fit"))
     tokens = computed(lowest, words=words(F.col("line")))
     named = functools.reduce(Column.__or__, (states(F.col("spoken"), f) for f in NAMES))
     sample = computed(tokens, spoken=spoken(F.col("words"))).where(~F.arrays_overlap("words", F.array(*map(F.lit, sorted(legal)))) & ~named)

@@ -203,6 +203,13 @@ def test_short_licence_names(make_docs, prose):
     assert found == list(enumerate(f for f, texts in stated.items() for _ in texts))
 
 
+def test_licence_training_takes_whole_lines_once(make_docs, prose, monkeypatch):
+    monkeypatch.setattr(licences, "MAX_UNKNOWN", 8)
+    texts = [f"{i} {prose} {prose} {prose}" for i in range(8)]
+    lines = [r.line for r in licences.usual_lines(make_docs(*texts * 20), "text").collect()]
+    assert sorted(lines) == texts and min(map(len, lines)) > 2_000
+
+
 @pytest.mark.parametrize("run", [quality.keep_good, shingle_join.components, shingle_join.drop_near_duplicates, repeats.repeated_passages, secret_scan.redact, licences.licences])
 def test_empty_tables(make_docs, run):
     assert run(make_docs("x").limit(0)).count() == 0
