@@ -1,8 +1,9 @@
 """Benchmark decontamination: finds test items' word sequences in training texts.
 
 Everything runs in Spark's own expressions.  Hashes of the benchmark's word
-windows form a set that ships with the plan; it picks the windows of a text
-that may match, and a join on their words confirms them.
+windows form a set that ships with the plan, or a table to join with if there are
+many; it picks the windows of a text that may match, and a join on their words
+confirms them.
 """
 
 from __future__ import annotations
@@ -36,6 +37,23 @@ def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "
     return items.select("*", at).select(F.slice("words", F.col("at"), F.col("width")).alias("window"), "width", "item").distinct()
 
 
+def likely_places(docs: DataFrame, windows: DataFrame, sizes: list[int], text: str) -> DataFrame:
+    """``(text_hash, places)``: where a text has windows with the hash of a benchmark window.
+
+    Only hashes are joined.  Should two texts share a hash, each gets the places of
+    both, which is harmless as the words there are compared later.
+    """
+
+    def hashed(width: int) -> Column:
+        window = lambda at: F.xxhash64(F.slice("_words", at, width))
+        return F.transform(starts(F.col("_words"), F.lit(width)), lambda at: F.struct(at.alias("at"), F.lit(width).alias("width"), window(at).alias("hash")))
+
+    texts = docs.select(F.xxhash64(F.col(f"`{text}`")).alias("text_hash"), words(F.col(f"`{text}`")).alias("_words"))
+    dealt = texts.select("text_hash", F.explode(F.concat(*map(hashed, sizes))).alias("place")).select("text_hash", "place.*")
+    found = dealt.join(windows.select(F.xxhash64("window").alias("hash")).distinct(), "hash", "left_semi")
+    return found.groupBy("text_hash").agg(F.collect_set(F.struct("at", "width")).alias("places"))
+
+
 def overlap(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without ``text``, with a struct column ``overlap`` for each row.
 
@@ -49,18 +67,21 @@ def overlap(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFr
     hashes = windows.select(F.xxhash64("window").alias("hash")).distinct().limit(MAX_HASHES + 1).collect()
     known = {r.hash for r in hashes}
 
-    def may_match(window: Column) -> Column:
-        return F.lit(True) if len(known) > MAX_HASHES else F.xxhash64(window).isin(known)
-
     def matches(width: int) -> Column:
         cut = lambda at: F.slice("_words", at, width)
-        picked = F.filter(starts(F.col("_words"), F.lit(width)), lambda at: may_match(cut(at)))
+        picked = F.filter(starts(F.col("_words"), F.lit(width)), lambda at: F.xxhash64(cut(at)).isin(known))
         return F.transform(picked, lambda at: F.struct(at.alias("at"), cut(at).alias("window")))
 
     rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)) if len(docs.columns) > 1 else F.struct(F.lit(0).alias("_"))
     none = F.array().cast("array<struct<at:int,window:array<string>>>")
-    split = docs.select(F.monotonically_increasing_id().alias("row"), rest.alias("rest"), words(F.col(f"`{text}`")).alias("_words"))
-    picked = split.select("row", "rest", F.size("_words").alias("n_words"), F.concat(none, *map(matches, sizes)).alias("picked"))
+    split = docs.select(F.monotonically_increasing_id().alias("row"), rest.alias("rest"), words(F.col(f"`{text}`")).alias("_words"), F.xxhash64(F.col(f"`{text}`")).alias("text_hash"))
+    if len(known) > MAX_HASHES:
+        split = split.join(likely_places(docs, windows, sizes, text), "text_hash", "left")
+        cut = F.transform("places", lambda p: F.struct(p["at"].alias("at"), F.slice("_words", p["at"], p["width"]).alias("window")))
+        found = F.coalesce(cut, none)
+    else:
+        found = F.concat(none, *map(matches, sizes))
+    picked = split.select("row", "rest", F.size("_words").alias("n_words"), found.alias("picked"))
     hits = picked.select("row", "rest", "n_words", F.explode_outer("picked").alias("hit")).select("*", "hit.window").join(windows, "window", "left")
     spans = F.collect_set(F.when(F.col("item").isNotNull(), F.struct("hit.at", "width")))
     places = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["at"], s["at"] + s["width"] - 1))))

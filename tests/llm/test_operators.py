@@ -124,7 +124,9 @@ def test_repeated_passages(make_docs, prose):
     assert found == {(n + 1, 20, 80), (n + 2, 3, 63)}
 
 
-def test_contamination(spark, make_docs, prose):
+@pytest.mark.parametrize("max_hashes", [contamination.MAX_HASHES, 1])
+def test_contamination(spark, make_docs, prose, monkeypatch, max_hashes):
+    monkeypatch.setattr(contamination, "MAX_HASHES", max_hashes)
     words = prose.split()
     bench = spark.createDataFrame([(1, " ".join(words[50:65])), (2, "Tiny item!"), (3, None), (4, "...")], "item_id long, text string")
     docs = make_docs(*ODD, prose, "a TINY, item", "tiny but item", " ".join(words[50:59])).withColumn("overlap", F.lit("clash"))
@@ -137,6 +139,13 @@ def test_contamination(spark, make_docs, prose):
     assert contamination.overlap(docs.drop("overlap"), bench.limit(0)).where("overlap.n_hit > 0").isEmpty()
 
 
+def test_large_benchmarks_are_joined_by_hash_first(spark, make_docs, prose, monkeypatch):
+    monkeypatch.setattr(contamination, "MAX_HASHES", 1)
+    bench = spark.createDataFrame([(1, prose)], "item_id long, text string")
+    plan = contamination.overlap(make_docs(prose), bench)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi, (hash" in plan
+
+
 def test_secrets_are_weighed_by_owners(make_docs):
     # Credentials made up for the test.
     live, shared = "ab12" * 8, "cd34" * 8
