@@ -7,16 +7,21 @@ looked up in the folder that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodgraph.llm import chat
 from prodgraph.llm import contamination as C
 from prodgraph.llm import licences as L
 from prodgraph.llm import packing as P
+from prodgraph.llm import prefix_tree as PT
 from prodgraph.llm import quality as Q
+from prodgraph.llm import quality_classifier as QC
 from prodgraph.llm import secret_scan as S
 from prodgraph.llm import repeats as R
 from prodgraph.llm import shingle_join as J
@@ -99,15 +104,68 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def id_digests(ends: DataFrame, size: int = 4096) -> DataFrame:
+    """``(node, ends_sha256)``: a digest of each node's ``conv_id`` values in ascending order, joined by commas.
+
+    Ids near each other are joined first, so that a node with very many is read in
+    few rows and never held as a whole.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, state = None, None
+        for batch in batches:
+            done = []
+            for key, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if key == node:
+                    state.update(b",")
+                else:
+                    if node is not None:
+                        done.append((node, state.hexdigest()))
+                    node, state = key, hashlib.sha256()
+                state.update(ids.encode())
+            yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in done], pa.binary()), pa.array([d for _, d in done], pa.string())], ["node", "ends_sha256"])
+        if node is not None:
+            yield pa.RecordBatch.from_pydict({"node": [node], "ends_sha256": [state.hexdigest()]})
+
+    part = F.floor(F.col("conv_id") / size).alias("part")
+    joined = ends.groupBy("node", part).agg(F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"))
+    ordered = joined.repartition("node").sortWithinPartitions("node", "part")
+    return ordered.select("node", "ids").mapInArrow(digest, "node binary, ends_sha256 string")
+
+
+def prefix_nodes(turns: DataFrame, others: DataFrame) -> DataFrame:
+    """Every node of the conversations' prefix tree, with a digest of the conversations that end there."""
+    tree, ends = PT.prefix_tree(turns, others)
+    columns = "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens")
+    return tree.join(id_digests(ends), "node", "left").select(*columns, F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def held_out() -> Column:
+    """Whether a document is kept from learning: about a third of all ids."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def labelled(spark: SparkSession, root: str, label: str, most: int) -> DataFrame:
+    """``(doc_id, text, label)`` of at most ``most`` documents that may be learned from."""
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col(label).cast("int").alias("label"))
+    usable = labels.where(~held_out() & F.col("label").isin(0, 1))
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
+    return documents(spark, root, "doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores every document for quality; a third of all ids is held out from learning."""
+    docs = documents(spark, root, "doc_id", "text")
+    vectors = QC.word_vectors(docs)
+    model = QC.fit(labelled(spark, root, "quality", QC.MAX_FIT_DOCS), vectors)
+    found = QC.score(docs, model, vectors)
+    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scores every document for toxicity; a third of all ids is held out from learning."""
-    docs = documents(spark, root, "doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("toxic").cast("int").alias("label"))
-    usable = labels.where(~held_out & F.col("label").isin(0, 1))
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(TX.MAX_FIT_DOCS)
-    model = TX.fit(docs.join(F.broadcast(chosen), "doc_id"))
-    found = TX.score(docs, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "toxicity.*")
+    model = TX.fit(labelled(spark, root, "toxic", TX.MAX_FIT_DOCS))
+    found = TX.score(documents(spark, root, "doc_id", "text"), model).select("doc_id", held_out().alias("held_out"), "toxicity.*")
     return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "sentences")
 
 

@@ -7,8 +7,9 @@ empty ones.
 
 from __future__ import annotations
 
-import functools
 import os
+import sys
+import types
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ PLAIN_LETTERS = "".join(chr(c) for c in range(0x41, 0x100) if chr(c).isalpha() a
 KNOWN_UNITS = 1 << 20
 IDS = pa.large_list(pa.uint32())
 SLICE_BYTES = 8 << 20
+KEPT = "_kept_text_encoder"
 MIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)  # the splitmix64 constants
 
 
@@ -226,10 +228,16 @@ class Encoder:
         return bounds, out
 
 
-@functools.lru_cache(maxsize=1)
 def encoder(model: str) -> Encoder:
-    """The encoder of a tokenizer given as JSON, kept for the next tasks of the same Python worker."""
-    return Encoder(Tokenizer.from_str(model))
+    """The encoder of a tokenizer given as JSON, kept for the next tasks of the same Python worker.
+
+    This module reaches workers by value and anew with every task.  What is to
+    outlive one is therefore kept in a module that the worker itself makes.
+    """
+    kept = vars(sys.modules.setdefault(KEPT, types.ModuleType(KEPT)))
+    if kept.get("model") != model:
+        kept["model"], kept["encoder"] = model, Encoder(Tokenizer.from_str(model))
+    return kept["encoder"]
 
 
 def binaries(bounds: np.ndarray, values: np.ndarray) -> pa.Array:

@@ -7,9 +7,10 @@ A dataset is a folder of shards in ascending key order.  Each shard is one file:
   fingerprint, the number of the key's first document, and how many it has;
 * per document its key and where its ids end.
 
-The folder names hold each shard's number and id count, so a shard's place in
-the whole dataset is known without opening it.  Spark writes and reads the files,
-so they can lie in any store that it reaches.
+The folder names hold each shard's number, id count, and lowest and highest key, so
+a shard's place in the whole dataset and the keys it may hold are known without
+opening it.  Spark writes and reads the files, so they can lie in any store that it
+reaches.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ from tokenizers import Tokenizer
 
 from prodgraph.llm import text as T
 
-SHARD_IDS = 2_000_000
+SHARD_IDS = 8_000_000
 END = b"TIDS"
 NO_KEY = np.iinfo(np.int64).min
 ENTRY = np.dtype([("fingerprint", "<u4"), ("document", "<u4"), ("count", "<u4")])
+NAMED = ["shard", "n_ids", "lowest", "highest"]  # told by the folder names
 HEAD = np.dtype([("ids", "<u8"), ("documents", "<u8"), ("keys", "<u8"), ("levels", "<u8")])
 
 
@@ -150,7 +152,8 @@ def write_token_files(
         def close() -> pa.RecordBatch:
             keys, sizes, ids = map(np.concatenate, zip(*held))
             held.clear()
-            return pa.RecordBatch.from_pydict({"shard": [number], "n_ids": [len(ids)], "content": [write_shard(keys, sizes, ids)]})
+            names = {"shard": [number], "n_ids": [len(ids)], "lowest": [keys[0]], "highest": [keys[-1]]}
+            return pa.RecordBatch.from_pydict(names | {"content": [write_shard(keys, sizes, ids)]})
 
         for batch in T.slices(batches, 1):
             keys = batch.column(0).fill_null(NO_KEY).to_numpy(zero_copy_only=False)
@@ -174,25 +177,28 @@ def write_token_files(
         .repartitionByRange(parts, "key", "row")
         .sortWithinPartitions("key", "row")
     )
-    shards = ordered.select("key", "text").mapInArrow(encode, "shard long, n_ids long, content binary")
-    files = shards.select("shard", "n_ids", F.col("content").cast("string"))
-    files.write.partitionBy("shard", "n_ids").option("lineSep", END.decode()).text(path)
+    shards = ordered.select("key", "text").mapInArrow(encode, f"{', '.join(f'{name} long' for name in NAMED)}, content binary")
+    shards.select(*NAMED, F.col("content").cast("string")).write.partitionBy(*NAMED).option("lineSep", END.decode()).text(path)
 
 
-def scan_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of a dataset: ``key``, ``start`` (ids before it), ``n_tokens``, ``ids`` (binary).
+def shard_files(spark: SparkSession, path: str) -> DataFrame:
+    """The shards with what their folder names tell; a dataset without documents has none."""
+    files = spark.read.format("binaryFile").load(path)
+    named = (F.col(name) if name in files.columns else F.lit(None) for name in NAMED)
+    return files.select("content", *(column.cast("long").alias(name) for column, name in zip(named, NAMED)))
+
+
+def read_shards(files: DataFrame, wanted: list[int] | None = None) -> DataFrame:
+    """``(shard, key, place, ids)`` of the documents in ``files``, or of those with ``wanted`` keys.
 
     Each key is looked up through its shard's index.
     """
-    files = spark.read.format("binaryFile").load(path)
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, content in zip(batch.column(0), batch.column(1)):
                 shard = Shard(content.as_py())
-                keys = np.unique(shard.keys)
+                keys = np.unique(shard.keys if wanted is None else np.array(wanted, np.int64))
                 first, count = shard.find(keys)
                 at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
                 columns = {
@@ -203,7 +209,24 @@ def scan_token_files(spark: SparkSession, path: str) -> DataFrame:
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
-    found = files.select("shard", "content").mapInArrow(read, "shard long, key long, place long, ids binary")
-    return found.join(starts, "shard").select(
+    return files.select("shard", "content").mapInArrow(read, "shard long, key long, place long, ids binary")
+
+
+def scan_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every document of a dataset: ``key``, ``start`` (ids before it), ``n_tokens``, ``ids`` (binary)."""
+    files = shard_files(spark, path)
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
+    return read_shards(files).join(starts, "shard").select(
         "key", (F.col("before") + F.col("place")).alias("start"), (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids"
     )
+
+
+def find_documents(spark: SparkSession, path: str, keys: list[int | None]) -> DataFrame:
+    """``(key, ids)`` of the documents with these ``keys``; absent keys give no rows.
+
+    Only shards whose range of keys holds one of them are opened.
+    """
+    wanted = [NO_KEY if key is None else key for key in keys]
+    within = F.exists(F.array(*map(F.lit, wanted)).cast("array<bigint>"), lambda key: key.between(F.col("lowest"), F.col("highest")))
+    return read_shards(shard_files(spark, path).where(within), wanted).select("key", "ids")

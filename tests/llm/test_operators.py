@@ -63,6 +63,18 @@ def test_token_files_give_keyed_access(spark, make_docs, byte_tokenizer, tmp_pat
     want = sorted([*(ids_of(byte_tokenizer, t, 2) for t in ODD), ids_of(byte_tokenizer, "again", 2), ids_of(byte_tokenizer, "no key", 2)])
     assert sorted(unpack(r.ids) for r in rows) == want
 
+    found = token_files.find_documents(spark, path, [3, 99, 1, None])
+    assert sorted((r.key or 0, unpack(r.ids)) for r in found.collect()) == sorted((r.key or 0, unpack(r.ids)) for r in rows if r.key in (None, 1, 3))
+    opened = token_files.find_documents(spark, path, [len(ODD)])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [exists(" in opened or "PartitionFilters: [isnotnull" in opened
+    assert token_files.find_documents(spark, path, []).count() == 0
+
+
+def test_token_files_of_nothing(spark, make_docs, byte_tokenizer, tmp_path):
+    path = str(tmp_path / "ids")
+    token_files.write_token_files(make_docs("x").limit(0), path, byte_tokenizer, end_id=2)
+    assert token_files.scan_token_files(spark, path).count() == token_files.find_documents(spark, path, [1]).count() == 0
+
 
 def test_token_file_index_knows_absent_keys():
     import numpy as np
