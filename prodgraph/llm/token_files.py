@@ -2,15 +2,16 @@
 
 A dataset is a folder of shards in ascending key order.  Each shard is one file:
 
-* the raw ids of its documents, little-endian unsigned 32-bit, one after another;
+* the raw ids of its documents, one after another: little-endian unsigned integers
+  of 16 bits, or of 32 where the tokenizer has higher ids;
 * a minimal perfect hash index that maps each document key to its entry: a
   fingerprint, the number of the key's first document, and how many it has;
 * per document its key and where its ids end.
 
 The folder names hold each shard's number, id count, and lowest and highest key, so
 a shard's place in the whole dataset and the keys it may hold are known without
-opening it.  Spark writes and reads the files, so they can lie in any store that it
-reaches.
+opening it.  A small table beside the shards says how many ids lie before each.
+Spark writes and reads the files, so they can lie in any store that it reaches.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ END = b"TIDS"
 NO_KEY = np.iinfo(np.int64).min
 ENTRY = np.dtype([("fingerprint", "<u4"), ("document", "<u4"), ("count", "<u4")])
 NAMED = ["shard", "n_ids", "lowest", "highest"]  # told by the folder names
-HEAD = np.dtype([("ids", "<u8"), ("documents", "<u8"), ("keys", "<u8"), ("levels", "<u8")])
+HEAD = np.dtype([("width", "<u8"), ("ids", "<u8"), ("documents", "<u8"), ("keys", "<u8"), ("levels", "<u8")])
 
 
 def _slots(keys: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -77,16 +78,16 @@ class PerfectHash:
 
 
 def write_shard(keys: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
-    """One shard of documents in ascending key order.  ``keys`` may repeat."""
+    """One shard of documents in ascending key order.  ``keys`` may repeat; ids are stored as wide as they come."""
     distinct, first, counts = np.unique(keys, return_index=True, return_counts=True)
     index = PerfectHash.build(distinct)
     entries = np.zeros(len(distinct), ENTRY)
     at = index(distinct)
     entries["fingerprint"][at], entries["document"][at], entries["count"][at] = _fingerprints(distinct), first, counts
-    head = np.array([(len(ids), len(keys), len(distinct), len(index.levels))], HEAD)
+    head = np.array([(ids.itemsize, len(ids), len(keys), len(distinct), len(index.levels))], HEAD)
     return b"".join(
         [
-            ids.astype("<u4").tobytes(),
+            ids.astype(f"<u{ids.itemsize}").tobytes(),
             np.array([len(x) for x in index.levels], "<u8").tobytes(),
             *(np.packbits(x).tobytes() for x in index.levels),
             entries.tobytes(),
@@ -105,9 +106,9 @@ class Shard:
         if content[end:] != END:
             raise ValueError("not a complete token-id file")
         head = np.frombuffer(content, HEAD, 1, end - HEAD.itemsize)[0]
-        n_ids, n, n_keys, n_levels = (int(x) for x in head)
-        self.ids = np.frombuffer(content, "<u4", n_ids)
-        at = 4 * n_ids
+        width, n_ids, n, n_keys, n_levels = (int(x) for x in head)
+        self.ids = np.frombuffer(content, f"<u{width}", n_ids)
+        at = width * n_ids
         widths = np.frombuffer(content, "<u8", n_levels, at)
         at += 8 * n_levels
         levels = []
@@ -142,8 +143,10 @@ def write_token_files(
     a larger one.  Repeated keys are all kept, in input order; null keys come
     first and are stored under the smallest integer.
     """
-    model = Tokenizer.from_file(tokenizer).to_str()
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    loaded, spark = Tokenizer.from_file(tokenizer), docs.sparkSession
+    model = loaded.to_str()
+    stored = np.min_scalar_type(max(*loaded.get_vocab().values(), end_id, 256))
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_texts, number = T.encoder(model), TaskContext.get().partitionId() << 32
@@ -163,7 +166,7 @@ def write_token_files(
                 room = shard_ids - sum(len(x[2]) for x in held)
                 high = min(len(keys), int(np.searchsorted(bounds, bounds[low] + room)))
                 high = max(high, low + 1)
-                held.append((keys[low:high], np.diff(bounds[low : high + 1]), ids[bounds[low] : bounds[high]]))
+                held.append((keys[low:high], np.diff(bounds[low : high + 1]), ids[bounds[low] : bounds[high]].astype(stored)))
                 low = high
                 if sum(len(x[2]) for x in held) >= shard_ids:
                     yield close()
@@ -178,12 +181,16 @@ def write_token_files(
         .sortWithinPartitions("key", "row")
     )
     shards = ordered.select("key", "text").mapInArrow(encode, f"{', '.join(f'{name} long' for name in NAMED)}, content binary")
-    shards.select(*NAMED, F.col("content").cast("string")).write.partitionBy(*NAMED).option("lineSep", END.decode()).text(path)
+    shards.select(*NAMED, F.col("content").cast("string")).write.partitionBy(*NAMED).option("lineSep", END.decode()).text(f"{path}/shards")
+
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = shard_files(spark, path).select("shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
+    starts.write.parquet(f"{path}/starts")
 
 
 def shard_files(spark: SparkSession, path: str) -> DataFrame:
     """The shards with what their folder names tell; a dataset without documents has none."""
-    files = spark.read.format("binaryFile").load(path)
+    files = spark.read.format("binaryFile").load(f"{path}/shards")
     named = (F.col(name) if name in files.columns else F.lit(None) for name in NAMED)
     return files.select("content", *(column.cast("long").alias(name) for column, name in zip(named, NAMED)))
 
@@ -191,6 +198,8 @@ def shard_files(spark: SparkSession, path: str) -> DataFrame:
 def read_shards(files: DataFrame, wanted: list[int] | None = None) -> DataFrame:
     """``(shard, key, place, ids)`` of the documents in ``files``, or of those with ``wanted`` keys.
 
+    ``ids`` are 32 bits wide whatever the files hold.
+
     Each key is looked up through its shard's index.
     """
 
@@ -205,7 +214,7 @@ def read_shards(files: DataFrame, wanted: list[int] | None = None) -> DataFrame:
                     "shard": pa.array(np.full(len(at), number.as_py())),
                     "key": pa.array(shard.keys[at], mask=shard.keys[at] == NO_KEY),
                     "place": pa.array(shard.bounds[at]),
-                    "ids": T.binaries(4 * shard.bounds, shard.ids).take(pa.array(at)),
+                    "ids": T.binaries(4 * shard.bounds, shard.ids.astype("<u4")).take(pa.array(at)),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
 
@@ -214,10 +223,8 @@ def read_shards(files: DataFrame, wanted: list[int] | None = None) -> DataFrame:
 
 def scan_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every document of a dataset: ``key``, ``start`` (ids before it), ``n_tokens``, ``ids`` (binary)."""
-    files = shard_files(spark, path)
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
-    return read_shards(files).join(starts, "shard").select(
+    starts = spark.read.parquet(f"{path}/starts")
+    return read_shards(shard_files(spark, path)).join(starts, "shard").select(
         "key", (F.col("before") + F.col("place")).alias("start"), (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids"
     )
 
