@@ -18,9 +18,6 @@ from prodgraph.functions.columns import strict_long, strip_scores, strip_trailin
 from prodgraph.schemas import WORD_RELATION_COLUMNS
 from prodgraph.sources.feeds import relation_lines, similar_lines, split_fields, word_id_lines
 
-REJECT_COLUMNS = ["feed", "path", "line", "reason"]
-
-
 def split_malformed(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
     """Split a frame by a reason expression: rows where it is NULL are good, the rest rejected.
 
@@ -55,56 +52,58 @@ def _split(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_fields", fields).withColumn("_n", F.size(F.col("_fields")))
 
 
-def _rejects(parsed: DataFrame, feed: str) -> DataFrame:
-    return parsed.where(F.col("_reason").isNotNull()).select(
-        F.lit(feed).alias("feed"), "path", "line", F.col("_reason").alias("reason")
-    )
+def _judged(parsed: DataFrame, feed: str, reason: Column, *columns: Column | str) -> DataFrame:
+    """The parsed columns plus ``reject``: what to report of a bad line, NULL for a good one."""
+    reject = F.struct(F.lit(feed).alias("feed"), "path", "line", reason.alias("reason"))
+    return parsed.select(*columns, F.when(reason.isNotNull(), reject).alias("reject"))
+
+
+def good_and_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parsed lines as ``(good, rejects)``.
+
+    Give it the written result of a ``parsed_*`` function to use both without parsing
+    the feed twice.
+    """
+    good, bad = split_malformed(parsed, F.col("reject.reason"))
+    return good.drop("reject"), bad.select("reject.*")
 
 
 # ---------------------------------------------------------------- word ids
 
 
-def _parse_word_ids(lines: DataFrame) -> DataFrame:
-    p = _split(lines)
+def parsed_word_ids(lines: DataFrame, date: str | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``word<TAB>id`` lines as ``(id, product_word, reject)``; the id must be a strict signed 64-bit integer.
+
+    With ``date`` the lines are first narrowed to ``wordfeed/<date>/word2id/``;
+    ``carry`` names input columns kept in front.
+    """
+    p = _split(word_id_lines(lines, date) if date is not None else lines)
     ident = strict_long(F.get(F.col("_fields"), 1))
-    return p.withColumn("_id", ident).withColumn(
-        "_reason",
-        F.when(F.col("_n") < 2, F.lit("fields")).when(F.col("_id").isNull(), F.lit("id")),
-    )
+    reason = F.when(F.col("_n") < 2, F.lit("fields")).when(ident.isNull(), F.lit("id"))
+    return _judged(p, "word_ids", reason, *carry, ident.alias("id"), F.get(F.col("_fields"), 0).alias("product_word"))
 
 
 def word_ids(
     lines: DataFrame, date: str | None = None, carry: tuple[str, ...] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """``word<TAB>id`` lines as ``(id, product_word)``; the id must be a strict signed 64-bit integer.
-
-    With ``date`` the lines are first narrowed to ``wordfeed/<date>/word2id/``;
-    ``carry`` names input columns kept in front of the good rows.
-    """
-    src = word_id_lines(lines, date) if date is not None else lines
-    p = _parse_word_ids(src)
-    good = p.where(F.col("_reason").isNull()).select(
-        *carry, F.col("_id").alias("id"), F.get(F.col("_fields"), 0).alias("product_word")
-    )
-    return good, _rejects(p, "word_ids")
+    """The good rows of :func:`parsed_word_ids` and the rejects."""
+    return good_and_rejects(parsed_word_ids(lines, date, carry))
 
 
 # ---------------------------------------------------------------- similar words
 
 
-def _parse_similar(lines: DataFrame) -> DataFrame:
-    p = _split(lines)
-    return p.withColumn("_reason", F.when(F.col("_n") < 2, F.lit("fields")))
+def parsed_similar_words(lines: DataFrame, date: str | None = None) -> DataFrame:
+    """``word<TAB>list`` lines as ``(word, similar_words, reject)``; the list is kept verbatim."""
+    p = _split(similar_lines(lines, date) if date is not None else lines)
+    reason = F.when(F.col("_n") < 2, F.lit("fields"))
+    field = lambda i: F.get(F.col("_fields"), i)
+    return _judged(p, "similar_words", reason, field(0).alias("word"), field(1).alias("similar_words"))
 
 
 def similar_words(lines: DataFrame, date: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """``word<TAB>list`` lines as ``(word, similar_words)``; the list is kept verbatim."""
-    src = similar_lines(lines, date) if date is not None else lines
-    p = _parse_similar(src)
-    good = p.where(F.col("_reason").isNull()).select(
-        F.get(F.col("_fields"), 0).alias("word"), F.get(F.col("_fields"), 1).alias("similar_words")
-    )
-    return good, _rejects(p, "similar_words")
+    """The good rows of :func:`parsed_similar_words` and the rejects."""
+    return good_and_rejects(parsed_similar_words(lines, date))
 
 
 def similar_pairs(similar: DataFrame) -> DataFrame:
@@ -124,45 +123,31 @@ def _relation_items(list_col: Column) -> Column:
     return F.split(strip_trailing(list_col, ","), ",", -1)
 
 
-def _parse_relations(lines: DataFrame) -> DataFrame:
-    p = _split(lines)
+def parsed_relations(lines: DataFrame, version: str | None = None) -> DataFrame:
+    """Relation lines as ``(product_version, category, word, items, reject)``.
+
+    ``items`` are the list's items cut before their first colon, order, repeats
+    and empty items kept.
+    """
     lst = F.get(F.col("_fields"), 1)
-    p = p.withColumn("_items", _relation_items(lst))
-    return p.withColumn(
-        "_reason",
+    p = _split(relation_lines(lines, version)).withColumn("_items", _relation_items(lst))
+    reason = (
         F.when(F.col("_n") < 2, F.lit("fields"))
         .when(lst.rlike(r"\A,+\z"), F.lit("list"))
-        .when(F.exists(F.col("_items"), lambda x: x.rlike(r"\A:+\z")), F.lit("item")),
+        .when(F.exists(F.col("_items"), lambda x: x.rlike(r"\A:+\z")), F.lit("item"))
     )
+    word, items = F.get(F.col("_fields"), 0).alias("word"), strip_scores(F.col("_items")).alias("items")
+    return _judged(p, "word_relations", reason, "product_version", "category", word, items)
 
 
 def relation_good_lines(lines: DataFrame, version: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Good relation lines as ``(product_version, category, word, items)`` plus the rejects.
-
-    ``items`` are the list's items cut before their first colon, order, repeats
-    and empty items kept.
-    """
-    p = _parse_relations(relation_lines(lines, version))
-    good = p.where(F.col("_reason").isNull()).select(
-        "product_version",
-        "category",
-        F.get(F.col("_fields"), 0).alias("word"),
-        strip_scores(F.col("_items")).alias("items"),
-    )
-    return good, _rejects(p, "word_relations")
+    """The good rows of :func:`parsed_relations` and the rejects."""
+    return good_and_rejects(parsed_relations(lines, version))
 
 
-def lower_words(lines: DataFrame, version: str | None = None) -> tuple[DataFrame, DataFrame]:
+def lower_rows(good: DataFrame) -> DataFrame:
     """One ``lower`` row per good relation line: the head word and its narrower words."""
-    good, rejects = relation_good_lines(lines, version)
-    lower = good.select(
-        "product_version",
-        "category",
-        "word",
-        F.lit("lower").alias("relation"),
-        F.array_join(F.col("items"), ",").alias("word_list"),
-    )
-    return lower, rejects
+    return good.select("product_version", "category", "word", F.lit("lower").alias("relation"), F.array_join("items", ",").alias("word_list"))
 
 
 def relation_pairs(good: DataFrame) -> DataFrame:
@@ -170,32 +155,36 @@ def relation_pairs(good: DataFrame) -> DataFrame:
     return explode_scored_list(good, ["product_version", "category", "word"], "items")
 
 
-def upper_words(lines: DataFrame, version: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Invert the relation feed: per listed word, every head word listing it, sorted, repeats kept.
+def upper_rows(good: DataFrame) -> DataFrame:
+    """Good relation lines inverted: per listed word, every head word listing it, sorted, repeats kept.
 
     The only aggregation of the dictionaries.  ``collect_list`` is partially
     aggregated on the map side, so the shuffle carries one list per map task and
     key rather than one row per occurrence.
     """
+    heads = group_concat(relation_pairs(good), ["product_version", "category", "item"], "word")
+    return heads.select("product_version", "category", F.col("item").alias("word"), F.lit("upper").alias("relation"), "word_list")
+
+
+def lower_words(lines: DataFrame, version: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The narrower-word rows of the relation feed and its rejects."""
     good, rejects = relation_good_lines(lines, version)
-    upper = (
-        group_concat(relation_pairs(good), ["product_version", "category", "item"], "word")
-        .select(
-            "product_version",
-            "category",
-            F.col("item").alias("word"),
-            F.lit("upper").alias("relation"),
-            "word_list",
-        )
-    )
-    return upper, rejects
+    return lower_rows(good), rejects
 
 
-def word_relations(lines: DataFrame, version: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Narrower (``lower``) and broader (``upper``) relations of one version in one table."""
-    lower, rejects = lower_words(lines, version)
-    upper, _ = upper_words(lines, version)
-    return lower.unionByName(upper).select(*WORD_RELATION_COLUMNS), rejects
+def upper_words(lines: DataFrame, version: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The broader-word rows of the relation feed and its rejects."""
+    good, rejects = relation_good_lines(lines, version)
+    return upper_rows(good), rejects
+
+
+def word_relations(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Narrower and broader relations in one table, and the rejects, from :func:`parsed_relations`.
+
+    All three read ``parsed``, so it should be a written table.
+    """
+    good, rejects = good_and_rejects(parsed)
+    return lower_rows(good).unionByName(upper_rows(good)).select(*WORD_RELATION_COLUMNS), rejects
 
 
 # ---------------------------------------------------------------- SKU words

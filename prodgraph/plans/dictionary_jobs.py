@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prodgraph.operators import dictionaries as d
 from prodgraph.plans.params import DT, VERSION, WEEK
+from prodgraph.session import staged, work_dir
 from prodgraph.sources.snapshots import read_table, scan_snapshot
 
 
@@ -19,19 +20,26 @@ def sku_words(spark: SparkSession, root: str, dt: str = DT) -> DataFrame:
     return d.sku_words(scan_snapshot(spark, root, "sku_word", dt))
 
 
-def word_ids(spark: SparkSession, root: str, date: str = DT) -> DataFrame:
-    """Word-id dictionary parsed from one date's feed."""
-    return d.word_ids(feed_lines(spark, root), date)[0]
+def _good(parsed: DataFrame, name: str, quarantine: str | None) -> DataFrame:
+    """The good rows of a feed parsed once; the rejected lines are written to the folder ``quarantine``."""
+    good, rejects = d.good_and_rejects(staged(parsed, name))
+    rejects.write.mode("overwrite").parquet(quarantine or work_dir(parsed.sparkSession, f"{name}-rejects"))
+    return good
 
 
-def similar_words(spark: SparkSession, root: str, date: str = WEEK) -> DataFrame:
-    """Similar-word dictionary parsed from one week's feed."""
-    return d.similar_words(feed_lines(spark, root), date)[0]
+def word_ids(spark: SparkSession, root: str, date: str = DT, quarantine: str | None = None) -> DataFrame:
+    """Word-id dictionary parsed from one date's feed; rejected lines go to ``quarantine`` with a reason."""
+    return _good(d.parsed_word_ids(feed_lines(spark, root), date), "word-ids", quarantine)
 
 
-def lower_words(spark: SparkSession, root: str, version: str = VERSION) -> DataFrame:
-    """Narrower-word rows of one relation version."""
-    return d.lower_words(feed_lines(spark, root), version)[0]
+def similar_words(spark: SparkSession, root: str, date: str = WEEK, quarantine: str | None = None) -> DataFrame:
+    """Similar-word dictionary parsed from one week's feed; rejected lines go to ``quarantine`` with a reason."""
+    return _good(d.parsed_similar_words(feed_lines(spark, root), date), "similar-words", quarantine)
+
+
+def lower_words(spark: SparkSession, root: str, version: str = VERSION, quarantine: str | None = None) -> DataFrame:
+    """Narrower-word rows of one relation version; rejected lines go to ``quarantine`` with a reason."""
+    return d.lower_rows(_good(d.parsed_relations(feed_lines(spark, root), version), "relations", quarantine))
 
 
 def upper_words(spark: SparkSession, root: str, version: str = VERSION) -> DataFrame:
@@ -41,7 +49,7 @@ def upper_words(spark: SparkSession, root: str, version: str = VERSION) -> DataF
 
 def word_relations(spark: SparkSession, root: str, version: str = VERSION) -> DataFrame:
     """Narrower and broader word relations of one version."""
-    return d.word_relations(feed_lines(spark, root), version)[0]
+    return d.word_relations(staged(d.parsed_relations(feed_lines(spark, root), version), "relations"))[0]
 
 
 def feed_rejects(

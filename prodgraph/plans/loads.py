@@ -22,9 +22,10 @@ from prodgraph.functions.dates import expiry_cutoff, ready_date
 from prodgraph.operators import dictionaries as D
 from prodgraph.operators import graph as G
 from prodgraph.schemas import LAYOUTS
-from prodgraph.session import work_dir
+from prodgraph.session import staged, work_dir
 from prodgraph.sinks import loadlog
 from prodgraph.sinks.tables import expire_snapshots, replace_snapshot
+from prodgraph.sources.feeds import read_text_feed
 
 COUNTS_SCHEMA = StructType([StructField("table", StringType(), False), StructField("rows", LongType(), False)])
 SNAPSHOT_COUNTS_SCHEMA = StructType(
@@ -81,22 +82,28 @@ def load_graph(spark: SparkSession, sources: G.GraphSources, db: str, dt: str) -
 
 
 def _quarantine(spark: SparkSession, db: str, table: str, rejects: DataFrame, dt: str) -> int:
-    return replace_snapshot(spark, rejects, f"{db}.{table}", dt, (), ("path",))["rows"]
+    return replace_snapshot(spark, rejects, f"{db}.{table}", dt, (), ("path", "line"))["rows"]
+
+
+def _publish_word_ids(spark: SparkSession, lines: DataFrame, db: str, date: str) -> int:
+    words, rejects = D.good_and_rejects(staged(D.parsed_word_ids(lines, date), "word-ids"))
+    _quarantine(spark, db, "word_id_rejects", rejects, date)
+    return _publish(spark, db, "word_ids", words, date)
 
 
 def load_daily_dictionaries(
     spark: SparkSession, sku_word: DataFrame, lines: DataFrame, db: str, dt: str
 ) -> DataFrame:
     """Publish one date's SKU word lists and word-id dictionary; bad word-id lines are quarantined."""
-    words, rejects = D.word_ids(lines, dt)
-    counts = _publish_all(spark, db, {"sku_words": D.sku_words(sku_word), "word_ids": words}, dt)
-    _quarantine(spark, db, "word_id_rejects", rejects, dt)
-    return _counts(spark, counts)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        skus = pool.submit(_publish, spark, db, "sku_words", D.sku_words(sku_word), dt)
+        words = pool.submit(_publish_word_ids, spark, lines, db, dt)
+        return _counts(spark, {"sku_words": skus.result(), "word_ids": words.result()})
 
 
 def load_weekly_dictionaries(spark: SparkSession, lines: DataFrame, db: str, date: str) -> DataFrame:
     """Publish one week's similar words from every sub folder of that date."""
-    similar, rejects = D.similar_words(lines, date)
+    similar, rejects = D.good_and_rejects(staged(D.parsed_similar_words(lines, date), "similar-words"))
     counts = {"similar_words": _publish(spark, db, "similar_words", similar, date)}
     _quarantine(spark, db, "similar_word_rejects", rejects, date)
     return _counts(spark, counts)
@@ -107,7 +114,7 @@ def load_word_relations(spark: SparkSession, lines: DataFrame, db: str, version:
 
     Earlier rows of the same version are replaced; other versions stay.
     """
-    relations, rejects = D.word_relations(lines, version)
+    relations, rejects = D.word_relations(staged(D.parsed_relations(lines, version), "relations"))
     measured = replace_snapshot(
         spark,
         relations,
@@ -120,12 +127,44 @@ def load_word_relations(spark: SparkSession, lines: DataFrame, db: str, version:
         count_when={"lower": F.col("relation") == "lower", "upper": F.col("relation") == "upper"},
     )
     replace_snapshot(
-        spark, rejects, f"{db}.relation_rejects", version, (), ("path",),
+        spark, rejects, f"{db}.relation_rejects", version, (), ("path", "line"),
         date_column="product_version", date_is_text=True,
     )
     return _counts(spark, {"lower": measured["lower"], "upper": measured["upper"]})
 
 
+def import_dictionary_files(
+    spark: SparkSession, feeds: str, db: str, word_date: str, similar_date: str, version: str
+) -> DataFrame:
+    """Import the three text feeds from files under ``feeds`` into dictionary tables of ``db``.
+
+    Only files of the dates and the version asked for are read: word ids from
+    ``wordfeed/<date>/word2id/``, similar words from all folders of
+    ``similar/<date>/``, relations from ``relation/version=<version>/``.  A feed
+    without such files fails the import.  Each table has that date or version
+    replaced, so a rerun leaves the same rows; rejected lines go to the tables
+    ``*_rejects``.  Returns the tables' rows of these dates: ``table``, ``version``,
+    ``category``, ``relation``, ``word`` and ``value``.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    _publish_word_ids(spark, read_text_feed(spark, feeds, f"wordfeed/{word_date}/word2id/*"), db, word_date)
+    load_weekly_dictionaries(spark, read_text_feed(spark, feeds, f"similar/{similar_date}/*/*"), db, similar_date)
+    load_word_relations(spark, read_text_feed(spark, feeds, f"relation/version={version}/*/*"), db, version)
+
+    def rows(table: str, date: str, word: str, value: str) -> DataFrame:
+        found = spark.table(f"{db}.{table}").where(F.col("snapshot_date") == F.lit(date).cast("date"))
+        labels = [F.lit(v).alias(c) for c, v in (("table", table), ("version", date), ("category", ""), ("relation", ""))]
+        return found.select(*labels, F.col(word).alias("word"), F.col(value).cast("string").alias("value"))
+
+    relations = spark.table(f"{db}.word_relations").where(F.col("product_version") == version)
+    labels = F.lit("word_relations").alias("table"), F.col("product_version").alias("version"), "category", "relation"
+    return (
+        rows("word_ids", word_date, "product_word", "id")
+        .unionByName(rows("similar_words", similar_date, "word", "similar_words"))
+        .unionByName(relations.select(*labels, "word", F.col("word_list").alias("value")))
+    )
+
+
 # ---------------------------------------------------------------- refresh cycle
 
 
@@ -155,22 +194,6 @@ def refresh(
     return True
 
 
-def load_incremental(
-    spark: SparkSession,
-    db: str,
-    dataset: str,
-    ready: str,
-    load: Callable[[str], object],
-    tables: Sequence[str],
-    keep_days: int,
-) -> bool:
-    """Load the ready date only if it is newer than the last loaded one (dates in between are skipped).
-
-    The same cycle as :func:`refresh`: load, log after success, then expire.
-    """
-    return refresh(spark, db, dataset, ready, load, tables, keep_days)
-
-
 def remaining_snapshots(
     spark: SparkSession, db: str, dataset: str, tables: Sequence[str], keep_days: int
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "prodgraph") -> SparkSession:
@@ -48,3 +48,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared work area for one run."""
     base = spark.conf.get("spark.checkpoint.dir", None) or f"{_warehouse(spark)}/_work"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work area and read back, for results that are used more than once."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -7,7 +7,7 @@ table already holds.  Three feeds share the root and are told apart by path:
 
 * ``wordfeed/<date>/word2id/<file>``: ``word<TAB>id``
 * ``similar/<date>/<sub folder>/<file>``: ``word<TAB>word:score,...``
-* ``relation/<key>=<version>/<key>=<category>/<file>``: ``word<TAB>narrower:score,...``
+* ``relation/version=<version>/<key>=<category>/<file>``: ``word<TAB>narrower:score,...``
 
 Field splitting uses ``split`` on a tab, never the CSV reader, which would treat
 ``"`` as a quote and empty fields as NULL.
@@ -43,7 +43,7 @@ def read_text_feed(spark: SparkSession, root: str, pattern: str = "*/*/*/*") ->
     base = root.rstrip("/")
     raw = (
         spark.read.option("recursiveFileLookup", "true")
-        .text(f"{base}/{pattern}")
+        .text(f"{base}/{pattern}", lineSep="\n")
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").alias("modified_ts"),
@@ -128,6 +128,9 @@ def with_path_labels(lines: DataFrame) -> DataFrame:
 
 
 def relation_lines(lines: DataFrame, version: str | None = None) -> DataFrame:
-    """Relation feed lines labelled with version and category, for one version or all."""
-    prefix = "relation/" if version is None else f"relation/version={version}/"
+    """Relation feed lines labelled with version and category, for one version or all.
+
+    Version folders are named ``version=``; others under ``relation/`` are left alone.
+    """
+    prefix = "relation/version=" if version is None else f"relation/version={version}/"
     return with_path_labels(lines.where(F.col("path").startswith(prefix)))

@@ -87,33 +87,25 @@ def _file_sink(frame: DataFrame, output: str, checkpoint: str):
     )
 
 
+def _outcomes(parsed: DataFrame) -> DataFrame:
+    """Parsed lines told apart by ``outcome``; a rejected one has only what ``reject`` says of it."""
+    bad = F.col("reject").isNotNull()
+    data = [F.when(~bad, F.col(c)).alias(c) for c in parsed.columns if c != "reject"]
+    return parsed.select(F.when(bad, "rejected").otherwise("good").alias("outcome"), *data, "reject.*")
+
+
 def word_id_outcomes(lines: DataFrame) -> DataFrame:
-    """Parse word-id lines into one frame of good rows and rejects, told apart by ``outcome``."""
+    """Word-id lines as good rows and rejects in one frame, each line parsed once."""
     dated = lines.withColumn("dt", _date_from_path(F.col("path"), 1))
-    good, rejects = D.word_ids(dated, carry=("dt",))
-    return good.select(
-        F.lit("good").alias("outcome"), "dt", "id", "product_word",
-        *[F.lit(None).cast("string").alias(c) for c in ("feed", "path", "line", "reason")],
-    ).unionByName(
-        rejects.select(
-            F.lit("rejected").alias("outcome"), F.lit(None).cast("date").alias("dt"),
-            F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("product_word"),
-            "feed", "path", "line", "reason",
-        )
-    )
+    return _outcomes(D.parsed_word_ids(dated, carry=("dt",)))
 
 
 def lower_word_outcomes(lines: DataFrame) -> DataFrame:
-    """Parse relation lines into narrower-word rows and rejects, told apart by ``outcome``."""
-    lower, rejects = D.lower_words(lines)
-    blank = [F.lit(None).cast("string").alias(c) for c in ("feed", "path", "line", "reason")]
-    return lower.select(F.lit("good").alias("outcome"), *lower.columns, *blank).unionByName(
-        rejects.select(
-            F.lit("rejected").alias("outcome"),
-            *[F.lit(None).cast("string").alias(c) for c in lower.columns],
-            "feed", "path", "line", "reason",
-        )
-    )
+    """Relation lines as narrower-word rows and rejects in one frame, each line parsed once."""
+    parsed = D.parsed_relations(lines)
+    lower = D.lower_rows(parsed).columns
+    relation, words = F.lit("lower").alias("relation"), F.array_join("items", ",").alias("word_list")
+    return _outcomes(parsed.select("*", relation, words).select(*lower, "reject"))
 
 
 def ingest_word_ids(

@@ -42,7 +42,7 @@ def test_similar_and_lower_lines(spark, line, similar, lower):
     got = [r["similar_words"] for r in sim_good.collect()]
     assert got == ([] if similar is None else [similar])
     assert sim_bad.count() == (1 if similar is None else 0)
-    low_good, low_bad = D.lower_words(_lines(spark, "relation/v=2024-01-08/c=007/part-0", [line]), "2024-01-08")
+    low_good, low_bad = D.lower_words(_lines(spark, "relation/version=2024-01-08/c=007/part-0", [line]), "2024-01-08")
     rows = low_good.collect()
     assert [r["word_list"] for r in rows] == ([] if lower is None else [lower])
     assert low_bad.count() == (1 if lower is None else 0)
