@@ -2,27 +2,30 @@
 
 Only suffixes that begin at minimisers are kept: places that their own words
 select, so equal passages keep equal places.  Sorting the suffixes puts those that
-begin alike next to each other.  Comparing neighbours finds how far each match
-goes on to the right, and a second order how far it reaches to the left.
+begin alike next to each other.  These are then compared further to the left and to
+the right, until enough words agree with one of the others.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodgraph.llm import text as T
-from prodgraph.session import work_dir
+from prodgraph.session import staged
 
 LEAST_WORDS = 50
 GRAM = 5
 SPAN = 16  # every so many neighbouring grams hold a minimiser
 HEAD = 30  # words of a suffix that must be equal: at most LEAST_WORDS - GRAM - SPAN + 1
 SIDE = LEAST_WORDS - HEAD  # words compared on either side of them
+COMMON = 100_000  # places of a head that a task compares at most
+AT_ONCE = 20_000
 
 
 def minimisers(grams: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -59,7 +62,7 @@ def heads(texts: DataFrame) -> DataFrame:
                 ids = batch.column(0).take(pa.array(low + text))
                 yield pa.RecordBatch.from_pydict({"id": ids, "place": (chosen - first[text]).astype(np.int32), "head": found})
 
-    return texts.mapInArrow(cut, "id long, place int, head long")
+    return texts.mapInArrow(cut, "id binary, place int, head long")
 
 
 def contexts(texts: DataFrame) -> DataFrame:
@@ -89,30 +92,113 @@ def contexts(texts: DataFrame) -> DataFrame:
                 ids = batch.column(0).take(pa.array(low + text))
                 yield pa.RecordBatch.from_pydict({"id": ids, "place": (chosen - first[text]).astype(np.int32), "head": found} | near)
 
-    return texts.select("id", "text", "places").mapInArrow(cut, "id long, place int, head long, left binary, right binary")
+    return texts.select("id", "text", "places").mapInArrow(cut, "id binary, place int, head long, left binary, right binary")
 
 
-def longest(suffix: DataFrame, side: str) -> DataFrame:
-    """``(id, place, n)``: over how many words of ``side`` each suffix agrees with a neighbour in sorted order."""
+def keys(head: np.ndarray, near: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all ``LEAST_WORDS`` words that hold a head, and which exist: one column for each number of words before it."""
+    hashes, sizes = {}, {}
+    for side, words in near.items():
+        hashes[side] = np.zeros((len(head), SIDE + 1), np.uint64)
+        for i in range(SIDE):
+            hashes[side][:, i + 1] = T.mix(hashes[side][:, i] + words[:, i].astype(np.uint64) * np.uint64(T.MIX[0]) + np.uint64(1))
+        sizes[side] = np.cumprod(words != 0, axis=1).sum(axis=1)
+    before = np.arange(SIDE + 1)
+    exist = (before <= sizes["left"][:, None]) & (SIDE - before <= sizes["right"][:, None])
+    both = T.mix(hashes["left"] + before.astype(np.uint64)) + np.uint64(3) * hashes["right"][:, ::-1]
+    return T.mix(both ^ head.view(np.uint64)[:, None]), exist
+
+
+def sides(table: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
+    return {side: np.frombuffer(b"".join(table[side].to_pylist()), ">u4").reshape(-1, SIDE) for side in ("left", "right")}
+
+
+def reach(place: np.ndarray, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(begin, end)`` of all the words that the columns of ``fits`` stand for; they overlap in the head."""
+    most, least = SIDE - fits[:, ::-1].argmax(axis=1), fits.argmax(axis=1)
+    return place - most, place + LEAST_WORDS - least
+
+
+def matches(suffix: DataFrame) -> DataFrame:
+    """``(id, begin, end, first)``: how far each suffix agrees with others to the left and right, ``LEAST_WORDS`` words at least.
+
+    Each stretch of that length agrees with one other place as a whole.  The rows with
+    ``first`` cover only those that have occurred before, in order of id and place.
+    """
+    found = "id binary, begin long, end long, first boolean"
+
+    def judge(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        head, place = table["head"].to_numpy(), table["place"].to_numpy().astype(np.int64)
+        hashes, exist = keys(head, sides(table))
+        again, later = np.zeros_like(exist), np.zeros_like(exist)
+        for i in range(SIDE + 1):  # the rows come in order of id and place
+            rows = np.flatnonzero(exist[:, i])
+            _, first, number, count = np.unique(hashes[rows, i], return_index=True, return_inverse=True, return_counts=True)
+            again[rows, i] = count[number] > 1
+            later[rows, i] = first[number] != np.arange(len(rows))
+        for fits, all_places in ((again, True), (later, False)):
+            rows = np.flatnonzero(fits.any(axis=1))
+            begin, end = reach(place[rows], fits[rows])
+            ids = table["id"].combine_chunks().take(pa.array(rows))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(begin), pa.array(end), pa.array(np.full(len(rows), not all_places))], ["id", "begin", "end", "first"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_match = None, 0
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            head = batch["head"].to_numpy()
+            if len(head) and held and sum(map(len, held)) >= AT_ONCE:
+                cut = int(np.argmax(np.append(head, head[-1] + 1) != held[-1]["head"][-1].as_py()))
+                held.append(batch.slice(0, cut))
+                if cut < len(head):
+                    yield from judge(pa.Table.from_batches(held))
+                    held = [batch.slice(cut)]
+            elif len(head):
+                held.append(batch)
+        if held:
+            yield from judge(pa.Table.from_batches(held))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            if not len(table):
-                continue
-            head = table["head"].to_numpy()
-            near = np.frombuffer(b"".join(table[side].to_pylist()), ">u4").reshape(-1, SIDE)
-            equal = (near[1:] == near[:-1]) & (near[1:] != 0)
-            match = np.where(head[1:] == head[:-1], np.cumprod(equal, axis=1).sum(axis=1), -1)
-            best = np.maximum(np.concatenate([[held_match if held is not None else -1], match]), np.append(match, -1))
-            yield pa.RecordBatch.from_pydict({"id": table["id"].combine_chunks()[:-1], "place": table["place"].combine_chunks()[:-1], "n": best[:-1]})
-            held, held_match = table.slice(len(table) - 1).to_batches()[0], best[-1]
-        if held is not None:
-            yield pa.RecordBatch.from_pydict({"id": held.column(0), "place": held.column(1), "n": np.array([held_match])})
-
-    ordered = suffix.select("id", "place", "head", side).repartition("head").sortWithinPartitions("head", side, "id", "place")
-    return ordered.mapInArrow(compare, "id long, place int, n long").where("n >= 0")
+            hashes, exist = keys(batch["head"].to_numpy(), sides(batch))
+            row, before = np.nonzero(exist)
+            columns = {"id": batch["id"].take(pa.array(row)), "place": batch["place"].take(pa.array(row)), "before": before, "key": hashes[row, before].view(np.int64)}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    # A head that very many places share is too much for one task.  Its places are compared
+    # by their keys instead, which are counted before they are shuffled.
+    common = staged(suffix.groupBy("head").count().where(F.col("count") > COMMON).select("head"), "common-heads")
+    few = suffix.join(common, "head", "left_anti").repartition("head").sortWithinPartitions("head", "id", "place")
+    near = few.select("id", "place", "head", "left", "right").mapInArrow(compare, found)
+    if common.isEmpty():
+        return near
+    many = suffix.join(common, "head", "left_semi").select("id", "place", "head", "left", "right")
+    many = many.mapInArrow(spread, "id binary, place int, before long, key long")
+    place = F.struct("id", F.col("place") - F.col("before"))
+    shared = many.groupBy("key").agg(F.min(place).alias("least"), F.max(place).alias("most")).where("least != most").select("key", "least")
+    begin = F.col("place") - F.col("before")
+    kept = many.join(shared, "key").select("id", begin.alias("begin"), (begin + LEAST_WORDS).alias("end"), F.explode(F.array(F.lit(False), place != F.col("least"))).alias("first"), (place != F.col("least")).alias("later"))
+    return near.unionByName(kept.where("later OR NOT first").select("id", "begin", "end", "first").distinct())
+
+
+def merged(spans: DataFrame) -> DataFrame:
+    """``(id, begin, end)``: spans that touch or overlap as one."""
+    order = Window.partitionBy("id").orderBy("begin", "end")
+    before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = spans.withColumn("new", F.coalesce((F.col("begin") > before).cast("int"), F.lit(1))).withColumn("run", F.sum("new").over(order))
+    return runs.groupBy("id", "run").agg(F.min("begin").alias("begin"), F.max("end").alias("end")).drop("run")
+
+
+def text_id(text: str) -> Column:
+    return F.unhex(F.md5(F.col(f"`{text}`")))
+
+
+def text_matches(docs: DataFrame, text: str) -> DataFrame:
+    """The ``matches`` among the different texts of ``docs``."""
+    texts = docs.select(text_id(text).alias("id"), F.col(f"`{text}`").alias("text")).where("text IS NOT NULL")
+    shared = heads(texts).repartition("head").dropDuplicates(["head", "id", "place"])
+    shared = shared.withColumn("n", F.count("*").over(Window.partitionBy("head"))).where("n > 1")
+    places = shared.groupBy("id").agg(F.collect_list("place").alias("places"))
+    return matches(staged(contexts(texts.join(places, "id").dropDuplicates(["id"])), "suffixes"))
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -124,26 +210,38 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     one.  A text that several rows share is a passage as a whole.  Null and shorter
     texts have none.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).where("text IS NOT NULL").withColumn("id", F.xxhash64("text"))
-    texts = rows.select("id", "text")
-    shared = heads(texts).repartition("head").dropDuplicates(["head", "id", "place"])
-    shared = shared.withColumn("n", F.count("*").over(Window.partitionBy("head"))).where("n > 1")
-    places = shared.groupBy("id").agg(F.collect_list("place").alias("places"))
-    path = work_dir(spark, "suffixes")
-    contexts(texts.join(places, "id").dropDuplicates(["id"])).write.parquet(path)
-    suffix = spark.read.parquet(path)
-
-    both = longest(suffix, "left").withColumn("m", F.lit(0)).unionByName(longest(suffix, "right").select("id", "place", F.lit(0).alias("n"), F.col("n").alias("m")))
-    reached = both.groupBy("id", "place").agg(F.max("n").alias("n"), F.max("m").alias("m")).where(F.col("n") + F.col("m") >= SIDE)
-    matched = reached.select("id", (F.col("place") - F.col("n")).alias("begin"), (F.col("place") + HEAD + F.col("m")).alias("end"))
+    rows = docs.select(F.col(f"`{key}`").alias("key"), text_id(text).alias("id"), F.col(f"`{text}`").alias("text")).where("text IS NOT NULL")
     words = F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""))
-    copied = texts.groupBy("id").agg(F.count("*").alias("n"), F.first("text").alias("text")).where("n > 1")
-    whole = copied.select("id", F.lit(0).cast("long").alias("begin"), words.cast("long").alias("end"))
+    copied = rows.groupBy("id").agg(F.count("*").alias("n"), F.first("text").alias("text")).where("n > 1")
+    whole = copied.select("id", F.lit(0).cast("long").alias("begin"), words.cast("long").alias("end")).where(F.col("end") >= LEAST_WORDS)
+    found = merged(text_matches(docs, text).where("NOT first").drop("first").unionByName(whole))
+    return rows.select("key", "id").join(found, "id").select(F.col("key").alias(key), "begin", "end")
 
-    spans = matched.unionByName(whole)
-    order = Window.partitionBy("id").orderBy("begin", "end")
-    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = spans.withColumn("new", F.coalesce((F.col("begin") > reach).cast("int"), F.lit(1))).withColumn("run", F.sum("new").over(order))
-    merged = runs.groupBy("id", "run").agg(F.min("begin").alias("begin"), F.max("end").alias("end")).where(F.col("end") - F.col("begin") >= LEAST_WORDS)
-    return rows.select("key", "id").join(merged, "id").select(F.col("key").alias(key), "begin", "end")
+
+def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without passages that occur elsewhere before; all rows and columns stay.
+
+    Before means in order of the texts' digests, then of place, so one copy of every
+    passage remains.  Rows with equal texts stay equal: leave repeats of whole texts to
+    a search for duplicates.  White space after a passage goes with it.
+    """
+    spans = merged(text_matches(docs, text).where("first").drop("first"))
+    spans = spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans")).select(F.struct("id", "spans").alias("cuts"))
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    joined = docs.select(rest, text_id(text).alias("id")).join(spans, F.col("id") == F.col("cuts.id"), "left")
+    schema = joined.select("row").schema
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, texts = batch.column(0), []
+            for whole, spans in zip(row.field(text), batch.column(1)):
+                whole = whole.as_py()
+                if whole is not None and spans.is_valid:
+                    places = [m.start() for m in re.finditer(r"[^\x20\x09-\x0D]+", whole)] + [len(whole)]
+                    for span in reversed(spans.as_py()):
+                        whole = whole[: places[span["begin"]]] + whole[places[span["end"]] :]
+                texts.append(whole)
+            fields = [pa.array(texts, field.type) if field.name == text else row.field(i) for i, field in enumerate(row.type)]
+            yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays(fields, fields=list(row.type))], ["row"])
+
+    return joined.select("row", "cuts.spans").mapInArrow(cut, schema).select("row.*")

@@ -136,6 +136,46 @@ def test_repeated_passages(make_docs, prose):
     assert found == {(n + 1, 20, 80), (n + 2, 3, 63)}
 
 
+def plain_repeats(texts: list[str | None]) -> set[tuple[int, int, int]]:
+    """All words inside stretches of 50 words that occur twice, as spans."""
+    words = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for t in texts]
+    at = {}
+    for i, text in enumerate(words):
+        for place in range(len(text) - 49):
+            at.setdefault(tuple(text[place : place + 50]), []).append((i, place))
+    hit = {(i, place + k) for places in at.values() if len(places) > 1 for i, place in places for k in range(50)}
+    return {(i + 1, a, next(b for b in range(a, 10**6) if (i, b) not in hit)) for i, a in hit if (i, a - 1) not in hit}
+
+
+@pytest.mark.parametrize("common", [repeats.COMMON, 2])
+def test_repeats_agree_with_every_stretch_compared(make_docs, monkeypatch, common):
+    import random
+
+    monkeypatch.setattr(repeats, "COMMON", common)
+    monkeypatch.setattr(repeats, "AT_ONCE", 10)
+    rng = random.Random(common)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    shared = [[word() for _ in range(120)] for _ in range(4)]
+    texts = []
+    for _ in range(60):
+        parts = [[word() for _ in range(rng.choice([0, 3, 30]))] for _ in range(3)]
+        for part in parts[:2]:
+            low = rng.randrange(70)
+            part += rng.choice(shared)[low : low + rng.choice([20, 48, 49, 50, 51, 70])]
+        texts.append(" ".join(sum(parts, [])))
+    # Shares 48 words with each of two others, but never 50 with one.
+    a, b, c = ([word() for _ in range(60)] for _ in range(3))
+    texts += [" ".join(a), " ".join(b[:4] + a[4:52] + b[4:]), " ".join(c[:9] + a[10:58] + c[9:])]
+    docs = make_docs(*texts)
+    assert {(r.doc_id, r.begin, r.end) for r in repeats.repeated_passages(docs).collect()} == plain_repeats(texts)
+
+    clean = repeats.remove_repeats(docs.withColumn("cuts", F.lit("clash")))
+    rows = {r.doc_id: r.text for r in clean.collect()}
+    left = [rows[i + 1] for i in range(len(texts))]
+    assert clean.columns == [*docs.columns, "cuts"] and left[-3:] == texts[-3:] and left != texts
+    assert set(" ".join(left).split()) == set(" ".join(texts).split())
+
+
 @pytest.mark.parametrize("max_hashes", [contamination.MAX_HASHES, 1])
 def test_contamination(spark, make_docs, prose, monkeypatch, max_hashes):
     monkeypatch.setattr(contamination, "MAX_HASHES", max_hashes)
@@ -231,7 +271,7 @@ def test_licence_training_takes_whole_lines_once(make_docs, prose, monkeypatch):
     assert sorted(lines) == texts and min(map(len, lines)) > 2_000
 
 
-@pytest.mark.parametrize("run", [quality.keep_good, shingle_join.components, shingle_join.drop_near_duplicates, repeats.repeated_passages, secret_scan.redact, licences.licences])
+@pytest.mark.parametrize("run", [quality.keep_good, shingle_join.components, shingle_join.drop_near_duplicates, repeats.repeated_passages, repeats.remove_repeats, secret_scan.redact, licences.licences])
 def test_empty_tables(make_docs, run):
     assert run(make_docs("x").limit(0)).count() == 0
 
