@@ -88,6 +88,13 @@ def map_to_json(m: Column | str, empty: str = "NULL") -> Column:
     return F.when(F.coalesce(F.size(mc), F.lit(-1)) > 0, F.to_json(ordered)).otherwise(F.lit(empty))
 
 
+def join_objects(*objects: Column | str, empty: str = "NULL") -> Column:
+    """Compact JSON objects with different keys as one object; ``empty`` if they have none."""
+    inner = [F.substring(_col(o), F.lit(2), F.length(_col(o)) - 2) for o in objects]
+    joined = F.concat_ws(",", *(F.when(i != "", i) for i in inner))
+    return F.when(joined == "", empty).otherwise(F.concat(F.lit("{"), joined, F.lit("}")))
+
+
 def array_column(c: Column | str, element_type: DataType) -> Column:
     """Carry an array to a target as a native array of ``element_type``."""
     return _col(c).cast(ArrayType(element_type))

@@ -146,12 +146,15 @@ def mirrored_edges_of(src: DataFrame, forward: EdgeSpec, reverse: EdgeSpec) -> D
 # ---------------------------------------------------------------- vertices
 
 
-def vertex_sku(src_sku: DataFrame) -> DataFrame:
-    """SKU vertices: ``sku_<item_sku_id>``, display ``sku_name``, 6 numeric and 14 string bag keys."""
+def vertex_sku(src_sku: DataFrame, *carry: str) -> DataFrame:
+    """SKU vertices: ``sku_<item_sku_id>``, display ``sku_name``, 6 numeric and 14 string bag keys.
+
+    ``carry`` names source columns to keep beside them.
+    """
     is_attr = numeric_bag({k: F.col(c).try_cast("long") for k, c in SKU_NUMERIC_KEYS.items()})
     ss_attr = string_bag({k: F.col(c) for k, c in SKU_STRING_KEYS.items()})
     return src_sku.select(
-        *vertex_columns(typed_id("sku", F.col("item_sku_id")), "sku", F.col("sku_name"), is_attr, ss_attr)
+        *carry, *vertex_columns(typed_id("sku", F.col("item_sku_id")), "sku", F.col("sku_name"), is_attr, ss_attr)
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from prodgraph.functions.dates import expiry_cutoff, ready_date
+from prodgraph.operators import catalogue as C
 from prodgraph.operators import dictionaries as D
 from prodgraph.operators import graph as G
 from prodgraph.schemas import LAYOUTS
@@ -81,6 +82,33 @@ def load_graph(spark: SparkSession, sources: G.GraphSources, db: str, dt: str) -
     return _counts(spark, _publish_all(spark, db, frames, dt))
 
 
+def export_clean_graph(spark: SparkSession, sources: G.GraphSources, db: str, dt: str) -> DataFrame:
+    """Publish one date's graph for a graph engine: ``clean_vertices``, ``clean_edges``, ``clean_edge_rejects``.
+
+    Ids are unique, edges don't repeat, and both ends of each are vertices of the same
+    date.  To hold to that, edges are checked against the vertices as published; those
+    that lack an end are set aside with the end's name.  Returns both tables as one:
+    ``record`` is ``vertex`` or ``edge``, ``id`` a vertex or an edge's ``v1``, ``target``
+    its ``v2``.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+
+    def published(table: str, rows: DataFrame, layout: str | None) -> DataFrame:
+        parts, order = (LAYOUTS[layout].partition_by, LAYOUTS[layout].sort_by) if layout else ((), ("v1", "v2"))
+        replace_snapshot(spark, rows, f"{db}.{table}", dt, parts, order)
+        return spark.table(f"{db}.{table}").where(F.col("snapshot_date") == F.lit(dt).cast("date"))
+
+    vertices = published("clean_vertices", C.distinct_vertices(G.graph_vertices(sources)), "vertices")
+    edges = staged(C.checked_edges(G.graph_edges(sources), vertices), "checked-edges")
+    published("clean_edge_rejects", edges.where("missing IS NOT NULL"), None)
+    edges = published("clean_edges", G.with_edge_family(edges.where("missing IS NULL").drop("missing")), "edges")
+    shared = ["type", "display", "is_attr", "fs_attr", "ss_attr", "bs_attr"]
+    nothing = F.lit(None).cast("string").alias("target"), F.lit(None).cast("float").alias("w"), F.lit(None).cast("tinyint").alias("dir")
+    return vertices.select(F.lit("vertex").alias("record"), "id", *nothing, *shared).unionByName(
+        edges.select(F.lit("edge").alias("record"), F.col("v1").alias("id"), F.col("v2").alias("target"), "w", "dir", *shared)
+    )
+
+
 def _quarantine(spark: SparkSession, db: str, table: str, rejects: DataFrame, dt: str) -> int:
     return replace_snapshot(spark, rejects, f"{db}.{table}", dt, (), ("path", "line"))["rows"]
 
