@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodgraph.llm import text as T
+from prodgraph.llm.joins import look_up
 from prodgraph.session import work_dir
 
 BLOCK = 4
-COMMON = 1_000  # rows with the same key that are joined apart from the others
 WIDTH = 16  # bytes of a node's digest
 ROOT = bytes(WIDTH)
 
@@ -100,21 +100,6 @@ def blocks(paths: DataFrame) -> DataFrame:
     return found.groupBy("above", "depth", "nodes", "sizes").agg(F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs"))
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """``rows`` left-joined with ``table``, whose ``key`` is unique.
-
-    Keys that more than ``COMMON`` rows share are joined apart: few keys can be so
-    common, so Spark can broadcast their part of ``table`` and the rows stay where
-    they are.
-    """
-    spark, path = rows.sparkSession, work_dir(rows.sparkSession, "common-keys")
-    common = rows.groupBy(key).count().where(F.col("count") > COMMON).select(key)
-    table.join(common, key, "left_semi").withColumn("_common", F.lit(True)).write.parquet(path)
-    joined = rows.join(spark.read.parquet(path), key, "left")
-    rest = joined.where("_common IS NULL").select(rows.columns).join(table, key, "left")
-    return joined.where("_common").drop("_common").unionByName(rest)
-
-
 def inside(found: DataFrame) -> DataFrame:
     """Every turn of the blocks ``found`` as a node: ``(node, parent, depth, size, conv_id, n_convs)``."""
     node = lambda at: F.substring("nodes", at * WIDTH + 1, F.lit(WIDTH))

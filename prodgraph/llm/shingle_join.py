@@ -20,13 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodgraph.llm import text as T
+from prodgraph.llm.joins import look_up
 from prodgraph.operators.traversal import connected_components
-from prodgraph.session import work_dir
+from prodgraph.session import staged
 
 WIDTH = 5
 PERCENT = 75
 SPARE = 8  # one in so many shingles is added to the prefix, and as many must be shared
-BLOCK = 1_000
+BLOCK = 1_000  # stored sets that are searched together
+PROBES = 10_000  # sets that search them in one task
 REFRESH = 256
 
 
@@ -170,9 +172,7 @@ def classes(texts: DataFrame) -> DataFrame:
     rarest = F.slice("shared", F.lit(1), F.size("shared") - least + 1)
     keys = sets.where(F.size("shared") >= least).select("id", F.explode(rarest).alias("key")).select("id", "key.shingle")
     edges = keys.withColumn("first", F.min("id").over(by_shingle)).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    path = work_dir(texts.sparkSession, "candidates")
-    edges.distinct().write.parquet(path)
-    edges = texts.sparkSession.read.parquet(path)
+    edges = staged(edges.distinct(), "candidates")
     nodes = edges.select(F.explode(F.array("a", "b")).alias("id"))
     return connected_components(nodes, edges).withColumnRenamed("component", "class")
 
@@ -195,17 +195,17 @@ def alike(a: str, b: str) -> Column:
 
 
 def match_blocks(rows: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` between the stored and the probing sets of each ``(class, block)``."""
+    """Links ``(a, b)`` between the stored and the probing sets of each ``(class, block, part)``."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, at, probes = Trie(), None, 0
         for batch in batches:
             links: list[tuple[int, int]] = []
-            columns = [c.to_pylist() for c in batch.columns[:4]]
-            for i, (group, block, probing, name) in enumerate(zip(*columns)):
-                if (group, block) != at:
-                    trie, at, probes = Trie(), (group, block), 0
-                items = tuple(batch.column(4)[i].values.to_numpy().tolist())
+            columns = [c.to_pylist() for c in batch.columns[:5]]
+            for i, (*group, probing, name) in enumerate(zip(*columns)):
+                if group != at:
+                    trie, at, probes = Trie(), group, 0
+                items = tuple(batch.column(5)[i].values.to_numpy().tolist())
                 if probing:
                     links += ((name, other) for other in trie.links(name, items))
                     probes += 1
@@ -215,44 +215,56 @@ def match_blocks(rows: DataFrame) -> DataFrame:
                     trie.insert(name, items)
             yield pa.RecordBatch.from_pydict({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
-    ordered = rows.repartition("class", "block").sortWithinPartitions("class", "block", "probing", "id")
-    return ordered.select("class", "block", "probing", "id", "set").mapInArrow(match, "a long, b long")
+    group = ["class", "block", "part"]
+    ordered = rows.repartition(*group).sortWithinPartitions(*group, "probing", "id")
+    return ordered.select(*group, "probing", "id", "set").mapInArrow(match, "a long, b long")
 
 
 def text_links(texts: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that connect all alike texts of ``texts`` (``id``, ``text``; equal ids have equal texts)."""
-    spark = texts.sparkSession
-    path = work_dir(spark, "shingles")
     found = texts.join(classes(texts), "id").dropDuplicates(["id"])
-    with_shingles(found).write.parquet(path)
-    sets = spark.read.parquet(path)
+    sets = staged(with_shingles(found), "shingles")
 
     first = sets.where(F.col("id") == F.col("class")).select("class", F.col("set").alias("first"))
-    judged = sets.join(first, "class").select("id", "class", alike("set", "first").alias("linked"))
+    judged = staged(look_up(sets, first, "class").select("id", "class", alike("set", "first").alias("linked")), "compared")
     direct = judged.where("linked AND id != class").select(F.col("id").alias("a"), F.col("class").alias("b"))
 
-    apart = judged.where("NOT linked").select("id", "class")
-    blocks = apart.groupBy("class").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    stored = sets.join(apart, ["id", "class"]).join(blocks, "class").select("id", "class", block.alias("block"), F.lit(0).alias("probing"), "set")
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    probing = sets.join(blocks, "class").select("id", "class", every, F.lit(1).alias("probing"), "set")
+    # Each block of the sets that are left meets the whole class, in parts of bounded size.
+    apart = judged.where("NOT linked").select("id")
+    count = lambda n, size: F.ceil(n / size).cast("int")
+    sizes = judged.groupBy("class").agg(count(F.count_if(~F.col("linked")), BLOCK).alias("blocks"), count(F.count("*"), PROBES).alias("parts"))
+    sizes = staged(sizes.where("blocks > 0"), "blocks")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    dealt = sets.join(sizes, "class")
+    block, part = F.pmod(F.xxhash64("id"), "blocks").cast("int"), F.pmod(F.xxhash64("id", F.lit(1)), "parts").cast("int")
+    stored = dealt.join(apart, "id", "left_semi").select("id", "class", block.alias("block"), every("parts").alias("part"), F.lit(0).alias("probing"), "set")
+    probing = dealt.select("id", "class", every("blocks").alias("block"), part.alias("part"), F.lit(1).alias("probing"), "set")
     return direct.unionByName(match_blocks(stored.unionByName(probing)))
 
 
+def number(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
 def with_ids(docs: DataFrame, text: str) -> DataFrame:
-    """``docs`` with ``_id``, a hash of the text; null for texts without words."""
+    """``(row, text, id)`` of ``docs``: all columns as one, and a number for each different text; null without words.
+
+    A 64-bit hash numbers the texts.  In a very large corpus a few share theirs by
+    chance; all but one of these get another, so that 128 bits tell texts apart.
+    """
     whole = F.col(f"`{text}`")
-    return docs.withColumn("_id", F.when(whole.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(whole)))
+    numbered = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), whole.alias("text"), number(whole).alias("hash"), F.md5(whole).alias("digest"))
+    seen = numbered.where("digest IS NOT NULL").groupBy("hash").agg(F.min("digest").alias("least"), F.max("digest").alias("most"))
+    unclear = staged(seen.where("least != most").select("hash", "least"), "shared-hashes")
+    joined = numbered.join(unclear, "hash", "left")
+    own = F.when(F.col("digest") != F.col("least"), F.xxhash64("digest", F.lit(1))).otherwise(F.col("hash"))
+    return joined.select("row", "text", F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), own).alias("id"))
 
 
-def groups(docs: DataFrame, text: str) -> DataFrame:
-    """``(_id, component)`` of every text that is linked with another one."""
-    texts = with_ids(docs, text).where("_id IS NOT NULL").select(F.col("_id").alias("id"), F.col(f"`{text}`").alias("text"))
-    path = work_dir(docs.sparkSession, "links")
-    text_links(texts).write.parquet(path)
-    links = docs.sparkSession.read.parquet(path)
-    return connected_components(links.select(F.explode(F.array("a", "b")).alias("id")), links).withColumnRenamed("id", "_id")
+def groups(marked: DataFrame) -> DataFrame:
+    """``(id, component)`` of every text of ``with_ids`` that is linked with another one."""
+    links = staged(text_links(marked.where("id IS NOT NULL").select("id", "text")), "links")
+    return connected_components(links.select(F.explode(F.array("a", "b")).alias("id")), links)
 
 
 def components(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -264,22 +276,27 @@ def components(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     and texts without words are linked with nothing and keep their own key.  Rows
     with the same text are compared once.  Null keys take no part in the minimum.
     """
-    rows = shingle_counts(with_ids(docs, text).select(F.col(f"`{key}`").alias("key"), "_id", F.col(f"`{text}`").alias("text")))
-    named = rows.join(groups(docs, text), "_id", "left").withColumn("component", F.coalesce("component", "_id"))
+    marked = with_ids(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")), "text")
+    rows = shingle_counts(marked.select("row.key", "id", "text"))
+    named = rows.join(groups(marked), "id", "left").withColumn("component", F.coalesce("component", "id"))
     smallest = named.where("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("component_id"))
     found = named.join(smallest, "component", "left")
     return found.select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row of ``docs`` for each component of alike texts, all columns unchanged.
 
-    Rows whose text is null or has no words all stay.
+    The text with the smallest number stays.  Of rows with that text it is the one with
+    the smallest ``key``, nulls first, and of these the one whose columns have the
+    smallest hash, so every run keeps the same rows.  Rows whose text is null or has no
+    words all stay.
     """
-    later = groups(docs, text).where("_id != component").select("_id")
     marked = with_ids(docs, text)
-    single = marked.where("_id IS NOT NULL").join(later, "_id", "left_anti").dropDuplicates(["_id"])
-    return single.unionByName(marked.where("_id IS NULL")).select(*(f"`{c}`" for c in docs.columns))
+    later = groups(marked).where("id != component").select("id")
+    order = F.struct(F.col("row").getField(key), F.xxhash64("row"))
+    single = marked.where("id IS NOT NULL").join(later, "id", "left_anti").groupBy("id").agg(F.min_by("row", order).alias("row"))
+    return single.select("row.*").unionByName(marked.where("id IS NULL").select("row.*"))
 
 
 def shingle_counts(texts: DataFrame) -> DataFrame:

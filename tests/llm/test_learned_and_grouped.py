@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from prodgraph.llm import prefix_tree, quality_classifier, queries, spelling
+from prodgraph.llm import joins, prefix_tree, quality_classifier, queries, spelling
 
 ODD = [None, "", " \n\t ", "one", "é.b, Öü ß\n", "x" * 5000, "same text", "same text"]
 
@@ -66,10 +66,10 @@ def plain_tree(chats: dict[int, list[tuple[str, str]]]) -> list[tuple]:
     return sorted((min(m), len(node), parent(node), len(m), len(children[node]), leaves[node], saved[node]) for node, m in members.items())
 
 
-@pytest.mark.parametrize("common", [prefix_tree.COMMON, 2])
+@pytest.mark.parametrize("common", [joins.COMMON, 2])
 def test_prefix_tree(spark, monkeypatch, common):
     # Conversations made up for the test: few different turns, so that many begin alike.
-    monkeypatch.setattr(prefix_tree, "COMMON", common)
+    monkeypatch.setattr(joins, "COMMON", common)
     rng = random.Random(common)
     chats = {i: [(rng.choice(["user", ""]), rng.choice(["", "é", "long text"])) for _ in range(rng.choice([0, 1, 3, 4, 5, 9]))] for i in range(80)}
     chats |= {100 + i: [("user", "same")] * 10 + [("user", "end")] * (i % 3) for i in range(30)}

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from prodgraph.llm import chat, contamination, licences, packing, quality, repeats, secret_scan, shingle_join, token_files, toxicity
+from prodgraph.llm import chat, contamination, joins, licences, packing, quality, repeats, secret_scan, shingle_join, token_files, toxicity
 from prodgraph.llm import text as T
 
 ODD = [None, "", " \n\t ", "one", "a  b \n\n c.　D,e f", "<|endoftext|> it's <|endoftext|>.", "é.b, Öü ß\n", "x" * 5000, "same text", "same text"]
@@ -110,6 +110,47 @@ def test_near_duplicates(make_docs, prose):
     assert kept.columns == docs.columns and kept.count() == n - 1 + 2
 
 
+@pytest.mark.parametrize("common, block, probes", [(joins.COMMON, shingle_join.BLOCK, shingle_join.PROBES), (2, 3, 4)])
+def test_near_duplicates_agree_with_all_pairs(make_docs, monkeypatch, common, block, probes):
+    import random
+
+    monkeypatch.setattr(joins, "COMMON", common)
+    monkeypatch.setattr(shingle_join, "BLOCK", block)
+    monkeypatch.setattr(shingle_join, "PROBES", probes)
+    monkeypatch.setattr(shingle_join, "number", lambda text: F.length(text).cast("long"))  # many texts share their first number
+    rng, texts = random.Random(block), [*ODD]
+    for _ in range(4):
+        base = [f"w{rng.randrange(10**5)}" for _ in range(80)]
+        for _ in range(18):
+            words = list(base)
+            for _ in range(rng.randrange(5)):
+                words[rng.randrange(80)] = f"w{rng.randrange(10**5)}"
+            texts.append(" ".join(words))
+    sets = []
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        sets.append({tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))})
+    root = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and 100 * len(a & b) >= 75 * len(a | b):
+                low, high = sorted((root[i], root[j]))
+                root = [low if x == high else x for x in root]
+    docs = make_docs(*texts)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.components(docs).collect()}
+    assert found == {i + 1: (len(sets[i]), root[i] + 1) for i in range(len(texts))}
+
+
+def test_the_same_rows_survive_every_time(spark, make_docs, prose):
+    docs = make_docs(prose, prose, f"{prose} end", None, None, "").withColumn("_id", F.lit("kept")).withColumn("_key", F.lit(7))
+    rows = lambda df: sorted(map(str, df.collect()))
+    once = shingle_join.drop_near_duplicates(docs)
+    again = shingle_join.drop_near_duplicates(docs.unionByName(docs.where("text IS NOT NULL AND text != ''")).orderBy(F.desc("doc_id")))
+    assert once.columns == docs.columns and rows(once) == rows(again)
+    assert [r.doc_id for r in once.where("text IS NULL OR text = ''").orderBy("doc_id").collect()] == [4, 5, 6]
+    assert once.count() == 4 and once.where("doc_id = 2").isEmpty() and once.where("_id = 'kept' AND _key = 7").count() == 4
+
+
 def test_prefix_tree_finds_every_component():
     import random
 
