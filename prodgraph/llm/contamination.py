@@ -60,7 +60,7 @@ def overlap(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFr
     It holds ``n_words``, ``n_hit`` (words inside a benchmark window that
     occurs in the text) and ``items``, the sorted ids of the items concerned.
     Null and empty texts have no words.  Repeated rows are reported one by one;
-    a benchmark without words matches nothing.
+    a benchmark without words matches nothing.  A column named ``overlap`` is replaced.
     """
     windows = benchmark_windows(benchmark)
     sizes = [r.width for r in windows.select("width").distinct().collect()]
@@ -72,7 +72,8 @@ def overlap(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFr
         picked = F.filter(starts(F.col("_words"), F.lit(width)), lambda at: F.xxhash64(cut(at)).isin(known))
         return F.transform(picked, lambda at: F.struct(at.alias("at"), cut(at).alias("window")))
 
-    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text)) if len(docs.columns) > 1 else F.struct(F.lit(0).alias("_"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "overlap")]
+    rest = F.struct(*others) if others else F.struct(F.lit(0).alias("_"))
     none = F.array().cast("array<struct<at:int,window:array<string>>>")
     split = docs.select(F.monotonically_increasing_id().alias("row"), rest.alias("rest"), words(F.col(f"`{text}`")).alias("_words"), F.xxhash64(F.col(f"`{text}`")).alias("text_hash"))
     if len(known) > MAX_HASHES:
@@ -89,12 +90,12 @@ def overlap(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFr
         F.first("rest").alias("rest"), F.first("n_words").alias("n_words"), spans.alias("spans"), F.sort_array(F.collect_set("item")).alias("items")
     )
     summary = F.struct(F.col("n_words").cast("long").alias("n_words"), F.size(places).cast("long").alias("n_hit"), "items")
-    return found.select("rest.*", summary.alias("overlap")).drop("_")
+    return found.select(*(["rest.*"] if others else []), summary.alias("overlap"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark window, all columns unchanged."""
-    key = F.md5(F.col(f"`{text}`"))
-    texts = docs.select(key.alias("_key"), F.col(f"`{text}`").alias("text"))
-    leaked = overlap(texts, benchmark).where("overlap.n_hit > 0").select("_key").distinct()
-    return docs.join(leaked, key == F.col("_key"), "left_anti")
+    whole = F.col(f"`{text}`")
+    marked = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.md5(whole).alias("key"))
+    leaked = overlap(docs.select(F.md5(whole).alias("key"), whole.alias("text")), benchmark).where("overlap.n_hit > 0").select("key").distinct()
+    return marked.join(leaked, "key", "left_anti").select("row.*")

@@ -2,9 +2,9 @@
 
 A logistic regression over word n-grams learns the families from their usual
 notices, and an unknown class from paragraphs of the corpus.  Its few weights
-ship with the plan, so scoring takes Spark's own expressions alone.  A prediction
-counts once the paragraph also shares enough words with a notice of its family, or
-states a short name of it.
+ship with the plan, so scoring takes Spark's own expressions alone.  The classifier
+decides; its prediction counts once the paragraph also shares enough words with a
+notice of that family, or states a short name of it.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ import re
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
+RESERVED = "proprietary"
 MAX_UNKNOWN = 4_000
 LEAST_PROBABILITY = 0.5
 LEAST_SIMILARITY = 0.6
@@ -93,8 +94,17 @@ IDENTIFIERS = {
     "proprietary": "Proprietary",
 }
 
-# Other licences whose names begin like one of the above.
-OTHERS = ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"]
+# Other licences whose names hold one of the above.
+OTHERS = [
+    "CC BY-ND 4.0",
+    "Creative Commons Attribution-NoDerivatives",
+    "GNU Lesser General Public License",
+    "GNU Library General Public License",
+    "GNU Affero General Public License",
+]
+
+# How a notice is denied.
+DENIALS = ["not licensed under", "not released under", "not covered by", "no longer under"]
 
 
 def words(text: Column) -> Column:
@@ -192,7 +202,10 @@ def train(docs: DataFrame, text: str = "text") -> tuple[dict[str, list[float]],
     """
     spark = docs.sparkSession
     families = [*sorted(NOTICES), UNKNOWN]
-    texts = {f: [*notices, *short_forms(f)] for f, notices in NOTICES.items()} | {UNKNOWN: OTHERS}
+    texts = {f: [*notices, *short_forms(f)] for f, notices in NOTICES.items()}
+    denied = [f"This file is {denial} the {name}" for denial in DENIALS for f in NAMES for name in NAMES[f]]
+    others = [form for other in OTHERS for form in (other, f"Licensed under the {other}", f"under the terms of the {other}")]
+    texts[UNKNOWN] = [*others, *denied]
     notices = [(float(families.index(f)), n, True, 20.0) for f in texts for n in texts[f]]
     legal = {w for n in itertools.chain(*NOTICES.values()) for w in n.lower().replace(",", "").split() if len(w) > 6}
     lowest = usual_lines(docs, text).select("line", (F.col("hash") % 2 == 0).alias("fit"))
@@ -235,11 +248,14 @@ def licences(docs: DataFrame, text: str = "text") -> DataFrame:
     One row for each paragraph (line, numbered from 0) that states a known
     licence; of several, the likeliest.  ``similarity`` is the share of a notice's
     words, of the best notice of the family, that the paragraph holds, and 1 for a
-    short name.  Null and empty texts give no rows; repeated rows are reported one
-    by one.
+    short name.  Rights reserved above another licence in the same text don't count,
+    as that licence grants them.  Null and empty texts give no rows; repeated rows are
+    reported one by one.  Columns of ``docs`` with the names above are replaced.
     """
     weights, biases, families, least = train(docs, text)
-    renamed = docs.select(F.struct(*(f"`{c}`" for c in docs.columns if c != text)).alias("rest"), F.col(f"`{text}`").alias("text"))
+    kept = [f"`{c}`" for c in docs.columns if c not in (text, "paragraph", "family", "probability", "similarity")]
+    rest = F.struct(F.monotonically_increasing_id().alias("_number"), F.struct(*kept, F.lit(0).alias("_")).alias("columns"))
+    renamed = docs.select(rest.alias("rest"), F.col(f"`{text}`").alias("text"))
     lines = computed(mentioning(paragraphs(renamed, "text"), "line"), words=words(F.col("line")))
     share = lambda notice: F.size(F.array_intersect("words", words(F.lit(notice)))) / F.size(F.array_distinct(words(F.lit(notice))))
     known = families[:-1]
@@ -247,9 +263,13 @@ def licences(docs: DataFrame, text: str = "text") -> DataFrame:
     similar = computed(named, shares=F.array(*(F.when(F.get("named", F.lit(i)), 1.0).otherwise(F.array_max(F.array(*map(share, NOTICES[f])))) for i, f in enumerate(known))))
     similar = similar.where(F.array_max("shares") >= LEAST_SIMILARITY)
     scored = computed(similar, p=probabilities(ngrams(F.col("words")), weights, biases))
-    # Several names on a line share the probability, so a short name counts whatever it is.
-    counts = lambda p, i: F.get("named", i) | (F.get("shares", i) >= LEAST_SIMILARITY) & (p > least)
+    # Several names on a line share the probability, so together they have to outweigh the unknown class.
+    total = 1 - F.element_at("p", -1)
+    counts = lambda p, i: (F.get("shares", i) >= LEAST_SIMILARITY) & (F.when(F.get("named", i), total).otherwise(p) > least)
     counted = computed(scored, counted=F.transform(F.slice("p", 1, len(known)), lambda p, i: F.when(counts(p, i), p)))
     best = counted.withColumn("probability", F.array_max("counted")).where("probability IS NOT NULL")
     place = F.array_position("counted", F.col("probability")).cast("int")
-    return best.select("rest.*", "paragraph", F.element_at(F.array(*map(F.lit, known)), place).alias("family"), "probability", F.element_at("shares", place).alias("similarity"))
+    stated = best.select("rest.*", "paragraph", F.element_at(F.array(*map(F.lit, known)), place).alias("family"), "probability", F.element_at("shares", place).alias("similarity"), F.element_at("named", place).alias("_named"))
+    granted = F.max(F.col("family") != RESERVED).over(Window.partitionBy("_number"))
+    found = stated.withColumn("_granted", granted).where((F.col("family") != RESERVED) | F.col("_named") | ~F.col("_granted"))
+    return found.select(*(F.col("columns").getField(c.strip("`")).alias(c.strip("`")) for c in kept), "paragraph", "family", "probability", "similarity")

@@ -92,8 +92,9 @@ def secrets(docs: DataFrame, text: str = "text", repository: str = "source", own
 def redact(docs: DataFrame, text: str = "text", repository: str = "source", owner: str = "source") -> DataFrame:
     """``docs`` with every live secret in ``text`` replaced by a mark; all rows and columns stay."""
     live = F.filter("spans", lambda s: s.live)
-    found = secrets(docs, text, repository, owner).select(F.col("key").alias("_key"), live.alias("_live")).where(F.size("_live") > 0)
-    whole = F.col(f"`{text}`")
+    found = secrets(docs, text, repository, owner).select("key", live.alias("live")).where(F.size("live") > 0)
+    marked = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), text_key(F.col(f"`{text}`")).alias("key"))
+    whole = F.col("row").getField(text)
 
     def step(done: Column, span: Column) -> Column:
         between = F.substring(whole, done["at"] + 1, F.greatest(span["begin"] - done["at"], F.lit(0)))
@@ -101,6 +102,7 @@ def redact(docs: DataFrame, text: str = "text", repository: str = "source", owne
         return F.struct(F.concat(done["out"], between, mark).alias("out"), F.greatest(done["at"], span["end"]).alias("at"))
 
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    clean = F.aggregate("_live", start, step, lambda done: F.concat(done["out"], F.substring(whole, done["at"] + 1, F.length(whole))))
-    joined = docs.join(found, text_key(whole) == F.col("_key"), "left")
-    return joined.select(*(F.when(F.col("_live").isNull(), whole).otherwise(clean).alias(c) if c == text else docs[f"`{c}`"] for c in docs.columns))
+    clean = F.aggregate("live", start, step, lambda done: F.concat(done["out"], F.substring(whole, done["at"] + 1, F.length(whole))))
+    joined = marked.join(found, "key", "left")
+    clean = F.when(F.col("live").isNull(), whole).otherwise(clean)
+    return joined.select(*((clean if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns))

@@ -227,6 +227,9 @@ def test_contamination(spark, make_docs, prose, monkeypatch, max_hashes):
     n = len(ODD)
     assert [(found[n + i].n_hit, found[n + i].items) for i in range(1, 5)] == [(15, ["1"]), (2, ["2"]), (0, []), (0, [])]
     assert all(found[i].n_hit == 0 for i in range(1, n + 1))
+    clashing = docs.withColumn("_key", F.lit(1)).withColumn("key", F.lit(2)).withColumn("row", F.lit(3))
+    assert contamination.drop_contaminated(clashing, bench).columns == clashing.columns
+    assert contamination.overlap(docs, bench).columns.count("overlap") == 1
     clean = contamination.drop_contaminated(docs, bench)
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == set(range(1, n + 5)) - {n + 1, n + 2}
     assert contamination.overlap(docs.drop("overlap"), bench.limit(0)).where("overlap.n_hit > 0").isEmpty()
@@ -243,7 +246,7 @@ def test_secrets_are_weighed_by_owners(make_docs):
     # Credentials made up for the test.
     live, shared = "ab12" * 8, "cd34" * 8
     texts = [f"é token = {live}!", *[f"{i} key {shared}" for i in range(secret_scan.EXAMPLE_OWNERS)]]
-    docs = make_docs(*texts, *ODD, sources=tuple(f"s{i}" for i in range(len(texts)))).withColumn("key", F.lit(0))
+    docs = make_docs(*texts, *ODD, sources=tuple(f"s{i}" for i in range(len(texts)))).withColumn("key", F.lit(0)).withColumn("_key", F.lit(0)).withColumn("live", F.lit(0))
     spans = {s.kind: s for r in secret_scan.secrets(docs).collect() for s in r.spans if s.begin in (2, 6, 10)}
     assert (spans["assign"].begin, spans["assign"].end, spans["assign"].live) == (2, 42, True)
     clean = secret_scan.redact(docs)
@@ -305,6 +308,17 @@ def test_short_licence_names(make_docs, prose):
     assert found == list(enumerate(f for f, texts in stated.items() for _ in texts))
 
 
+def test_licences_that_are_not_granted(make_docs, prose):
+    # Notices made up for the test, after usual headers.
+    lesser = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"
+    header = "Copyright (c) 2020, the authors. All rights reserved.\nRedistribution and use in source and binary forms, with or without modification, are permitted"
+    texts = [lesser, "Licensed under the GNU Affero General Public License", header, "This file is not licensed under the MIT License", "Copyright 2021. All rights reserved.", prose]
+    docs = make_docs(*texts).withColumn("family", F.lit("clash"))
+    rows = licences.licences(docs)
+    assert len(set(rows.columns)) == len(rows.columns)
+    assert {(r.doc_id, r.paragraph, r.family) for r in rows.collect()} == {(3, 1, "bsd"), (5, 0, "proprietary")}
+
+
 def test_licence_training_takes_whole_lines_once(make_docs, prose, monkeypatch):
     monkeypatch.setattr(licences, "MAX_UNKNOWN", 8)
     texts = [f"{i} {prose} {prose} {prose}" for i in range(8)]
