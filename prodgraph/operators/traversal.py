@@ -149,6 +149,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 LINKS_PER_PARTITION = 250_000
+LINKS_PER_CHUNK = 10_000  # links of one node that are kept together
 
 
 def _aitken(older: F.Column, old: F.Column, new: F.Column) -> F.Column:
@@ -169,9 +170,12 @@ def pagerank(
 ) -> DataFrame:
     """PageRank of every node by power iteration; dangling nodes spread their rank evenly.
 
-    ``links`` holds distinct ``(src, dst)`` pairs.  Ranks and links are
-    hash-partitioned on the node id the same way, so a round shuffles only the
-    partially aggregated contributions.  Iterates until the largest relative
+    ``links`` holds distinct ``(src, dst)`` pairs with nodes of ``nodes`` at both ends,
+    and with ``w`` a weight above 0 by which a node divides its rank among them.
+    Nodes are numbered first, so rounds compare numbers instead of ids.  The links of
+    a node are split into chunks by how many it has, and stay where they are from
+    round to round: only ranks and partially aggregated contributions are shuffled,
+    and no task holds a very common node's links alone.  Iterates until the largest relative
     change of any rank in a plain round is below ``tolerance`` (the remaining
     error is then a few times ``tolerance``); ranks sum to 1.
 
@@ -187,19 +191,25 @@ def pagerank(
     (each round reads the previous ranks twice) and the work a lost executor
     causes to a few rounds.
     """
-    ids = nodes.select("id").distinct()
-    out_deg = links.groupBy("src").agg((F.lit(1.0) / F.count(F.lit(1))).alias("share"))
-    weighted = _materialize(links.join(out_deg, "src"))
-    # Partitions sized from the link count, shared by links and ranks so each
-    # round joins them in place.
-    parts = max(1, -(-weighted.count() // LINKS_PER_PARTITION))
-    weighted = _materialize(weighted.repartition(parts, "src"))
-    state = ids.join(out_deg.select(F.col("src").alias("id"), F.lit(False).alias("_has_out")), "id", "left")
-    state = _materialize(state.select("id", F.col("_has_out").isNull().alias("dangling")).repartition(parts, "id"))
+    names = _materialize(nodes.select("id").distinct().withColumn("number", F.monotonically_increasing_id()))
+    weight = F.col("w") if "w" in links.columns else F.lit(1.0)
+    numbered = links.select("src", "dst", weight.cast("double").alias("w"))
+    for end in ("src", "dst"):
+        numbered = numbered.join(names.select(F.col("id").alias(end), F.col("number").alias(f"{end}_number")), end).drop(end)
+    numbered = _materialize(numbered.select(F.col("src_number").alias("src"), F.col("dst_number").alias("dst"), "w"))
+    out = numbered.groupBy("src").agg(F.sum("w").alias("out"), F.ceil(F.count("*") / LINKS_PER_CHUNK).cast("int").alias("chunks"))
+    cores = names.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, -(-numbered.count() // LINKS_PER_PARTITION))
+    chunk = F.pmod(F.xxhash64("dst"), "chunks").cast("int")
+    weighted = numbered.join(out, "src").select("src", chunk.alias("chunk"), "dst", (F.col("w") / F.col("out")).alias("share"))
+    weighted = _materialize(weighted.repartition(parts, "src", "chunk"))
+    state = names.select(F.col("number").alias("id")).join(out.select(F.col("src").alias("id"), "chunks"), "id", "left")
+    state = state.select("id", F.coalesce("chunks", F.lit(0)).alias("chunks"), F.col("chunks").isNull().alias("dangling"))
+    state = _materialize(state.repartition(parts, "id"))
     n = state.count()
     none = F.lit(None).cast("double")
     state = _materialize(
-        state.select("id", "dangling", F.lit(1.0 / n).alias("rank"), none.alias("h1"), none.alias("h2"), none.alias("h3"))
+        state.select("id", "chunks", "dangling", F.lit(1.0 / n).alias("rank"), none.alias("h1"), none.alias("h2"), none.alias("h3"))
     )
     dangling_mass = state.where("dangling").count() / n
     scale = 1.0
@@ -209,24 +219,26 @@ def pagerank(
     for round_no in itertools.count(1):
         since += 1
         current = F.col("rank") * F.lit(scale)
+        every = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
+        ranks = state.where("NOT dangling").select(F.col("id").alias("src"), every, current.alias("r"))
         contrib = (
-            weighted.join(state.select(F.col("id").alias("src"), current.alias("r")), "src")
+            weighted.join(ranks, ["src", "chunk"])
             .groupBy("dst")
             .agg(F.sum(F.col("r") * F.col("share")).alias("c"))
         )
         fresh = F.lit(base + damping * dangling_mass / n) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))
         stepped = state.join(contrib, state["id"] == contrib["dst"], "left").select(
-            "id", "dangling", fresh.alias("rank"), current.alias("h1"), "h1", "h2", "h3"
-        ).toDF("id", "dangling", "rank", "h1", "_p2", "_p3", "_p4")
+            "id", "chunks", "dangling", fresh.alias("rank"), current.alias("h1"), "h1", "h2", "h3"
+        ).toDF("id", "chunks", "dangling", "rank", "h1", "_p2", "_p3", "_p4")
         jump = since >= extrapolate_every
         if jump:
             new = stepped.select(
-                "id", "dangling", _aitken(F.col("_p4"), F.col("_p2"), F.col("rank")).alias("rank"),
+                "id", "chunks", "dangling", _aitken(F.col("_p4"), F.col("_p2"), F.col("rank")).alias("rank"),
                 F.col("h1").alias("_old"), none.alias("h1"), none.alias("h2"), none.alias("h3"),
             )
         else:
             new = stepped.select(
-                "id", "dangling", "rank", F.col("h1").alias("_old"), "h1",
+                "id", "chunks", "dangling", "rank", F.col("h1").alias("_old"), "h1",
                 F.col("_p2").alias("h2"), F.col("_p3").alias("h3"),
             )
         obs = Observation(f"pagerank_{uuid.uuid4().hex[:8]}")
@@ -253,7 +265,8 @@ def pagerank(
             since = 0
         elif stats["change"] is None or stats["change"] < tolerance:
             break
-    result = _materialize(state.select("id", (F.col("rank") * F.lit(scale)).alias("rank")))
+    ranked = state.select(F.col("id").alias("number"), (F.col("rank") * F.lit(scale)).alias("rank"))
+    result = _materialize(names.join(ranked, "number").select("id", "rank"))
     for frame in cached:
         frame.unpersist()
     return result

@@ -128,3 +128,29 @@ def test_depth_roots_and_unreachable(spark):
     got = {r["id"]: (r["depth"], r["root_id"]) for r in T.depth_from_roots(nodes, links, "son", "father").collect()}
     assert got[1] == (0, 1) and got[6] == (0, 6) and got[3] == (1, 6) and got[2] == (1, 1)
     assert got[4] == (None, None) and got[5] == (None, None)
+
+
+def test_weighted_pagerank_with_split_nodes(spark, odd, monkeypatch):
+    import numpy as np
+
+    from prodgraph.operators import graph as G
+    from prodgraph.operators import traversal
+    from prodgraph.plans import params
+
+    monkeypatch.setattr(traversal, "LINKS_PER_CHUNK", 7)
+    rows = G.graph_edges(G.GraphSources.scan(spark, odd, params.DT)).select("v1", "v2", "w").collect()
+    number = {name: i for i, name in enumerate(sorted({r.v1 for r in rows} | {r.v2 for r in rows}))}
+    n, pairs = len(number), {}
+    for r in rows:
+        if r.v1 != r.v2 and 0 < r.w < float("inf"):
+            pair = number[r.v1], number[r.v2]
+            pairs[pair] = pairs.get(pair, 0.0) + r.w
+    src, dst = np.array(list(pairs)).T
+    weight = np.array(list(pairs.values()))
+    out = np.bincount(src, weight, n)
+    rank = np.full(n, 1 / n)
+    for _ in range(400):
+        given = np.bincount(dst, rank[src] * weight / out[src], n)
+        rank = 0.15 / n + 0.85 * (given + rank[out == 0].sum() / n)
+    got = {r.id: r.rank for r in tj.concept_pagerank_weighted(spark, odd).collect()}
+    assert set(got) == set(number) and max(abs(got[name] / rank[i] - 1) for name, i in number.items()) < 1e-4
