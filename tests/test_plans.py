@@ -45,7 +45,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_feed_filter_is_pushed(spark, sf001):
-    plan = _plan(dj.word_ids(spark, sf001))
+    plan = _plan(dj.d.parsed_word_ids(dj.feed_lines(spark, sf001), dj.DT))
     assert "StringStartsWith(path,wordfeed/2026-12-20/word2id/)" in plan
     assert _nodes(plan, "Exchange") == 0
 
