@@ -7,29 +7,32 @@ partial row per map task rather than a skewed reduce partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodgraph.functions.columns import edge_family, strict_digits_long
+from prodgraph.schemas import EDGE_COLUMNS
 
 
 def _usable(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def vertex_degrees(edges: DataFrame) -> DataFrame:
+def vertex_degrees(links: DataFrame) -> DataFrame:
     """Per endpoint id: outgoing and incoming edge rows and the summed outgoing weight.
 
-    Each edge is turned into its two endpoint rows and aggregated once, a single
-    shuffle instead of two aggregations and a full outer join.
+    Each of the ``graph_links`` gives one row per end, which also counts the mirrored
+    edge, and the rows are aggregated once.
     """
-    ends = edges.select(
+    both, weight = F.col("two_way"), F.col("w").cast("double")
+    end = lambda end, out, into, out_weight: F.struct(end.alias("id"), out.alias("o"), into.alias("i"), out_weight.alias("ow"))
+    ends = links.select(
         F.inline(
             F.array(
-                F.struct(F.col("v1").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i"),
-                         F.col("w").cast("double").alias("ow")),
-                F.struct(F.col("v2").alias("id"), F.lit(0).alias("o"), F.lit(1).alias("i"),
-                         F.lit(0.0).cast("double").alias("ow")),
+                end(F.col("v1"), F.lit(1), both.cast("int"), weight),
+                end(F.col("v2"), both.cast("int"), F.lit(1), F.when(both, weight).otherwise(0.0)),
             )
         )
     )
@@ -40,24 +43,45 @@ def vertex_degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def edge_family_summary(edges: DataFrame) -> DataFrame:
+def linked_pairs(links: DataFrame, measure: Callable[[Column], Column], *keys: str) -> DataFrame:
+    """The edges of ``links`` aggregated by unordered pair and ``keys``: ``a, b, *keys, there, back``.
+
+    ``there`` measures the edges from ``a`` to ``b`` and ``back`` the others.  ``measure``
+    makes a struct of aggregates from the number of edges that a link has in a direction.
+    A link is shuffled once, not once for each of its edges.
+    """
+    ahead, both, loop = F.col("v1") <= F.col("v2"), F.col("two_way"), F.col("v1") == F.col("v2")
+    there = F.when(loop, 1 + both.cast("int")).otherwise((ahead | both).cast("int"))
+    back = F.when(loop, 0).otherwise((~ahead | both).cast("int"))
+    pair = F.least("v1", "v2").alias("a"), F.greatest("v1", "v2").alias("b")
+    return links.groupBy(*pair, *keys).agg(measure(there).alias("there"), measure(back).alias("back"))
+
+
+def pair_edges(pairs: DataFrame, *keys: str) -> DataFrame:
+    """``linked_pairs`` by direction: ``v1, v2, *keys`` and the measures."""
+    way = lambda v1, v2, found: F.struct(F.col(v1).alias("v1"), F.col(v2).alias("v2"), *keys, F.col(found).alias("found"))
+    return pairs.select(F.inline(F.array(way("a", "b", "there"), way("b", "a", "back")))).select("v1", "v2", *keys, "found.*")
+
+
+def edge_family_summary(links: DataFrame) -> DataFrame:
     """Per endpoint family: edge rows, distinct pairs, zero weights and weight statistics.
 
     Pairs are counted with a two-level aggregation (first per pair, then per
     family) so no single task holds a family's distinct set.
     """
-    per_pair = (
-        edges.withColumn("family", edge_family("v1", "v2"))
-        .groupBy("family", "v1", "v2")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.when(F.col("w") == 0, 1).otherwise(0)).alias("z"),
-            F.min("w").alias("mn"),
-            F.max("w").alias("mx"),
-            F.sum(F.col("w").cast("double")).alias("s"),
+
+    def statistics(edges: Column) -> Column:
+        w = F.when(edges > 0, F.col("w"))
+        return F.struct(
+            F.sum(edges).alias("n"),
+            F.sum(F.when(w == 0, edges).otherwise(0)).alias("z"),
+            F.min(w).alias("mn"),
+            F.max(w).alias("mx"),
+            F.sum(edges * w.cast("double")).alias("s"),
         )
-    )
-    return per_pair.groupBy("family").agg(
+
+    per_pair = pair_edges(linked_pairs(links, statistics)).where("n > 0")
+    return per_pair.groupBy(edge_family("v1", "v2").alias("family")).agg(
         F.sum("n").cast("long").alias("edges"),
         F.count(F.lit(1)).alias("pairs"),
         F.sum("z").cast("long").alias("zero_w"),
@@ -166,15 +190,39 @@ def snapshot_diff_vertices(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def snapshot_diff_edges(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Distinct edge rows whose multiplicity differs between two dates, with both counts."""
-    cols = old.columns
-    tagged = old.select(*cols, F.lit(1).alias("o"), F.lit(0).alias("n")).unionByName(
-        new.select(*cols, F.lit(0).alias("o"), F.lit(1).alias("n"))
+    """Distinct edge rows whose multiplicity differs between two dates' ``graph_links``, with both counts.
+
+    Only a link with a type becomes two rows before the shuffle, as its mirrored edge has none.
+    """
+    rest = [c for c in EDGE_COLUMNS if c not in ("v1", "v2")]
+    same = [c for c in rest if c != "type"]
+    tagged = old.withColumn("new", F.lit(False)).unionByName(new.withColumn("new", F.lit(True)))
+    way = lambda v1, v2, kind, both: F.struct(F.col(v1).alias("v1"), F.col(v2).alias("v2"), kind.alias("type"), both.alias("two_way"))
+    kind, both, once = F.col("type"), F.col("two_way"), F.lit(False)
+    apart = F.array(way("v1", "v2", kind, once), way("v2", "v1", F.lit(""), once))
+    ways = F.when(both & (kind != ""), apart).otherwise(F.array(way("v1", "v2", kind, both)))
+    links = tagged.select(*same, "new", F.inline(ways))
+    counts = lambda edges: F.struct(
+        F.sum(F.when(F.col("new"), 0).otherwise(edges)).alias("n_old"), F.sum(F.when(F.col("new"), edges).otherwise(0)).alias("n_new")
+    )
+    return pair_edges(linked_pairs(links, counts, *rest), *rest).where("n_old != n_new")
+
+
+def weight_drift(old: DataFrame, new: DataFrame, threshold: float = 0.1) -> DataFrame:
+    """Entity-concept pairs whose weight differs by more than ``threshold`` between two snapshots.
+
+    A pair weighs as much as its heaviest row; NULL, NaN and infinite weights don't count,
+    and a pair without a weight in both snapshots gives no row.  Both snapshots are
+    aggregated together, so there is one shuffle and no join.
+    """
+    tagged = old.select("entity", "concept", "weight", F.lit(False).alias("new")).unionByName(
+        new.select("entity", "concept", "weight", F.lit(True).alias("new"))
     )
-    counted = tagged.groupBy(*cols).agg(
-        F.sum("o").cast("long").alias("n_old"), F.sum("n").cast("long").alias("n_new")
+    finite = tagged.where(_usable(F.col("weight")) & (F.abs("weight") < float("inf")))
+    weights = finite.groupBy("entity", "concept").agg(
+        F.max(F.when(~F.col("new"), F.col("weight"))).alias("old_weight"), F.max(F.when(F.col("new"), F.col("weight"))).alias("new_weight")
     )
-    return counted.where(F.col("n_old") != F.col("n_new"))
+    return weights.where(F.abs(F.col("old_weight") - F.col("new_weight")) > threshold)
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
@@ -198,20 +246,21 @@ def latest_rows(df: DataFrame, key: str, as_of: str, date_col: str = "dt") -> Da
     )
 
 
-def dangling_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Distinct ``(v1, v2, family)`` of edges with an endpoint that is no vertex id."""
-    ids = vertices.select(F.col("id")).distinct()
-    pairs = edges.groupBy("v1", "v2").agg(F.count(F.lit(1)).alias("edges"))
-    known1 = ids.select(F.col("id").alias("v1"), F.lit(True).alias("k1"))
-    known2 = ids.select(F.col("id").alias("v2"), F.lit(True).alias("k2"))
-    flagged = pairs.join(known1, "v1", "left").join(known2, "v2", "left")
-    missing = (
-        F.when(F.col("k1").isNull() & F.col("k2").isNull(), "both")
-        .when(F.col("k1").isNull(), "v1")
-        .when(F.col("k2").isNull(), "v2")
-    )
-    return flagged.where(missing.isNotNull()).select(
-        "v1", "v2", edge_family("v1", "v2").alias("family"), missing.alias("missing"), "edges"
+def dangling_edges(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Distinct ``(v1, v2, family)`` of the links' edges with an endpoint that is no vertex id.
+
+    Ends are looked up once per unordered pair; only pairs that lack one are turned into edges.
+    """
+    ids = vertices.select("id").distinct()
+    pairs = linked_pairs(links, lambda edges: F.struct(F.sum(edges).alias("edges")))
+    for end in ("a", "b"):
+        pairs = pairs.join(ids.select(F.col("id").alias(end), F.lit(True).alias(f"{end}_known")), end, "left")
+    loose = pairs.where("a_known IS NULL OR b_known IS NULL")
+    ends = loose.select(*(F.struct(F.col(e).alias("id"), F.col(f"{e}_known").alias("known")).alias(e) for e in ("a", "b")), "there", "back")
+    lacks = [F.col(f"{end}.known").isNull() for end in ("v1", "v2")]
+    missing = F.when(lacks[0] & lacks[1], "both").when(lacks[0], "v1").otherwise("v2")
+    return pair_edges(ends).where("edges > 0").select(
+        F.col("v1.id").alias("v1"), F.col("v2.id").alias("v2"), edge_family("v1.id", "v2.id").alias("family"), missing.alias("missing"), "edges"
     )
 
 
@@ -305,12 +354,12 @@ def incremental_feed_files(lines: DataFrame, watermark) -> DataFrame:
 def heavy_hitters(items: DataFrame, item: str, share: float = 0.01) -> DataFrame:
     """Items making up at least ``share`` of all occurrences, with their counts.
 
-    Counts are exact: a partially aggregated ``count`` per item, then one scalar
-    total that every surviving row is compared against.
+    Counts are exact: a partially aggregated ``count`` per item, compared with their sum,
+    which a scalar subquery of the same plan finds.
     """
     counts = items.groupBy(item).agg(F.count(F.lit(1)).alias("approx_count"))
-    total = items.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
-    return counts.where(F.col("approx_count") >= F.lit(share * total)).select(item, "approx_count")
+    total = counts.agg(F.sum("approx_count")).scalar()
+    return counts.where(F.col("approx_count") >= share * total).select(item, "approx_count")
 
 
 def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str, rsd: float = 0.01) -> DataFrame:
@@ -318,12 +367,13 @@ def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str, r
     return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias(out))
 
 
-def approx_weight_quantiles(edges: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Median, 90th and 99th percentile of ``w`` per endpoint family (Greenwald-Khanna sketch)."""
+def approx_weight_quantiles(links: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Median, 90th and 99th percentile of the edges' ``w`` per endpoint family (Greenwald-Khanna sketch)."""
+    there, back = edge_family("v1", "v2"), edge_family("v2", "v1")
+    edges = links.select(F.explode(F.when(F.col("two_way"), F.array(there, back)).otherwise(F.array(there))).alias("family"), "w")
     q = F.percentile_approx("w", [0.5, 0.9, 0.99], accuracy)
     return (
-        edges.withColumn("family", edge_family("v1", "v2"))
-        .groupBy("family")
+        edges.groupBy("family")
         .agg(q.alias("q"))
         .select(
             "family",

@@ -2,11 +2,9 @@
 
 With ``X`` the 0/1 entity-by-concept incidence matrix, ``X^T X`` holds, for each
 concept pair, the number of entities linked to both.  Rows of ``X`` (entities)
-are hash-partitioned by Spark; each task multiplies its own block of rows with
-numpy and emits only the non-zero upper-triangle entries of its partial
-product, which Spark then sums per pair.  A very common entity is a single row
-of ``X``, so it costs one row of work wherever it lands; no task ever lists the
-pairs of a group one by one.
+are hash-partitioned by Spark; each task counts the pairs that its own entities have
+with numpy, and Spark sums these counts per pair.  Work follows the pairs that exist,
+not the square of the number of concepts, and pairs are counted before they leave the task.
 """
 
 from __future__ import annotations
@@ -35,53 +33,43 @@ PAIR_COUNT_SCHEMA = StructType(
     ]
 )
 
-# Concepts per dense block of a partial product, entity rows per dense chunk, and
-# incidence rows gathered before a partial product is taken.  A block product
-# needs at most BLOCK * BLOCK * 8 bytes; a task holds at most about CHUNK_ROWS rows.
-BLOCK = 2048
-ROWS_PER_CHUNK = 4096
+# Rows gathered before their pairs are counted, and pairs held before they are summed:
+# a task holds about that many of each, at most one entity's rows more.
 CHUNK_ROWS = 500_000
+MOST_PAIRS = 4_000_000
 
 
-def _gram(pdf: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Non-zero upper-triangle entries of ``XᵀX`` for one chunk of whole entities."""
-    ent_code, _ = pd.factorize(pdf["entity"], sort=False)
-    con_code, concepts = pd.factorize(pdf["concept"], sort=True)
-    concepts = np.asarray(concepts, dtype=np.int64)
-    n_ent, n_con = int(ent_code.max()) + 1, len(concepts)
-    order = np.argsort(ent_code, kind="stable")
-    ent_sorted, con_sorted = ent_code[order], con_code[order]
-    bounds = np.searchsorted(ent_sorted, np.arange(0, n_ent + ROWS_PER_CHUNK, ROWS_PER_CHUNK))
-    for bi in range(0, n_con, BLOCK):
-        for bj in range(bi, n_con, BLOCK):
-            wi, wj = min(BLOCK, n_con - bi), min(BLOCK, n_con - bj)
-            gram = np.zeros((wi, wj), dtype=np.float64)
-            for c in range(len(bounds) - 1):
-                lo, hi = bounds[c], bounds[c + 1]
-                if lo >= hi:
-                    continue
-                rows = ent_sorted[lo:hi] - c * ROWS_PER_CHUNK
-                cols = con_sorted[lo:hi]
-                in_i = (cols >= bi) & (cols < bi + wi)
-                in_j = (cols >= bj) & (cols < bj + wj)
-                if not in_i.any() or not in_j.any():
-                    continue
-                xi = np.zeros((ROWS_PER_CHUNK, wi), dtype=np.float64)
-                xj = np.zeros((ROWS_PER_CHUNK, wj), dtype=np.float64)
-                xi[rows[in_i], cols[in_i] - bi] = 1.0
-                xj[rows[in_j], cols[in_j] - bj] = 1.0
-                gram += xi.T @ xj
-            a, b = np.nonzero(gram)
-            ga, gb = a + bi, b + bj
-            keep = ga < gb
-            if keep.any():
-                yield pd.DataFrame(
-                    {
-                        "concept_a": concepts[ga[keep]],
-                        "concept_b": concepts[gb[keep]],
-                        "shared": gram[a[keep], b[keep]].astype(np.int64),
-                    }
-                )
+def _pair_counts(pdf: pd.DataFrame, most: int = MOST_PAIRS) -> Iterator[pd.DataFrame]:
+    """Counts of the concept pairs in one chunk of whole entities, as partial sums.
+
+    With the rows sorted by entity and concept, every row meets the one ``step`` places
+    on, for growing steps, as long as that is of the same entity: all pairs that exist
+    and no others.
+    """
+    entity, _ = pd.factorize(pdf["entity"])
+    concept, concepts = pd.factorize(pdf["concept"], sort=True)
+    order = np.lexsort((concept, entity))
+    entity, concept = entity[order], concept[order].astype(np.int64)
+    names = np.asarray(concepts, dtype=np.int64)
+
+    def counted(pairs: list[np.ndarray]) -> pd.DataFrame:
+        pair, shared = np.unique(np.concatenate(pairs), return_counts=True)
+        return pd.DataFrame({"concept_a": names[pair // len(names)], "concept_b": names[pair % len(names)], "shared": shared})
+
+    found, size = [], 0
+    first = np.arange(len(entity))
+    for step in range(1, len(entity)):
+        first = first[: np.searchsorted(first, len(entity) - step)]
+        first = first[entity[first] == entity[first + step]]
+        if not len(first):
+            break
+        found.append(concept[first] * len(names) + concept[first + step])
+        size += len(first)
+        if size >= most:
+            yield counted(found)
+            found, size = [], 0
+    if found:
+        yield counted(found)
 
 
 def _partial_products(batches: Iterator[pd.DataFrame], chunk_rows: int = CHUNK_ROWS) -> Iterator[pd.DataFrame]:
@@ -104,12 +92,12 @@ def _partial_products(batches: Iterator[pd.DataFrame], chunk_rows: int = CHUNK_R
         tail = chunk["entity"] == last
         head = chunk[~tail]
         if len(head):
-            yield from _gram(head)
+            yield from _pair_counts(head)
             pending, size = [chunk[tail]], int(tail.sum())
     if pending:
         chunk = pd.concat(pending, ignore_index=True)
         if len(chunk):
-            yield from _gram(chunk)
+            yield from _pair_counts(chunk)
 
 
 def concept_pair_counts(links: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:

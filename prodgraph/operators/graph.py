@@ -14,7 +14,7 @@ twice.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -309,6 +309,20 @@ GRAPH_SOURCES = (
 )
 
 
+class _Snapshots(dict):
+    """Source tables by name, each opened on first use."""
+
+    def __init__(self, scan: Callable[[str], DataFrame]):
+        super().__init__()
+        self._scan = scan
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in GRAPH_SOURCES:
+            raise KeyError(name)
+        self[name] = self._scan(name)
+        return self[name]
+
+
 @dataclass(frozen=True)
 class GraphSources:
     """One date's source snapshots of the graph, by source table name."""
@@ -320,7 +334,8 @@ class GraphSources:
 
     @classmethod
     def scan(cls, spark: SparkSession, root: str | None, dt: str) -> GraphSources:
-        return cls({name: scan_snapshot(spark, root, name, dt) for name in GRAPH_SOURCES})
+        """The snapshots of ``dt``; a table is opened when it is first asked for."""
+        return cls(_Snapshots(lambda name: scan_snapshot(spark, root, name, dt)))
 
 
 def graph_vertices(sources: GraphSources) -> DataFrame:
@@ -345,6 +360,22 @@ def graph_edges(sources: GraphSources) -> DataFrame:
     )
 
 
+def graph_links(sources: GraphSources) -> DataFrame:
+    """The links behind :func:`graph_edges`, one row per source row: the edge columns and ``two_way``.
+
+    A two-way link stands for its edge and for the mirrored one, which has the ends
+    swapped and no type.  As nothing is mirrored yet, a query reads and builds only the
+    columns it needs, and can aggregate links before it turns them into edges.
+    """
+    one_way = edge_concept_concept(sources["concept_parent"]).withColumn("two_way", F.lit(False))
+    mirrored = (
+        edge_entity_concept(sources["concept_weight"])
+        .unionByName(edge_entity_concept_scored(sources["concept_score"]))
+        .unionByName(edge_sku_entity(sources["sku_entity"]))
+    )
+    return one_way.unionByName(mirrored.withColumn("two_way", F.lit(True)))
+
+
 def with_edge_family(edges: DataFrame) -> DataFrame:
     """Add ``family``, the endpoint-prefix family used to partition stored edges."""
     return edges.withColumn("family", edge_family(F.col("v1"), F.col("v2")))
@@ -365,6 +396,7 @@ __all__ = [
     "entity_sku_rejects",
     "filter_representative",
     "graph_edges",
+    "graph_links",
     "graph_vertices",
     "sku_concepts",
     "sku_pos_tags",

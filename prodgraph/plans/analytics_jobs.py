@@ -29,8 +29,8 @@ DATED_SOURCES = (
 )
 
 
-def _edges(spark: SparkSession, root: str, dt: str) -> DataFrame:
-    return G.graph_edges(G.GraphSources.scan(spark, root, dt))
+def _links(spark: SparkSession, root: str, dt: str) -> DataFrame:
+    return G.graph_links(G.GraphSources.scan(spark, root, dt))
 
 
 def _vertices(spark: SparkSession, root: str, dt: str) -> DataFrame:
@@ -47,12 +47,12 @@ def _sku_words(spark: SparkSession, root: str, dt: str) -> DataFrame:
 
 def vertex_degrees(spark: SparkSession, root: str, dt: str = DT) -> DataFrame:
     """Out- and in-degree and outgoing weight per vertex id."""
-    return A.vertex_degrees(_edges(spark, root, dt))
+    return A.vertex_degrees(_links(spark, root, dt))
 
 
 def edge_family_summary(spark: SparkSession, root: str, dt: str = DT) -> DataFrame:
     """Edge counts, distinct pairs and weight statistics per endpoint family."""
-    return A.edge_family_summary(_edges(spark, root, dt))
+    return A.edge_family_summary(_links(spark, root, dt))
 
 
 def top_concepts_per_entity(spark: SparkSession, root: str, dt: str = DT, k: int = 5) -> DataFrame:
@@ -103,7 +103,15 @@ def snapshot_diff_edges(
     spark: SparkSession, root: str, old_dt: str = PREVIOUS_DT, new_dt: str = DT
 ) -> DataFrame:
     """Edge rows whose multiplicity changed between two dates."""
-    return A.snapshot_diff_edges(_edges(spark, root, old_dt), _edges(spark, root, new_dt))
+    return A.snapshot_diff_edges(_links(spark, root, old_dt), _links(spark, root, new_dt))
+
+
+def edge_weight_drift(
+    spark: SparkSession, root: str, old_dt: str = PREVIOUS_DT, new_dt: str = DT, threshold: float = 0.1
+) -> DataFrame:
+    """Entity-concept pairs whose weight moved by more than the threshold between two dates."""
+    old, new = (scan_snapshot(spark, root, "concept_weight", dt) for dt in (old_dt, new_dt))
+    return A.weight_drift(old, new, threshold)
 
 
 def dedup_source_rows(spark: SparkSession, root: str, dt: str = DT) -> DataFrame:
@@ -124,7 +132,7 @@ def sku_attribute_history(spark: SparkSession, root: str) -> DataFrame:
 def dangling_edges(spark: SparkSession, root: str, dt: str = DT) -> DataFrame:
     """Edges of one date with an endpoint that is no vertex of that date."""
     sources = G.GraphSources.scan(spark, root, dt)
-    return A.dangling_edges(G.graph_edges(sources), G.graph_vertices(sources))
+    return A.dangling_edges(G.graph_links(sources), G.graph_vertices(sources))
 
 
 def duplicate_vertex_ids(spark: SparkSession, root: str, dt: str = DT) -> DataFrame:
@@ -178,7 +186,7 @@ def approx_distinct_entities_per_concept(spark: SparkSession, root: str, dt: str
 
 def approx_weight_quantiles(spark: SparkSession, root: str, dt: str = DT) -> DataFrame:
     """Approximate weight percentiles per endpoint family."""
-    return A.approx_weight_quantiles(_edges(spark, root, dt))
+    return A.approx_weight_quantiles(_links(spark, root, dt))
 
 
 def heavy_hitter_narrower_words(spark: SparkSession, root: str, version: str = VERSION) -> DataFrame:
@@ -294,6 +302,13 @@ SELECT v1, v2, w, dir, type, display, is_attr, fs_attr, ss_attr, bs_attr,
 FROM t GROUP BY v1, v2, w, dir, type, display, is_attr, fs_attr, ss_attr, bs_attr HAVING sum(o_) <> sum(n_)
 """
 
+EDGE_WEIGHT_DRIFT_SQL = """
+WITH w AS (SELECT entity, concept, dt, max(weight) AS weight FROM concept_weight WHERE isfinite(weight) GROUP BY ALL)
+SELECT entity, concept, o.weight AS old_weight, n.weight AS new_weight
+FROM w o JOIN w n USING (entity, concept)
+WHERE o.dt = '${old_dt}' AND n.dt = '${new_dt}' AND abs(o.weight - n.weight) > 0.1
+"""
+
 DEDUP_SOURCE_ROWS_SQL = """
 SELECT *, count(*) AS copies FROM sku_attribute WHERE dt = '${dt}' GROUP BY ALL
 """

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
+from prodgraph.operators import analytics as A
 from prodgraph.plans import analytics_jobs as aj
 from prodgraph.plans import params as P
 from tests.compare import assert_same
@@ -24,6 +28,7 @@ CASES = {
     "snapshot_diff_edges": (
         aj.snapshot_diff_edges, aj.SNAPSHOT_DIFF_EDGES_SQL, {"old_dt": P.PREVIOUS_DT, "new_dt": P.DT}
     ),
+    "edge_weight_drift": (aj.edge_weight_drift, aj.EDGE_WEIGHT_DRIFT_SQL, {"old_dt": P.PREVIOUS_DT, "new_dt": P.DT}),
     "dedup_source_rows": (aj.dedup_source_rows, aj.DEDUP_SOURCE_ROWS_SQL, {"dt": P.DT}),
     "latest_sku_attributes": (aj.latest_sku_attributes, aj.LATEST_SKU_ATTRIBUTES_SQL, {"as_of": P.DT}),
     "sku_attribute_history": (aj.sku_attribute_history, aj.SKU_ATTRIBUTE_HISTORY_SQL, {}),
@@ -71,3 +76,30 @@ def test_change_reports_match_sql(spark, request, name, root_name):
     root = request.getfixturevalue(root_name)
     job, sql, params = OWN_CASES[name]
     assert_same(job(spark, root), root, sql, **params)
+
+
+def test_edges_are_mirrored_after_aggregation(spark):
+    """Loops, links between the same ends in both directions and labelled links, against plain counting."""
+    links = [
+        ("a_1", "a_1", 1.0, "", True), ("a_1", "b_1", 0.5, "", True), ("b_1", "a_1", 0.5, "", True), ("a_1", "b_1", 0.0, "", False),
+        ("b_2", "a_2", 2.0, "is_blc", True), ("a_2", "b_2", 2.0, "", True), ("c", "c", 0.0, "", False),
+    ]
+    rest = {"dir": 1, "display": "", "is_attr": "{}", "fs_attr": "{}", "ss_attr": "{}", "bs_attr": "{}"}
+    frame = lambda rows: spark.createDataFrame(rows, "v1 string, v2 string, w float, type string, two_way boolean").withColumns({k: F.lit(v) for k, v in rest.items()})
+    edges = lambda rows: Counter(e for a, b, w, t, both in rows for e in [(a, b, w, t), *([(b, a, w, "")] if both else [])])
+    every = edges(links)
+
+    degrees = {r.id: (r.out_edges, r.in_edges, r.out_weight) for r in A.vertex_degrees(frame(links)).collect()}
+    total = lambda end, node, value: sum(n * value(e) for e, n in every.items() if e[end] == node)
+    assert degrees == {v: (total(0, v, lambda e: 1), total(1, v, lambda e: 1), total(0, v, lambda e: e[2])) for v in {e[0] for e in every} | {e[1] for e in every}}
+
+    summary = {r.family: (r.edges, r.pairs, r.zero_w) for r in A.edge_family_summary(frame(links)).collect()}
+    family = lambda e: f"{e[0].split('_')[0]}_{e[1].split('_')[0]}"
+    assert summary == {
+        f: (sum(n for e, n in every.items() if family(e) == f), len({e[:2] for e in every if family(e) == f}), sum(n for e, n in every.items() if family(e) == f and e[2] == 0))
+        for f in map(family, every)
+    }
+
+    other = edges(links[2:] + links[4:5])
+    changed = {(r.v1, r.v2, r.w, r.type): (r.n_old, r.n_new) for r in A.snapshot_diff_edges(frame(links), frame(links[2:] + links[4:5])).collect()}
+    assert changed == {e: (every[e], other[e]) for e in every | other if every[e] != other[e]}

@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from prodgraph.plans import analytics_jobs as aj
 from prodgraph.plans import dictionary_jobs as dj
 from prodgraph.plans import graph_jobs as gj
 
@@ -54,3 +55,16 @@ def test_upper_words_aggregates_partially_before_the_shuffle(spark, sf001):
     plan = _plan(dj.upper_words(spark, sf001))
     assert _nodes(plan, "ObjectHashAggregate") + _nodes(plan, "SortAggregate") + _nodes(plan, "HashAggregate") == 2
     assert _nodes(plan, "Exchange") == 1
+
+
+@pytest.mark.parametrize("job", [aj.vertex_degrees, aj.edge_family_summary])
+def test_edge_analytics_build_only_what_they_need(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert "algorithm" not in plan and "to_json" not in plan and "{}" not in plan
+
+
+def test_edge_families_shuffle_each_link_once(spark, sf001):
+    plan = _plan(aj.edge_family_summary(spark, sf001))
+    assert _nodes(plan, "Exchange") == 2
+    # The rows of a link are mirrored behind the first exchange.
+    assert re.search(r"\(\d+\) Exchange.*\(\d+\) Generate", plan, re.S)
