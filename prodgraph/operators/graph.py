@@ -14,8 +14,9 @@ twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -309,18 +310,22 @@ GRAPH_SOURCES = (
 )
 
 
-class _Snapshots(dict):
+class _Snapshots(Mapping):
     """Source tables by name, each opened on first use."""
 
     def __init__(self, scan: Callable[[str], DataFrame]):
-        super().__init__()
-        self._scan = scan
+        self._open = cache(scan)
 
-    def __missing__(self, name: str) -> DataFrame:
+    def __getitem__(self, name: str) -> DataFrame:
         if name not in GRAPH_SOURCES:
             raise KeyError(name)
-        self[name] = self._scan(name)
-        return self[name]
+        return self._open(name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(GRAPH_SOURCES)
+
+    def __len__(self) -> int:
+        return len(GRAPH_SOURCES)
 
 
 @dataclass(frozen=True)
