@@ -162,12 +162,14 @@ def prefixes(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(cut, "id long, size long, shingle long")
 
 
-def classes(texts: DataFrame) -> DataFrame:
-    """``(id, class)`` of the texts that may have a partner; alike texts are in the same class."""
+def connected_by_rare(rows: DataFrame, least: Column) -> DataFrame:
+    """``(id, class)`` of the sets that may have a partner, from their ``(id, size, shingle)``.
+
+    A set shares ``least`` of its shingles with each partner, so one of these is among
+    the rarest of those that it shares with any set.
+    """
     by_shingle = Window.partitionBy("shingle")
-    rows = prefixes(texts).repartition("shingle").dropDuplicates(["shingle", "id"])
     shared = rows.withColumn("n", F.count("*").over(by_shingle)).where("n > 1")
-    least = F.greatest(F.floor(F.ceil(F.col("size") * PERCENT / 100) / SPARE), F.lit(1)).cast("int")
     sets = shared.groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
     rarest = F.slice("shared", F.lit(1), F.size("shared") - least + 1)
     keys = sets.where(F.size("shared") >= least).select("id", F.explode(rarest).alias("key")).select("id", "key.shingle")
@@ -177,6 +179,27 @@ def classes(texts: DataFrame) -> DataFrame:
     return connected_components(nodes, edges).withColumnRenamed("component", "class")
 
 
+def classes(texts: DataFrame) -> DataFrame:
+    """``(id, class)`` of the texts that may have a partner; alike texts are in the same class."""
+    rows = prefixes(texts).repartition("shingle").dropDuplicates(["shingle", "id"])
+    return connected_by_rare(rows, F.greatest(F.floor(F.ceil(F.col("size") * PERCENT / 100) / SPARE), F.lit(1)).cast("int"))
+
+
+def split_large(sets: DataFrame) -> DataFrame:
+    """``(id, class, set)`` with the classes of more than ``BLOCK`` sets taken apart.
+
+    Short texts with a common line chain unlike ones together, the more the larger the
+    corpus.  Whole sets instead of their lowest hashes tell these apart, as partners
+    share most of their shingles.  Sets without a possible partner are left out.
+    """
+    large = staged(sets.groupBy("class").count().where(F.col("count") > BLOCK).select("class"), "large-classes")
+    chained = sets.join(large, "class", "left_semi")
+    rows = chained.select("id", F.size("set").alias("size"), F.explode("set").alias("shingle")).repartition("shingle")
+    finer = connected_by_rare(rows, F.ceil(F.col("size") * PERCENT / 100).cast("int"))
+    apart = staged(chained.drop("class").join(finer, "id").select("id", "class", "set"), "split-classes")
+    return sets.join(large, "class", "left_anti").select("id", "class", "set").unionByName(apart)
+
+
 def with_shingles(texts: DataFrame) -> DataFrame:
     """``(id, class, set)``: ``texts`` with their shingles in ascending order."""
 
@@ -223,7 +246,7 @@ def match_blocks(rows: DataFrame) -> DataFrame:
 def text_links(texts: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that connect all alike texts of ``texts`` (``id``, ``text``; equal ids have equal texts)."""
     found = texts.join(classes(texts), "id").dropDuplicates(["id"])
-    sets = staged(with_shingles(found), "shingles")
+    sets = split_large(staged(with_shingles(found), "shingles"))
 
     first = sets.where(F.col("id") == F.col("class")).select("class", F.col("set").alias("first"))
     judged = staged(look_up(sets, first, "class").select("id", "class", alike("set", "first").alias("linked")), "compared")

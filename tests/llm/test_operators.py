@@ -110,6 +110,15 @@ def test_near_duplicates(make_docs, prose):
     assert kept.columns == docs.columns and kept.count() == n - 1 + 2
 
 
+def test_common_lines_dont_hold_large_classes_together(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK", 5)
+    # Sets made up for the test: each shares four shingles with the next, and the last two are alike.
+    chain = [(i, 0, list(range(10 * i, 10 * i + 14))) for i in range(12)]
+    small = [(100, 100, [7, 8]), (101, 100, [8, 9])]
+    sets = spark.createDataFrame([*chain, (12, 0, [*range(110, 123), 999]), *small], "id long, class long, set array<long>")
+    assert {(r.id, r["class"]) for r in shingle_join.split_large(sets).collect()} == {(11, 11), (12, 11), (100, 100), (101, 100)}
+
+
 @pytest.mark.parametrize("common, block, probes", [(joins.COMMON, shingle_join.BLOCK, shingle_join.PROBES), (2, 3, 4)])
 def test_near_duplicates_agree_with_all_pairs(make_docs, monkeypatch, common, block, probes):
     import random
