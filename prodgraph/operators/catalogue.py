@@ -50,10 +50,12 @@ def sku_documents(
     ``words`` are in code-point order, the heaviest ``concepts`` first.
 
     Every part is reduced on its own and given the SKU's key; one aggregation then puts
-    the documents together instead of a join for each part.
+    the documents together instead of a join for each part.  A SKU's heaviest concepts
+    are among the heaviest of its entities, so each entity hands down no more than these.
     """
     vertex = vertex_sku(sku_attribute.select("*", F.col("item_sku_id").alias("_sku")), "_sku")
-    top = top_k(sku_concept_scores(sku_entity, concept_weight), "item_sku_id", "concept", "weight", concepts)
+    heaviest = top_k(concept_weight, "entity", "concept", "weight", concepts)
+    top = top_k(sku_concept_scores(sku_entity, heaviest), "item_sku_id", "concept", "weight", concepts)
     found = sku_words_resolved(sku_words, word_ids).where("word IS NOT NULL")
     number = F.col("sku_id").try_cast("long")  # only a plain decimal is the SKU's own id
     own = found.where(number.cast("string") == F.col("sku_id")).select(number.alias("item_sku_id"), "word").distinct()

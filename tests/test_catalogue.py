@@ -49,6 +49,14 @@ def test_documents_ignore_repeats_and_order(spark, odd):
     assert all(p == "NULL" or json.loads(p) for p in (r.properties for r in C.sku_documents(*sources).collect()))
 
 
+def test_documents_take_few_concepts_of_an_entity(spark, odd, monkeypatch):
+    table = lambda name: cj.scan_snapshot(spark, odd, name, P.DT)
+    handed, scores = [], C.sku_concept_scores
+    monkeypatch.setattr(C, "sku_concept_scores", lambda links, weights: handed.append(weights) or scores(links, weights))
+    C.sku_documents(table("sku_attribute"), table("sku_entity"), table("concept_weight"), cj.D.sku_words(table("sku_word")), cj.D.word_ids(cj.read_table(spark, odd, "feed_lines"), P.DT)[0])
+    assert handed[0].groupBy("entity").count().agg(F.max("count")).first()[0] == 5
+
+
 def test_coverage_with_cycles_and_shared_children(spark):
     links = spark.createDataFrame([(3, 1), (3, 2), (4, 3), (5, 6), (6, 5), (7, 7), (4, 3)], "son long, father long")
     weights = spark.createDataFrame([("a", 4), ("a", 3), ("b", 4), ("c", 5), ("a", 6), ("a", 6)], "entity string, concept long")
