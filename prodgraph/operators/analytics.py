@@ -119,6 +119,11 @@ def top_entities_per_concept(concept_score: DataFrame, k: int = 10) -> DataFrame
     return top_k(concept_score, "concept_id", "entity_id", "score", k)
 
 
+def usable_weights(concept_weight: DataFrame) -> DataFrame:
+    """The rows whose weight is a number."""
+    return concept_weight.where(_usable(F.col("weight")))
+
+
 def sku_concept_scores(sku_entity: DataFrame, concept_weight: DataFrame) -> DataFrame:
     """Entity-to-concept weights carried down to SKUs through the SKU-entity links.
 
@@ -127,7 +132,7 @@ def sku_concept_scores(sku_entity: DataFrame, concept_weight: DataFrame) -> Data
     """
     links = sku_entity.select("item_sku_id", "entity_id").distinct()
     pair = (
-        concept_weight.where(_usable(F.col("weight")))
+        usable_weights(concept_weight)
         .groupBy("entity", "concept")
         .agg(F.max("weight").alias("weight"))
     )

@@ -7,9 +7,11 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from prodgraph.operators.analytics import sku_concept_scores, usable_weights
 from prodgraph.session import staged
 
 LONGEST_PHRASE = 4  # tokens
+COMMON_PAIRS = 1_000_000  # SKUs times concepts of an entity that is too common to list them
 
 
 def ascii_lower(text: Column | str) -> Column:
@@ -111,21 +113,64 @@ def discover_words(sku_segment: DataFrame, word_ids: DataFrame, min_skus: int =
 # ---------------------------------------------------------------- words and concepts
 
 
-def word_concepts(sku_words: DataFrame, sku_concepts: DataFrame, k: int = 5) -> DataFrame:
+def concepts_of_skus(sku_entity: DataFrame, concept_weight: DataFrame, common: int = COMMON_PAIRS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The concepts of ``sku_concept_scores`` without a row for each SKU of a very common entity.
+
+    Returns ``(sku_id, concept)``, ``(sku_id, entity_id)`` and ``(entity_id, concept)``: a
+    SKU has the concepts listed for it and all those of its entity in the second table.
+    None is given twice.  That table holds the entities that would add ``common`` rows or
+    more to the first, one for each SKU.
+    """
+    links = sku_entity.select("item_sku_id", "entity_id").distinct()
+    pairs = usable_weights(concept_weight).select(F.col("entity").alias("entity_id"), "concept").distinct()
+    skus, concepts = (rows.groupBy("entity_id").agg(F.count("*").alias(n)) for rows, n in ((links, "skus"), (pairs, "concepts")))
+    large = skus.join(concepts, "entity_id").where(F.col("skus") * F.col("concepts") >= common).select("entity_id")
+    large = staged(large, "common-entities")
+    groups = staged(pairs.join(large, "entity_id", "left_semi").select("entity_id", "concept"), "common-concepts")
+    members = links.join(large, "entity_id", "left_semi").groupBy("item_sku_id").agg(F.min("entity_id").alias("entity_id"))
+    members = staged(members, "common-skus")
+    others = sku_concept_scores(links.join(members, ["item_sku_id", "entity_id"], "left_anti"), concept_weight)
+    listed = others.select("item_sku_id", "concept").join(members, "item_sku_id", "left").join(groups, ["entity_id", "concept"], "left_anti")
+    sku = F.col("item_sku_id").cast("string").alias("sku_id")
+    return staged(listed.select(sku, "concept"), "listed-concepts"), members.select(sku, "entity_id"), groups
+
+
+def word_concepts(
+    sku_words: DataFrame, sku_concepts: DataFrame, k: int = 5, sku_groups: DataFrame | None = None, group_concepts: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` concepts whose SKUs overlap most with each word's: ``word, rank, concept, shared, jaccard``.
 
     ``sku_words`` holds ``(sku_id, word)`` and ``sku_concepts`` ``(sku_id, concept)``.  Ties go
     to the smaller concept; words that share no SKU with a concept give no row.
 
-    Pairs are counted on the map side of the second shuffle, so a word or concept of
-    very many SKUs costs a row per task there.
+    ``sku_groups`` and ``group_concepts`` add the concepts of common entities, as
+    ``concepts_of_skus`` returns them.  SKUs of such an entity count for all its concepts
+    alike.  So of the concepts that the same common entities have, a word needs only the
+    ``k`` of fewest SKUs and those that it also reaches in another way.
     """
+    spark = sku_words.sparkSession
+    groups = spark.createDataFrame([], "entity_id string, concept long") if group_concepts is None else group_concepts
+    members = spark.createDataFrame([], "sku_id string, entity_id string") if sku_groups is None else sku_groups
     words = sku_words.where("word IS NOT NULL").select("sku_id", "word").distinct()
-    concepts = sku_concepts.select("sku_id", "concept").distinct()
+    listed = sku_concepts.select("sku_id", "concept").distinct()
+    count = F.count("*").alias("n")
+
     of_word = words.groupBy("word").agg(F.count("*").alias("word_skus"))
-    of_concept = concepts.groupBy("concept").agg(F.count("*").alias("concept_skus"))
-    pairs = words.join(concepts, "sku_id").groupBy("word", "concept").agg(F.count("*").alias("shared"))
+    in_groups = groups.join(members.groupBy("entity_id").agg(count), "entity_id").select("concept", "n")
+    of_concept = listed.groupBy("concept").agg(count).unionByName(in_groups).groupBy("concept").agg(F.sum("n").alias("concept_skus"))
+    of_concept = staged(of_concept, "concept-sizes")
+
+    taken = staged(members.join(words, "sku_id").groupBy("word", "entity_id").agg(count), "common-words")
+    owners = groups.groupBy("concept").agg(F.sort_array(F.collect_list("entity_id")).alias("owners")).join(of_concept, "concept")
+    place = F.row_number().over(Window.partitionBy("owners").orderBy("concept_skus", "concept"))
+    fewest = owners.withColumn("place", place).where(F.col("place") <= k).select("concept", F.explode("owners").alias("entity_id"))
+    near = taken.join(fewest, "entity_id").select("word", "concept", F.lit(0).cast("long").alias("n"))
+    found = words.join(listed, "sku_id").groupBy("word", "concept").agg(count).unionByName(near)
+    found = staged(found.groupBy("word", "concept").agg(F.sum("n").alias("n")), "word-concepts")
+    more = found.select("word", "concept").join(groups, "concept").join(taken, ["word", "entity_id"]).select("word", "concept", "n")
+    shared = found.unionByName(more).groupBy("word", "concept").agg(F.sum("n").alias("shared"))
+
     either = F.col("word_skus") + F.col("concept_skus") - F.col("shared")
-    alike = pairs.join(of_word, "word").join(of_concept, "concept").select("word", "concept", "shared", (F.col("shared") / either).alias("jaccard"))
+    alike = shared.join(of_word, "word").join(of_concept, "concept").select("word", "concept", "shared", (F.col("shared") / either).alias("jaccard"))
     rank = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("jaccard"), "concept"))
     return alike.select("word", rank.alias("rank"), "concept", "shared", "jaccard").where(F.col("rank") <= k)

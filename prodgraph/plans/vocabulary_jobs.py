@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from prodgraph.operators import analytics as A
 from prodgraph.operators import dictionaries as D
@@ -32,8 +31,8 @@ def word_concepts(spark: SparkSession, root: str, dt: str = DT, k: int = 5) -> D
     """The concepts whose SKUs overlap most with each product word's."""
     table = lambda name: scan_snapshot(spark, root, name, dt)
     words = A.sku_words_resolved(D.sku_words(table("sku_word")), _word_ids(spark, root, dt))
-    scores = A.sku_concept_scores(table("sku_entity"), table("concept_weight"))
-    return V.word_concepts(words, scores.select(F.col("item_sku_id").cast("string").alias("sku_id"), "concept"), k)
+    listed, common, of_common = V.concepts_of_skus(table("sku_entity"), table("concept_weight"))
+    return V.word_concepts(words, listed, k, common, of_common)
 
 
 # ---------------------------------------------------------------- reference SQL

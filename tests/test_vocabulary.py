@@ -66,3 +66,21 @@ def test_concepts_of_words(spark):
     concepts = spark.createDataFrame([("1", 9), ("2", 9), ("1", 8), ("2", 8), ("3", 8), ("1", 7), ("4", 7), ("2", 6)], "sku_id string, concept long")
     found = [tuple(r) for r in V.word_concepts(words, concepts, 3).orderBy("word", "rank").collect()]
     assert found == [("ink", 1, 8, 1, 1 / 3), ("pen", 1, 9, 2, 2 / 3), ("pen", 2, 8, 2, 0.5), ("pen", 3, 6, 1, 1 / 3)]
+
+
+def test_concepts_of_words_with_common_entities(spark):
+    # Rows made up for the test: three entities that most SKUs and concepts belong to, and some small ones.
+    rng = random.Random(8)
+    links = [(sku, rng.choice("abcdefghi" + "XYZ" * 6)) for sku in range(60) for _ in range(rng.choice([1, 1, 2, 3]))]
+    weights = [(e, c, 1.0) for e in "XYZ" for c in range(40) if rng.random() < 0.7] + [(rng.choice("abcdefgh"), rng.randrange(45), 0.5) for _ in range(40)]
+    weights.append(("X", 99, float("nan")))
+    words = spark.createDataFrame([(str(rng.randrange(65)), f"w{rng.randrange(12)}") for _ in range(150)], "sku_id string, word string")
+    sku_entity = spark.createDataFrame(links, "item_sku_id long, entity_id string")
+    concept_weight = spark.createDataFrame(weights, "entity string, concept long, weight double")
+    every = V.concepts_of_skus(sku_entity, concept_weight, 10**9)
+    few = V.concepts_of_skus(sku_entity, concept_weight, 200)
+    assert every[1].isEmpty() and few[2].select("entity_id").distinct().count() == 3
+    assert few[0].count() < every[0].count() / 4
+    rows = lambda listed, common, of_common: sorted(map(tuple, V.word_concepts(words, listed, 3, common, of_common).collect()))
+    plain = sorted(map(tuple, V.word_concepts(words, every[0], 3).collect()))
+    assert rows(*few) == rows(*every) == plain and len(plain) > 30
