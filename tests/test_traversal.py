@@ -154,3 +154,15 @@ def test_weighted_pagerank_with_split_nodes(spark, odd, monkeypatch):
         rank = 0.15 / n + 0.85 * (given + rank[out == 0].sum() / n)
     got = {r.id: r.rank for r in tj.concept_pagerank_weighted(spark, odd).collect()}
     assert set(got) == set(number) and max(abs(got[name] / rank[i] - 1) for name, i in number.items()) < 1e-4
+
+
+def test_paths_are_kept_as_numbers(spark, monkeypatch):
+    # Links made up for the test: a cycle, and one that goes on from it in another group.
+    rows = [("g", "a", "b"), ("g", "b", "c"), ("g", "c", "a"), ("h", "a", "d")]
+    links = spark.createDataFrame(rows, "kind string, above string, below string")
+    kept, keep = [], T._materialize
+    monkeypatch.setattr(T, "_materialize", lambda df: kept.append(df) or keep(df))
+    found = {tuple(r) for r in T.reachability(links, "above", "below", ["kind"]).collect()}
+    step = {"a": "b", "b": "c", "c": "a"}
+    assert found == {("g", x, y, 1) for x, y in step.items()} | {("g", x, step[y], 2) for x, y in step.items()} | {("g", x, x, 3) for x in step} | {("h", "a", "d", 1)}
+    assert all("string" not in dict(df.dtypes).values() for df in kept[2:])
