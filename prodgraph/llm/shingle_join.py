@@ -4,15 +4,14 @@ A text's shingles are hashed, which also puts them in one global order.  Two ali
 sets must share several of their lowest hashes, and a shared one must be among
 the rarest of those.  That rule leaves few texts with a possible partner and
 splits these into classes.  Within a class most texts are linked to its first one
-directly.  The rest is stored as a prefix tree that the class is matched against:
-sets that begin alike share the counting of their overlap, and a subtree is left
-as soon as its remaining length can't make up for what is missing.
+directly.  The rest is stored in blocks that the class is matched against, many
+pairs of sets at a time, since groups of similar texts grow with the corpus.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,11 @@ PERCENT = 75
 SPARE = 8  # one in so many shingles is added to the prefix, and as many must be shared
 BLOCK = 1_000  # stored sets that are searched together
 PROBES = 10_000  # sets that search them in one task
-REFRESH = 256
+FEW = 4  # stored sets from which on counting many overlaps at once is quicker than a tree
+TOGETHER = 250  # probing sets whose overlaps are counted at once
+OFTEN = 32  # stored sets with a shingle that is counted by matrices
+COLUMNS = 4_096  # shingles in a matrix
+LISTED = 100_000  # shingles of probing sets whose lists are followed at once
 
 
 def least_partner(size: int) -> int:
@@ -147,6 +150,74 @@ class Node:
         self.least, self.most, self.whole = 1 << 62, 0, None
 
 
+class Stored:
+    """Sets that others are compared with: ``names`` and ``sets`` of int64 hashes, all different within a set.
+
+    Overlaps are counted for many pairs at once: over shingles that many of the sets
+    have by a product of 0/1 matrices, over the others along the lists of their sets.
+    """
+
+    def __init__(self, names: np.ndarray, sets: list[np.ndarray]):
+        self.names, self.sizes = names, np.array([len(s) for s in sets])
+        self.label = np.arange(len(names))  # equal for sets that links found so far connect
+        self.shingles, column = np.unique(np.concatenate(sets), return_inverse=True)
+        self.owners = np.repeat(np.arange(len(names)), self.sizes)[np.argsort(column, kind="stable")]
+        self.counts = np.bincount(column, minlength=len(self.shingles))
+        self.starts = np.cumsum(self.counts) - self.counts
+
+    def shared(self, sets: list[np.ndarray]) -> np.ndarray:
+        """How many shingles each of ``sets`` has in common with each stored one."""
+        values, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        column = np.minimum(np.searchsorted(self.shingles, values), len(self.shingles) - 1)
+        known = self.shingles[column] == values
+        row, column = row[known], column[known]
+        total = np.zeros((len(sets), len(self.names)), np.float32)
+        often = self.counts[column] >= OFTEN
+        for at in range(0, np.count_nonzero(~often), LISTED):
+            mine, theirs = row[~often][at : at + LISTED], column[~often][at : at + LISTED]
+            n = self.counts[theirs]
+            entry = np.arange(n.sum()) + np.repeat(self.starts[theirs] - np.cumsum(n) + n, n)
+            pairs = np.repeat(mine, n) * len(self.names) + self.owners[entry]
+            total += np.bincount(pairs, minlength=total.size).reshape(total.shape)
+        row, column = row[often], column[often]
+        common = np.unique(column)
+        for at in range(0, len(common), COLUMNS):
+            part = common[at : at + COLUMNS]
+            inside = (column >= part[0]) & (column <= part[-1])
+            left, right = np.zeros((len(sets), len(part)), np.float32), np.zeros((len(part), len(self.names)), np.float32)
+            left[row[inside], np.searchsorted(part, column[inside])] = 1
+            n = self.counts[part]
+            entry = np.arange(n.sum()) + np.repeat(self.starts[part] - np.cumsum(n) + n, n)
+            right[np.repeat(np.arange(len(part)), n), self.owners[entry]] = 1
+            total += left @ right
+        return total.astype(np.int64)
+
+    def links(self, names: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+        """Links ``(name, stored name)`` that connect each of ``sets`` with all stored ones alike to it."""
+        shared = self.shared(sets)
+        sizes = np.array([len(s) for s in sets])[:, None] + self.sizes
+        for name, close in zip(names.tolist(), 100 * shared >= PERCENT * (sizes - shared)):
+            found = np.flatnonzero(close)
+            labels, first = np.unique(self.label[found], return_index=True)
+            yield from ((name, other) for other in self.names[found[first]].tolist() if other != name)
+            if len(labels) > 1:
+                self.label[np.isin(self.label, labels)] = labels[0]
+
+
+def few_stored(names: np.ndarray, sets: list[np.ndarray]) -> Callable[[np.ndarray, list[np.ndarray]], Iterator[tuple[int, int]]]:
+    """Does as ``Stored.links``, with a prefix tree."""
+    tree = Trie()
+    for name, items in zip(names.tolist(), sets):
+        tree.insert(name, tuple(items.tolist()))
+
+    def links(names: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+        tree.refresh()
+        for name, items in zip(names.tolist(), sets):
+            yield from ((name, other) for other in tree.links(name, tuple(items.tolist())))
+
+    return links
+
+
 def prefixes(texts: DataFrame) -> DataFrame:
     """``(id, size, shingle)`` of the lowest hashes of each ``(id, text)``."""
 
@@ -221,21 +292,27 @@ def match_blocks(rows: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between the stored and the probing sets of each ``(class, block, part)``."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, at, probes = Trie(), None, 0
+        at, names, sets, search = None, [], [], None
         for batch in batches:
             links: list[tuple[int, int]] = []
-            columns = [c.to_pylist() for c in batch.columns[:5]]
-            for i, (*group, probing, name) in enumerate(zip(*columns)):
+            keys = np.stack([c.to_numpy() for c in batch.columns[:4]], axis=1)
+            bounds = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            ids, bag = batch.column(4).to_numpy(), batch.column(5)
+            for start, end in zip([0, *bounds], [*bounds, len(keys)]):
+                *group, probing = keys[start].tolist()
                 if group != at:
-                    trie, at, probes = Trie(), group, 0
-                items = tuple(batch.column(5)[i].values.to_numpy().tolist())
-                if probing:
-                    links += ((name, other) for other in trie.links(name, items))
-                    probes += 1
-                    if probes % REFRESH == 0:
-                        trie.refresh()
-                else:
-                    trie.insert(name, items)
+                    at, names, sets, search = group, [], [], None
+                for low in range(start, end, TOGETHER):
+                    high = min(low + TOGETHER, end)
+                    some = [bag[i].values.to_numpy() for i in range(low, high)]
+                    if not probing:
+                        names.append(ids[low:high])
+                        sets += some
+                    elif sets:
+                        if search is None:
+                            stored = np.concatenate(names)
+                            search = few_stored(stored, sets) if len(sets) < FEW else Stored(stored, sets).links
+                        links += search(ids[low:high], some)
             yield pa.RecordBatch.from_pydict({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
     group = ["class", "block", "part"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import struct
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -177,6 +178,30 @@ def test_prefix_tree_finds_every_component():
     assert len({tree.find(i) for i in range(len(sets))}) >= 6
 
 
+@pytest.mark.parametrize("often, columns, listed", [(shingle_join.OFTEN, shingle_join.COLUMNS, shingle_join.LISTED), (3, 7, 11), (10**6, 1, 50)])
+def test_overlaps_counted_together_are_exact(monkeypatch, often, columns, listed):
+    for name, value in (("OFTEN", often), ("COLUMNS", columns), ("LISTED", listed)):
+        monkeypatch.setattr(shingle_join, name, value)
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 90, rng.integers(1, 60))) for _ in range(50)]
+    stored = shingle_join.Stored(np.arange(40), sets[:40])
+    assert stored.shared(sets).tolist() == [[len(set(a.tolist()) & set(b.tolist())) for b in sets[:40]] for a in sets]
+
+
+def test_a_large_group_of_similar_sets_is_compared_quickly(spark):
+    import time
+
+    # Made up for the test: edited copies of one text, most pairs of them a little too different to be linked.
+    rng = np.random.default_rng(4)
+    sets = [np.unique(np.where(rng.random(400) < 0.16, rng.integers(10**3, 10**9, 400), np.arange(400))).tolist() for _ in range(900)]
+    rows = spark.createDataFrame([(0, 0, 0, p, i, s) for p in (0, 1) for i, s in enumerate(sets)], "class long, block int, part int, probing int, id long, set array<long>")
+    rows = rows.localCheckpoint()
+    begin = time.monotonic()
+    links = [(r.a, r.b) for r in shingle_join.match_blocks(rows).collect()]
+    assert time.monotonic() - begin < 8
+    assert all(100 * len(set(sets[a]) & set(sets[b])) >= 75 * len(set(sets[a]) | set(sets[b])) for a, b in links)
+
+
 def test_repeated_passages(make_docs, prose):
     words = prose.split()
     passage = " ".join(words[20:80])
