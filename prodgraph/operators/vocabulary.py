@@ -22,21 +22,23 @@ def ascii_lower(text: Column | str) -> Column:
 # ---------------------------------------------------------------- tagging
 
 
-def name_parts(names: DataFrame, lengths: Column) -> DataFrame:
+def name_parts(names: DataFrame, heads: DataFrame) -> DataFrame:
     """Parts of each ``name`` that can be a dictionary word: the other columns and ``part``.
 
-    Every part of one of the ``lengths`` is listed that cuts no run of ASCII letters and
-    digits.  Names are in lower case.
+    ``heads`` has the ``lengths`` of the words that begin with each character, ``head``.
+    Every part of such a length is listed that cuts no run of ASCII letters and digits.
+    Names are in lower case.
     """
     rest = [c for c in names.columns if c != "name"]
-    inside = lambda two: two.rlike("^[0-9a-z]{2}")
-    sized = names.where("name != ''").select("*", lengths.alias("lengths"))
-    starts = sized.select("*", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start"))
-    starts = starts.where((F.col("start") == 1) | ~inside(F.substring("name", F.col("start") - 1, F.lit(2))))
+    # A word consists of whole runs and of single characters between them.
+    pieces = F.regexp_extract_all("name", F.lit("[0-9a-z]+|[^0-9a-z]"), 0)
+    starts = names.where("name != ''").select(*rest, pieces.alias("pieces")).select("*", F.posexplode("pieces").alias("at", "piece"))
+    starts = starts.withColumn("head", F.substring("piece", 1, 1)).join(F.broadcast(heads), "head")
     # One character more than the longest word shows whether a run goes on behind it.
-    tails = starts.select(*rest, "lengths", F.substring("name", F.col("start"), F.array_max("lengths") + 1).alias("tail"))
-    ends = tails.select(*rest, "tail", F.explode("lengths").alias("n")).where(F.col("n") <= F.length("tail"))
-    ends = ends.where(~inside(F.substring("tail", F.col("n"), F.lit(2))))
+    most = F.array_max("lengths") + 1
+    tail = F.substring(F.array_join(F.slice("pieces", F.col("at") + 1, most), ""), F.lit(1), most)
+    ends = starts.select(*rest, "lengths", tail.alias("tail")).select(*rest, "tail", F.explode("lengths").alias("n"))
+    ends = ends.where((F.col("n") <= F.length("tail")) & ~F.substring("tail", F.col("n"), F.lit(2)).rlike("^[0-9a-z]{2}"))
     return ends.select(*rest, F.substring("tail", F.lit(1), F.col("n")).alias("part"))
 
 
@@ -49,12 +51,18 @@ def tag_names(sku_attribute: DataFrame, word_ids: DataFrame) -> DataFrame:
     a SKU without words keeps its row, with ''.
 
     Names meet the dictionary in a plain equality join over their parts, so both can
-    grow; only the dictionary's different word lengths are handed to every task.
+    grow; only the word lengths for each first character are handed to every task.
+    Words are written first, so that Spark knows their size and sends a dictionary
+    that fits to the names, whose parts then stay where they are.
     """
+    spark = sku_attribute.sparkSession
     words = word_ids.where("product_word != ''").groupBy(ascii_lower("product_word").alias("part")).agg(F.min("id").alias("id"))
-    names = sku_attribute.select("item_sku_id", ascii_lower("sku_name").alias("name")).distinct()
-    lengths = words.agg(F.collect_set(F.length("part"))).scalar()
-    tags = name_parts(names, lengths).distinct().join(words, "part").select("item_sku_id", "id")
+    words = staged(words, "words")
+    names = sku_attribute.select("item_sku_id", ascii_lower("sku_name").alias("name"))
+    # A small table of names makes many parts, so its tasks aren't merged by size.
+    names = names.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "item_sku_id", "name").distinct()
+    heads = words.groupBy(F.substring("part", 1, 1).alias("head")).agg(F.collect_set(F.length("part")).alias("lengths"))
+    tags = name_parts(names, heads).join(words, "part").select("item_sku_id", "id")
     every = names.select("item_sku_id", F.lit(None).cast("long").alias("id"))
     found = tags.unionByName(every).groupBy("item_sku_id").agg(F.array_sort(F.collect_set("id")).alias("ids"))
     return found.select(F.col("item_sku_id").cast("string").alias("sku_id"), F.array_join(F.col("ids").cast("array<string>"), ",").alias("product_word_ids"))

@@ -42,6 +42,17 @@ def test_words_in_names(spark):
     assert {r.product_word_ids for r in nothing.collect()} == {""} and nothing.count() == 10
 
 
+def test_only_parts_that_begin_like_words_are_listed(spark):
+    names = spark.createDataFrame([(1, "red pen-holder, 红笔 open")], "sku long, name string")
+    heads = spark.createDataFrame([("p", [3, 10, 40]), ("笔", [1, 2])], "head string, lengths array<int>")
+    assert sorted(r.part for r in V.name_parts(names, heads).collect()) == ["pen", "pen-holder", "笔", "笔 "]
+
+
+def test_a_small_dictionary_goes_to_the_names(spark, sf001):
+    plan = vj.tag_sku_words(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 2
+
+
 def test_phrases_match_brute_force(spark):
     rng = random.Random(5)
     rows = [(f"s{rng.randrange(60)}", ",".join(rng.choice(["a", "b", "C", "", "d e", "红", "f"]) for _ in range(rng.randrange(1, 7)))) for _ in range(150)]
