@@ -166,3 +166,25 @@ def test_paths_are_kept_as_numbers(spark, monkeypatch):
     step = {"a": "b", "b": "c", "c": "a"}
     assert found == {("g", x, y, 1) for x, y in step.items()} | {("g", x, step[y], 2) for x, y in step.items()} | {("g", x, x, 3) for x in step} | {("h", "a", "d", 1)}
     assert all("string" not in dict(df.dtypes).values() for df in kept[2:])
+
+
+def test_pagerank_takes_few_rounds_and_solves_leaves(spark, monkeypatch):
+    # Links made up for the test: a ring with a shortcut, leaves that give, take or do both, a pair and a lone node.
+    ring = [(f"r{i:02d}", f"r{(i + 1) % 12:02d}") for i in range(12)]
+    pairs = [*ring, *((b, a) for a, b in ring), ("r00", "r05"), ("r01", "both"), ("both", "r01"), ("r02", "takes"), ("gives", "r03"), ("p", "q"), ("q", "p")]
+    number = {name: i for i, name in enumerate(sorted({x for pair in pairs for x in pair} | {"lone"}))}
+    n = len(number)
+    step = np.zeros((n, n))
+    for a, b in pairs:
+        step[number[b], number[a]] = 1
+    out = step.sum(axis=0)
+    step = np.where(out > 0, step / np.maximum(out, 1), 1 / n)
+    rank = np.linalg.solve(np.eye(n) - 0.85 * step, np.full(n, 0.15 / n))
+
+    rounds, mixed = [], T._mixed
+    monkeypatch.setattr(T, "_mixed", lambda gram: rounds.append(gram) or mixed(gram))
+    nodes = spark.createDataFrame([(x,) for x in number], "id string")
+    got = {r.id: r["rank"] for r in T.pagerank(nodes, spark.createDataFrame(pairs, "src string, dst string")).collect()}
+    assert set(got) == set(number) and abs(sum(got.values()) - 1) < 1e-9
+    assert max(abs(got[name] / rank[i] - 1) for name, i in number.items()) < 1e-4
+    assert len(rounds) < 24  # plain power iteration takes 70
