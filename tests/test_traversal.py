@@ -188,3 +188,13 @@ def test_pagerank_takes_few_rounds_and_solves_leaves(spark, monkeypatch):
     assert set(got) == set(number) and abs(sum(got.values()) - 1) < 1e-9
     assert max(abs(got[name] / rank[i] - 1) for name, i in number.items()) < 1e-4
     assert len(rounds) < 24  # plain power iteration takes 70
+
+
+def test_links_stay_in_place_when_joined(spark, monkeypatch):
+    monkeypatch.setattr(T, "LINKS_PER_PARTITION", 80)
+    laid = T._laid_out(spark.range(1000).selectExpr("id % 50 AS src", "id AS dst"), "src")
+    ranks = spark.range(50).selectExpr("id AS src", "id * 2 AS r").hint("merge")
+    joined = laid.withColumn("laid", F.spark_partition_id()).join(ranks, "src").withColumn("joined", F.spark_partition_id())
+    places = joined.select("laid", "joined").collect()
+    laid.unpersist()
+    assert len(places) == 1000 and all(a == b for a, b in places) and max(a for a, _ in places) > 7
