@@ -28,6 +28,8 @@ from tokenizers import Tokenizer
 from prodgraph.llm import text as T
 
 SHARD_IDS = 8_000_000
+ENCODED_BYTES = 2 << 20  # text that is encoded at once, which takes many times its size
+READ_IDS = 1_000_000  # ids that are handed on at once when a shard is read
 END = b"TIDS"
 NO_KEY = np.iinfo(np.int64).min
 ENTRY = np.dtype([("fingerprint", "<u4"), ("document", "<u4"), ("count", "<u4")])
@@ -131,6 +133,21 @@ class Shard:
     def document(self, number: int) -> np.ndarray:
         return self.ids[self.bounds[number] : self.bounds[number + 1]]
 
+    def documents(self, wanted: list[int] | None = None) -> Iterator[pa.RecordBatch]:
+        """``(key, place, ids)`` of all documents or those with ``wanted`` keys, about ``READ_IDS`` ids at a time."""
+        first, count = self.find(np.unique(self.keys if wanted is None else np.array(wanted, np.int64)))
+        at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        ends = np.cumsum(np.diff(self.bounds)[at])
+        for some in np.split(at, np.flatnonzero(np.diff(ends // READ_IDS)) + 1):
+            ids = [self.document(i) for i in some]
+            sizes = np.cumsum([0, *map(len, ids)])
+            columns = {
+                "key": pa.array(self.keys[some], mask=self.keys[some] == NO_KEY),
+                "place": pa.array(self.bounds[some]),
+                "ids": T.binaries(4 * sizes, np.concatenate([np.zeros(0, "<u4"), *ids]).astype("<u4")),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
 
 def write_token_files(
     docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text", shard_ids: int = SHARD_IDS
@@ -158,7 +175,7 @@ def write_token_files(
             names = {"shard": [number], "n_ids": [len(ids)], "lowest": [keys[0]], "highest": [keys[-1]]}
             return pa.RecordBatch.from_pydict(names | {"content": [write_shard(keys, sizes, ids)]})
 
-        for batch in T.slices(batches, 1):
+        for batch in T.slices(batches, 1, ENCODED_BYTES):
             keys = batch.column(0).fill_null(NO_KEY).to_numpy(zero_copy_only=False)
             bounds, ids = encode_texts(batch.column(1), end_id)
             low = 0
@@ -206,17 +223,8 @@ def read_shards(files: DataFrame, wanted: list[int] | None = None) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, content in zip(batch.column(0), batch.column(1)):
-                shard = Shard(content.as_py())
-                keys = np.unique(shard.keys if wanted is None else np.array(wanted, np.int64))
-                first, count = shard.find(keys)
-                at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                columns = {
-                    "shard": pa.array(np.full(len(at), number.as_py())),
-                    "key": pa.array(shard.keys[at], mask=shard.keys[at] == NO_KEY),
-                    "place": pa.array(shard.bounds[at]),
-                    "ids": T.binaries(4 * shard.bounds, shard.ids.astype("<u4")).take(pa.array(at)),
-                }
-                yield pa.RecordBatch.from_pydict(columns)
+                for documents in Shard(content.as_py()).documents(wanted):
+                    yield documents.add_column(0, "shard", pa.array(np.full(len(documents), number.as_py())))
 
     return files.select("shard", "content").mapInArrow(read, "shard long, key long, place long, ids binary")
 

@@ -71,6 +71,16 @@ def test_token_files_give_keyed_access(spark, make_docs, byte_tokenizer, tmp_pat
     assert token_files.find_documents(spark, path, []).count() == 0
 
 
+def test_large_token_files_are_read_in_parts(monkeypatch):
+    monkeypatch.setattr(token_files, "READ_IDS", 100)
+    keys, sizes = np.arange(50), np.arange(50)
+    ids = np.arange(sizes.sum(), dtype=np.uint16)
+    parts = list(token_files.Shard(token_files.write_shard(keys, sizes, ids) + token_files.END).documents())
+    assert max(sum(map(len, part["ids"].to_pylist())) for part in parts) < 4 * (100 + sizes.max())
+    assert [key for part in parts for key in part["key"].to_pylist()] == keys.tolist()
+    assert b"".join(x for part in parts for x in part["ids"].to_pylist()) == ids.astype("<u4").tobytes()
+
+
 def test_token_files_of_nothing(spark, make_docs, byte_tokenizer, tmp_path):
     path = str(tmp_path / "ids")
     token_files.write_token_files(make_docs("x").limit(0), path, byte_tokenizer, end_id=2)
