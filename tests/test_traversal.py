@@ -86,6 +86,15 @@ def test_components_on_a_long_chain(spark):
     assert got["n060"] == "n000" and got["y"] == "x" and got["lone"] == "lone" and len(got) == 64
 
 
+def test_rounds_of_components_keep_numbers(spark, monkeypatch):
+    kept, keep = [], T._materialize
+    monkeypatch.setattr(T, "_materialize", lambda df: kept.append("string" in dict(df.dtypes).values()) or keep(df))
+    edges = spark.createDataFrame([(f"n{i:03d}", f"n{i + 1:03d}") for i in range(60)], "a string, b string")
+    found = T.connected_components(edges.select(F.col("a").alias("id")), edges)
+    assert [r[0] for r in found.select("component").distinct().collect()] == ["n000"]
+    assert kept[:2] == [True, True] and kept[-1] and not any(kept[2:-1])
+
+
 def test_similar_word_clusters_match_union_find(spark, sf001):
     from prodgraph.operators import dictionaries as D
     from prodgraph.sources.snapshots import read_table
