@@ -8,9 +8,13 @@ from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer,
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from prodgraph.session import staged
+
 # Hashed features of the Naive Bayes model, which takes 8 bytes for each of them and label.
 FEATURES = 1 << 15
 
+ROWS_PER_TASK = 500_000  # candidate links that one task sorts or counts
+
 
 def train_main_product_classifier(train: DataFrame, text: str = "sku_name", label: str = "main_product_name"):
     """Fit a complement Naive Bayes model on word unigrams and bigrams of ``text``.
@@ -61,7 +65,9 @@ def suggest_entity_concepts(
     best suggestions per entity are kept (ties to the smaller concept).
 
     An entity with m links needs only the m + k most carried concepts of each
-    category: at most m of them are links, so k new ones are among them.
+    category: at most m of them are links, so k new ones are among them.  These
+    candidates grow faster than the tables and compress so well that Spark would put
+    very many into one task, so they are dealt to tasks by their number.
     """
     entity_cat = (
         sku_entity.select("item_sku_id", "entity_id")
@@ -71,22 +77,33 @@ def suggest_entity_concepts(
         .distinct()
     )
     links = concept_weight.select("entity", "concept").distinct()
+    known = links.groupBy("entity").agg(F.count(F.lit(1)).alias("_m"))
+    needed = entity_cat.join(known, "entity", "left").withColumn("_m", F.coalesce("_m", F.lit(0)) + k)
+    needed = staged(needed, "entity-categories")
+    entity_cat = needed.select("entity", "cid3")
+    rows = needed.agg(F.sum("_m")).first()[0] or 0
+    parts = max(int(needed.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+    links = links.repartition(parts, "entity", "concept")
     size = entity_cat.groupBy("cid3").agg(F.count(F.lit(1)).alias("members"))
     support = (
         entity_cat.join(links, "entity")
+        .select("cid3", "concept")
+        .repartition(parts, "cid3", "concept")
         .groupBy("cid3", "concept")
         .agg(F.count(F.lit(1)).alias("carriers"))
         .join(size, "cid3")
         .withColumn("share", F.col("carriers") / F.col("members"))
     )
+    support = support.repartition(parts, "cid3")
     by_support = Window.partitionBy("cid3").orderBy(F.col("share").desc(), F.col("concept").asc())
     ranked = support.select("cid3", "concept", "share", F.row_number().over(by_support).alias("_r"))
-    known = links.groupBy("entity").agg(F.count(F.lit(1)).alias("_m"))
-    needed = entity_cat.join(known, "entity", "left").withColumn("_m", F.coalesce("_m", F.lit(0)) + k)
     candidates = (
         needed.join(ranked, "cid3")
         .where(F.col("_r") <= F.col("_m"))
-        .join(links, ["entity", "concept"], "left_anti")
+        .select("entity", "concept", "share")
+        .repartition(parts, "entity", "concept")
+        .join(links.withColumn("_known", F.lit(True)), ["entity", "concept"], "left")
+        .where("_known IS NULL")  # Spark would move an anti join before the dealing
         .groupBy("entity", "concept")
         .agg(F.max("share").alias("score"))
     )

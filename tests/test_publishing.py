@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import uuid
 
 import pytest
@@ -76,6 +78,15 @@ def test_entity_with_all_top_concepts_still_gets_suggestions(spark):
     assert {(r.entity, r.concept) for r in found.collect()} == {(f"e{i}", 100) for i in range(30) if not 1 <= i < 4}
 
 
+def test_candidate_links_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(learning, "ROWS_PER_TASK", 10)
+    skus = spark.createDataFrame([(i, f"e{i}") for i in range(30)], "item_sku_id long, entity_id string")
+    kinds = spark.createDataFrame([(i, 1) for i in range(30)], "item_sku_id long, item_third_cate_cd long")
+    links = spark.createDataFrame([(f"e{i}", i + c) for i in range(30) for c in range(5)], "entity string, concept long")
+    plan = learning.suggest_entity_concepts(skus, kinds, links)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(entity#\d+, concept#\d+L, 30\), REPARTITION_BY_NUM", plan)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(400).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = traversal.connected_components(spark.range(401), edges)
